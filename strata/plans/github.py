@@ -477,3 +477,281 @@ def append_issue_events(spark: SparkSession, incoming: DataFrame, path: str) ->
     return stored.select(
         "event_id", "issue_id", "repo_id", "actor", "event", "label", "created_at", "event_date", "payload", "run_id", "_loaded_at"
     )
+
+
+# -- reference SQL (DuckDB) stating what the jobs above return --------------
+
+_NEWEST_ISSUE = """
+    SELECT * FROM raw_issues
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY _extracted_at DESC, _loaded_at DESC, _row_id DESC) = 1
+"""
+_NEWEST_REPO = """
+    SELECT * FROM raw_repos
+    QUALIFY row_number() OVER (PARTITION BY repo_id ORDER BY _extracted_at DESC, _loaded_at DESC, _row_id DESC) = 1
+"""
+_ONE_PER_EVENT = """
+    SELECT * FROM raw_issue_events
+    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY _loaded_at, _extracted_at, _row_id) = 1
+"""
+_TRIM = "lower(regexp_replace({0}, '^\\s+|\\s+$', '', 'g'))"
+_ISO = "^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?(Z|[+-]\\d{2}:\\d{2})$"
+
+CURRENT_ISSUES_SQL = f"""
+    SELECT id, _row_id, run_id, _extracted_at, updated_at, state, title FROM ({_NEWEST_ISSUE})
+"""
+
+STAGED_ISSUES_SQL = f"""
+    SELECT _row_id, run_id, _extracted_at, _loaded_at, id AS issue_id,
+           {_TRIM.format('repo')} AS repo_name,
+           CASE WHEN {_TRIM.format('state')} IN ('open', 'closed') THEN {_TRIM.format('state')} END AS state,
+           regexp_replace(title, '^\\s+|\\s+$', '', 'g') AS title,
+           coalesce(user_login, author) AS author_login,
+           CASE WHEN labels IS NOT NULL THEN list_transform(labels, lambda x: x.name) END AS label_names,
+           reactions.total_count AS reactions_total,
+           CASE WHEN regexp_matches(regexp_replace(comments, '^\\s+|\\s+$', '', 'g'), '^[0-9]+$')
+                THEN TRY_CAST(regexp_replace(comments, '^\\s+|\\s+$', '', 'g') AS BIGINT) END AS comment_count,
+           CASE WHEN regexp_matches(created_at, '{_ISO}') THEN TRY_CAST(created_at AS TIMESTAMPTZ) END AS created_at,
+           updated_at,
+           CASE WHEN regexp_matches(closed_at, '{_ISO}') THEN TRY_CAST(closed_at AS TIMESTAMPTZ) END AS closed_at,
+           CAST(id AS VARCHAR) || '|' || run_id AS row_key
+    FROM raw_issues
+"""
+
+REPO_ISSUE_COUNTS_SQL = f"""
+    WITH cur AS ({_NEWEST_ISSUE}), names AS ({_NEWEST_REPO})
+    SELECT c.repo_id, n.full_name, CAST(count(*) AS BIGINT) AS issues,
+           CAST(count(*) FILTER (WHERE {_TRIM.format('c.state')} = 'open') AS BIGINT) AS open_issues,
+           CAST(count(*) FILTER (WHERE {_TRIM.format('c.state')} = 'closed') AS BIGINT) AS closed_issues
+    FROM cur c LEFT JOIN names n ON c.repo_id = n.repo_id
+    GROUP BY c.repo_id, n.full_name
+"""
+
+OPEN_MAIN_REPO_SQL = "SELECT _row_id, id, run_id, state FROM raw_issues WHERE state = 'open' AND repo_id = 1000"
+
+REPO_SCD2_SQL = """
+    WITH o AS (
+        SELECT repo_id, full_name, language, archived, _extracted_at, _loaded_at, _row_id,
+               lag(struct_pack(full_name, language, archived)) OVER w AS prev
+        FROM raw_repos
+        WINDOW w AS (PARTITION BY repo_id ORDER BY _extracted_at, _loaded_at, _row_id)
+    ), v AS (
+        SELECT * FROM o
+        WHERE prev IS NULL OR prev IS DISTINCT FROM struct_pack(full_name, language, archived)
+    )
+    SELECT repo_id, full_name, language, archived, _extracted_at AS valid_from,
+           lead(_extracted_at) OVER (PARTITION BY repo_id ORDER BY _extracted_at, _loaded_at, _row_id) AS valid_to,
+           lead(_extracted_at) OVER (PARTITION BY repo_id ORDER BY _extracted_at, _loaded_at, _row_id) IS NULL AS is_current
+    FROM v
+"""
+
+ISSUE_STATE_SCD2_SQL = f"""
+    WITH o AS (
+        SELECT id, {_TRIM.format('state')} AS state_std, title, _extracted_at, _loaded_at, _row_id,
+               lag(struct_pack(s := {_TRIM.format('state')}, t := title)) OVER w AS prev
+        FROM raw_issues
+        WINDOW w AS (PARTITION BY id ORDER BY _extracted_at, _loaded_at, _row_id)
+    ), v AS (
+        SELECT * FROM o WHERE prev IS NULL OR prev IS DISTINCT FROM struct_pack(s := state_std, t := title)
+    )
+    SELECT id, state_std, title, _extracted_at AS valid_from,
+           lead(_extracted_at) OVER (PARTITION BY id ORDER BY _extracted_at, _loaded_at, _row_id) AS valid_to,
+           lead(_extracted_at) OVER (PARTITION BY id ORDER BY _extracted_at, _loaded_at, _row_id) IS NULL AS is_current
+    FROM v
+"""
+
+ISSUE_EVENTS_TABLE_SQL = f"""
+    SELECT event_id, issue_id, repo_id, actor, event, label, created_at,
+           CAST(timezone('UTC', created_at) AS DATE) AS event_date, payload, run_id, _loaded_at
+    FROM ({_ONE_PER_EVENT})
+"""
+
+REPO_DAILY_ACTIVITY_SQL = f"""
+    WITH ev AS ({_ONE_PER_EVENT}), names AS ({_NEWEST_REPO})
+    SELECT e.repo_id, CAST(timezone('UTC', e.created_at) AS DATE) AS activity_date, n.full_name,
+           CAST(count(*) AS BIGINT) AS events_total,
+           CAST(count(*) FILTER (WHERE event = 'opened') AS BIGINT) AS opened,
+           CAST(count(*) FILTER (WHERE event = 'closed') AS BIGINT) AS closed,
+           CAST(count(*) FILTER (WHERE event = 'commented') AS BIGINT) AS commented,
+           CAST(count(DISTINCT actor) AS BIGINT) AS actors
+    FROM ev e LEFT JOIN names n ON e.repo_id = n.repo_id
+    GROUP BY ALL
+"""
+
+ISSUES_AS_OF_SQL = """
+    SELECT id, _row_id, run_id, _extracted_at, updated_at, state FROM raw_issues
+    WHERE _extracted_at <= TIMESTAMPTZ '2025-03-15 00:00:00+00'
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY _extracted_at DESC, _loaded_at DESC, _row_id DESC) = 1
+"""
+
+REPO_SNAPSHOT_SQL = """
+    WITH latest AS (SELECT arg_max(run_id, (_extracted_at, _loaded_at, _row_id)) AS run_id FROM raw_repos)
+    SELECT repo_id, full_name, stars, language, archived, _extracted_at FROM raw_repos
+    WHERE run_id = (SELECT run_id FROM latest)
+    QUALIFY row_number() OVER (PARTITION BY repo_id ORDER BY _extracted_at DESC, _loaded_at DESC, _row_id DESC) = 1
+"""
+
+EVENTS_WITH_REPO_VERSION_SQL = f"""
+    WITH dim AS ({REPO_SCD2_SQL}), ev AS ({_ONE_PER_EVENT})
+    SELECT e.event_id, e.repo_id, e.created_at, d.full_name, d.language, d.archived, d.valid_from
+    FROM ev e LEFT JOIN dim d ON e.repo_id = d.repo_id AND d.valid_from <= e.created_at
+         AND (d.valid_to IS NULL OR e.created_at < d.valid_to)
+"""
+
+ISSUE_EVENT_FACT_SQL = f"""
+    WITH ev AS ({_ONE_PER_EVENT}), snap AS ({REPO_SNAPSHOT_SQL})
+    SELECT e.event_id,
+           CASE WHEN e.issue_id IN (SELECT id FROM raw_issues) THEN e.issue_id END AS issue_key,
+           CASE WHEN e.repo_id IN (SELECT repo_id FROM snap) THEN e.repo_id END AS repo_key,
+           e.event, e.label, e.event = 'commented' AS is_comment, e.created_at
+    FROM ev e
+"""
+
+ISSUE_TRIAGE_SQL = f"""
+    WITH cur AS ({_NEWEST_ISSUE}), ev AS ({_ONE_PER_EVENT}),
+    sat AS (SELECT issue_id, count(*) FILTER (WHERE event = 'labeled') AS label_events, max(created_at) AS last_event_at
+            FROM ev GROUP BY issue_id)
+    SELECT c.id, {_TRIM.format('c.state')} AS state_std, CAST(coalesce(s.label_events, 0) AS BIGINT) AS label_events,
+           s.last_event_at,
+           CASE WHEN {_TRIM.format('c.state')} = 'open'
+                     AND (s.last_event_at IS NULL OR s.last_event_at < TIMESTAMPTZ '2025-05-01 00:00:00+00') THEN 'stale'
+                WHEN {_TRIM.format('c.state')} = 'open' THEN 'active'
+                WHEN {_TRIM.format('c.state')} = 'closed' THEN 'done' END AS triage
+    FROM cur c LEFT JOIN sat s ON c.id = s.issue_id
+"""
+
+LABELS_PER_REPO_SQL = f"""
+    WITH cur AS ({_NEWEST_ISSUE}),
+    l AS (SELECT id, repo_id, {_TRIM.format('state')} AS s, unnest(labels).name AS label_name FROM cur)
+    SELECT repo_id, label_name, CAST(count(DISTINCT id) AS BIGINT) AS issues,
+           CAST(count(DISTINCT id) FILTER (WHERE s = 'open') AS BIGINT) AS open_issues
+    FROM l GROUP BY ALL
+"""
+
+WEEKLY_EVENTS_SQL = f"""
+    WITH ev AS ({_ONE_PER_EVENT})
+    SELECT repo_id, CAST(date_trunc('week', CAST(timezone('UTC', created_at) AS DATE)) AS DATE) AS week_start, event,
+           CAST(count(*) AS BIGINT) AS events, CAST(count(DISTINCT issue_id) AS BIGINT) AS issues,
+           CAST(count(DISTINCT actor) AS BIGINT) AS actors
+    FROM ev GROUP BY ALL
+"""
+
+CONTRIBUTOR_DIM_SQL = f"""
+    WITH u AS (
+        SELECT {_TRIM.format('coalesce(user_login, author)')} AS login, 0 AS src, _extracted_at FROM raw_issues
+        UNION ALL
+        SELECT {_TRIM.format('actor')}, 1, _extracted_at FROM raw_issue_events
+    )
+    SELECT login, CASE WHEN min(src) = 0 THEN 'issues' ELSE 'events' END AS first_source,
+           min(_extracted_at) AS first_seen_at, CAST(count(DISTINCT src) AS BIGINT) AS sources
+    FROM u WHERE login IS NOT NULL GROUP BY login
+"""
+
+STANDARDIZED_CODES_SQL = f"""
+    SELECT _row_id, CASE WHEN {_TRIM.format('state')} IN ('open', 'closed') THEN {_TRIM.format('state')} END AS state_std,
+           {_TRIM.format('repo')} AS repo_std
+    FROM raw_issues
+"""
+
+ROW_KEYS_SQL = "SELECT _row_id, CAST(id AS VARCHAR) || '|' || run_id AS row_key FROM raw_issues"
+AUTHOR_LOGINS_SQL = "SELECT _row_id, coalesce(user_login, author) AS author_login FROM raw_issues"
+
+TYPED_COLUMNS_SQL = f"""
+    SELECT _row_id,
+           CASE WHEN regexp_matches(regexp_replace(comments, '^\\s+|\\s+$', '', 'g'), '^[+-]?[0-9]+$')
+                THEN TRY_CAST(regexp_replace(comments, '^\\s+|\\s+$', '', 'g') AS BIGINT) END AS comment_count,
+           CASE WHEN regexp_matches(created_at, '{_ISO}') THEN TRY_CAST(created_at AS TIMESTAMPTZ) END AS created_at,
+           CASE WHEN regexp_matches(closed_at, '{_ISO}') THEN TRY_CAST(closed_at AS TIMESTAMPTZ) END AS closed_at
+    FROM raw_issues
+"""
+
+REQUIRED_VALUES_SQL = """
+    SELECT _row_id, id, title, coalesce(body, '') AS body, coalesce(milestone, 'none') AS milestone, updated_at
+    FROM raw_issues
+    WHERE updated_at IS NOT NULL AND title IS NOT NULL AND length(regexp_replace(title, '^\\s+|\\s+$', '', 'g')) > 0
+"""
+
+LABEL_CHILDREN_SQL = """
+    SELECT _row_id AS _parent_id, CAST(i - 1 AS BIGINT) AS _list_idx, labels[i].name AS name, labels[i].color AS color
+    FROM (SELECT _row_id, labels, generate_subscripts(labels, 1) AS i FROM raw_issues WHERE len(labels) > 0)
+"""
+
+ISSUES_WITH_LABELS_SQL = f"""
+    SELECT r._row_id, r.id, c._list_idx, c.name AS label_name, c.color AS label_color
+    FROM raw_issues r LEFT JOIN ({LABEL_CHILDREN_SQL}) c ON r._row_id = c._parent_id
+"""
+
+DEDUPLICATED_PAYLOADS_SQL = """
+    SELECT _row_id, run_id, _extracted_at, id, updated_at FROM raw_issues
+    QUALIFY row_number() OVER (
+        PARTITION BY id, repo_id, repo, number, title, state, author, user_login, labels, reactions, comments,
+                     created_at, updated_at, closed_at, body, milestone
+        ORDER BY _extracted_at, _loaded_at, _row_id) = 1
+"""
+
+SORTED_CURRENT_SQL = f"""
+    SELECT id, number, title, run_id FROM ({_NEWEST_ISSUE}) ORDER BY number ASC NULLS LAST, id ASC NULLS LAST
+"""
+
+LOAD_LOG_SQL = """
+    SELECT 'issues' AS resource, _row_id, run_id, _extracted_at, _loaded_at FROM raw_issues
+    UNION ALL SELECT 'issue_events', _row_id, run_id, _extracted_at, _loaded_at FROM raw_issue_events
+    UNION ALL SELECT 'repos', _row_id, run_id, _extracted_at, _loaded_at FROM raw_repos
+"""
+
+ROW_COUNTS_SQL = """
+    SELECT 'raw_issues' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM raw_issues
+    UNION ALL SELECT 'raw_issue_events', CAST(count(*) AS BIGINT) FROM raw_issue_events
+    UNION ALL SELECT 'raw_repos', CAST(count(*) AS BIGINT) FROM raw_repos
+"""
+
+INCREMENTAL_ROWS_SQL = """
+    WITH loaded AS (SELECT * FROM raw_issues WHERE _loaded_at < TIMESTAMPTZ '2025-04-01 00:00:00+00'),
+    incoming AS (SELECT * FROM raw_issues WHERE _loaded_at >= TIMESTAMPTZ '2025-04-01 00:00:00+00')
+    SELECT i._row_id, i.id, i.updated_at FROM incoming i
+    WHERE i.updated_at IS NOT NULL
+      AND (i.updated_at >= (SELECT max(updated_at) FROM loaded) OR (SELECT max(updated_at) FROM loaded) IS NULL)
+      AND NOT EXISTS (SELECT 1 FROM loaded l WHERE l.id = i.id AND l.updated_at = i.updated_at)
+"""
+
+CURSOR_MARKS_SQL = """
+    SELECT 'github' AS source, 'issues' AS resource, max(updated_at) AS cursor_max,
+           CAST(count(*) FILTER (WHERE updated_at = (SELECT max(updated_at) FROM raw_issues)) AS BIGINT) AS rows_at_max,
+           max(_loaded_at) AS last_loaded_at
+    FROM raw_issues
+    UNION ALL
+    SELECT 'github', 'issue_events', max(created_at),
+           CAST(count(*) FILTER (WHERE created_at = (SELECT max(created_at) FROM raw_issue_events)) AS BIGINT),
+           max(_loaded_at)
+    FROM raw_issue_events
+"""
+
+LOAD_SUMMARY_SQL = """
+    SELECT _source AS source, _resource AS resource, run_id, CAST(count(*) AS BIGINT) AS rows,
+           CAST(count(DISTINCT _load_id) AS BIGINT) AS load_ids, min(_extracted_at) AS extracted_at,
+           min(_loaded_at) AS loaded_at, CAST(count(DISTINCT id) AS BIGINT) AS distinct_keys
+    FROM raw_issues GROUP BY ALL
+    UNION ALL
+    SELECT 'github', 'issue_events', run_id, count(*), count(DISTINCT _load_id), min(_extracted_at), min(_loaded_at),
+           count(DISTINCT event_id)
+    FROM raw_issue_events GROUP BY ALL
+    UNION ALL
+    SELECT 'github', 'repos', run_id, count(*), count(DISTINCT _load_id), min(_extracted_at), min(_loaded_at),
+           count(DISTINCT repo_id)
+    FROM raw_repos GROUP BY ALL
+"""
+
+ISSUES_PER_KNOWN_REPO_SQL = f"""
+    WITH cur AS ({_NEWEST_ISSUE})
+    SELECT repo_id, CAST(count(*) AS BIGINT) AS issues FROM cur
+    WHERE repo_id IN (SELECT DISTINCT repo_id FROM raw_repos) GROUP BY repo_id
+"""
+
+PUBLISHED_ISSUES_SQL = f"""
+    SELECT id AS issue_id, repo AS repository, number AS issue_number, {_TRIM.format('state')} AS status,
+           updated_at AS last_updated
+    FROM ({_NEWEST_ISSUE})
+"""
+
+REPO_DIM_SCD1_COLUMNS_SQL = f"""
+    SELECT repo_id, full_name, owner, language, stars, archived, _extracted_at AS last_seen_at FROM ({_NEWEST_REPO})
+"""

@@ -56,8 +56,9 @@ def dual_load(
     source: str,
     endpoint: str,
     payload: Sequence[str],
-    loaded_at: datetime,
+    loaded_at: datetime | None,
     stop_after_archive: bool = False,
+    stamp: bool = True,
 ) -> DataFrame:
     """Land each run of ``df`` once in the archive, then in Bronze.
 
@@ -65,8 +66,10 @@ def dual_load(
     again, so both hold the same records.  Resumable: a complete archive
     folder is reused, a folder an interrupted attempt left without its
     completion marker is rewritten whole, a Bronze partition whose row count
-    matches its archive is kept and one that does not is rewritten.  Returns
-    ``run_id, archive_rows, bronze_rows`` for the runs of ``df``.
+    matches its archive is kept and one that does not is rewritten.  With
+    ``stamp=False`` the rows already carry their lineage (listed in
+    ``payload``), which the archive keeps and Bronze reuses unchanged.
+    Returns ``run_id, archive_rows, bronze_rows`` for the runs of ``df``.
     """
     spark = df.sparkSession
     base = archive.endpoint_dir(archive_root, source, endpoint)
@@ -85,8 +88,12 @@ def dual_load(
 
     schema = payload_schema(df, payload)
     lines = archive.read_archive_files(spark, archive_root, source, endpoint, runs)
-    recs = archived_records(lines, schema).withColumn("_loaded_at", F.lit(loaded_at).cast("timestamp"))
-    stamped = lineage.stamp_lineage(recs, None, source, endpoint, payload)
+    recs = archived_records(lines, schema)
+    if stamp:
+        recs = recs.withColumn("_loaded_at", F.lit(loaded_at).cast("timestamp"))
+        stamped = lineage.stamp_lineage(recs, None, source, endpoint, payload)
+    else:
+        stamped = recs
     archived_counts = lines.groupBy(F.regexp_extract("path", r"/run_id=([^/]+)/", 1).alias("run_id")).agg(
         F.count(F.lit(1)).alias("archive_rows")
     )
@@ -132,23 +139,14 @@ def issues_dual_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land_issue_runs(spark: SparkSession, root: str) -> DataFrame:
-    """Land every issues run through the archive into a new Bronze table and
-    return that Bronze table."""
-    src = _issue_runs(spark, root)
+    """Land every issues run, lineage included, through the archive into a new
+    Bronze table and return that Bronze table."""
+    src = github.issues(spark, root)
     work = job_dir(spark, "issues_landing")
-    dual_load(src, f"{work}/archive", f"{work}/bronze", ISSUE_SOURCE, ISSUE_ENDPOINT, github.ISSUE_PAYLOAD, _now())
-    return spark.read.option("basePath", f"{work}/bronze").schema(_bronze_schema(src)).parquet(f"{work}/bronze")
-
-
-def _bronze_schema(src: DataFrame) -> T.StructType:
-    fields = [src.schema[c] for c in github.ISSUE_PAYLOAD]
-    extra = [
-        T.StructField("_source", T.StringType()), T.StructField("_resource", T.StringType()),
-        T.StructField("_extracted_at", T.TimestampType()), T.StructField("_loaded_at", T.TimestampType()),
-        T.StructField("_load_id", T.StringType()), T.StructField("_row_id", T.StringType()),
-        T.StructField("run_id", T.StringType()),
-    ]
-    return T.StructType(fields + extra)
+    kept = github.ISSUE_PAYLOAD + ["_row_id", "_load_id", "_source", "_resource", "_loaded_at"]
+    dual_load(src, f"{work}/archive", f"{work}/bronze", ISSUE_SOURCE, ISSUE_ENDPOINT, kept, None, stamp=False)
+    schema = T.StructType([src.schema[c] for c in kept] + [T.StructField("_extracted_at", T.TimestampType()), T.StructField("run_id", T.StringType())])
+    return bronze.scan_bronze(spark, f"{work}/bronze", schema)
 
 
 def issue_archive_runs(spark: SparkSession, root: str) -> DataFrame:
