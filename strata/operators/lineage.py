@@ -80,18 +80,18 @@ def stamp_lineage(
     cols = [c for c in stamped.columns if c not in run_cols]
     stamped = stamped.withColumn("_digest", payload_digest(stamped, [*payload, "_source", "_resource"]))
     groups = stamped.groupBy(*run_cols, "_digest").agg(
-        F.count(F.lit(1)).alias("_n"), F.any_value(F.struct(*cols)).alias("_row")
+        F.count(F.lit(1)).alias("_n"), *[F.any_value(c).alias(c) for c in cols]
     )
     blocks = F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / OCCURRENCE_BLOCK).cast("bigint"))
-    groups = groups.select(*run_cols, "_digest", "_n", "_row", F.explode(blocks).alias("_blk"))
+    groups = groups.select(*run_cols, "_digest", "_n", *cols, F.explode(blocks).alias("_blk"))
     groups = groups.repartition("run_id", "_digest", "_blk")
     lo = F.col("_blk") * OCCURRENCE_BLOCK + 1
     hi = F.least(F.col("_n"), (F.col("_blk") + 1) * OCCURRENCE_BLOCK)
-    rows = groups.select(*run_cols, "_digest", "_row", F.explode(F.sequence(lo, hi)).alias("_occ"))
-    lid = load_id(F.col("run_id"), F.col("_row._source"), F.col("_row._resource"))
+    rows = groups.select(*run_cols, "_digest", *cols, F.explode(F.sequence(lo, hi)).alias("_occ"))
+    lid = load_id(F.col("run_id"), F.col("_source"), F.col("_resource"))
     row_hash = hash_key(lid, F.col("_digest"), F.col("_occ"))
     return rows.select(
-        "_row.*",
+        *cols,
         *run_cols,
         lid.alias("_load_id"),
         F.concat(F.substring("_digest", 1, 16), F.lit("-"), F.substring(row_hash, 1, 32)).alias("_row_id"),

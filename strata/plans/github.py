@@ -755,3 +755,26 @@ PUBLISHED_ISSUES_SQL = f"""
 REPO_DIM_SCD1_COLUMNS_SQL = f"""
     SELECT repo_id, full_name, owner, language, stars, archived, _extracted_at AS last_seen_at FROM ({_NEWEST_REPO})
 """
+
+CURRENT_STREAMED_ISSUES_SQL = f"""
+    SELECT id, _row_id, run_id, _extracted_at, updated_at, state FROM ({_NEWEST_ISSUE})
+"""
+CURRENT_ISSUE_STATE_SQL = f"SELECT id, updated_at, state, title FROM ({_NEWEST_ISSUE})"
+RECENT_RUNS_SQL = """
+    SELECT _row_id, run_id, _extracted_at, _loaded_at, id, updated_at, state FROM raw_issues
+    WHERE run_id IN (SELECT run_id FROM raw_issues GROUP BY run_id ORDER BY max(_loaded_at) DESC LIMIT 3)
+"""
+BRONZE_ROWS_SQL = "SELECT _row_id, run_id, id, updated_at FROM raw_issues"
+STAGING_VIEW_SQL = "SELECT _row_id, run_id, id AS issue_id, CAST(id AS VARCHAR) || '|' || run_id AS row_key FROM raw_issues"
+EVENTS_PER_REPO_SQL = "SELECT repo_id, CAST(count(DISTINCT event_id) AS BIGINT) AS events FROM raw_issue_events GROUP BY repo_id"
+FLAT_EVENT_PAYLOADS_SQL = """
+    SELECT _row_id, event_id,
+           json_extract_string(payload, '$.label.name') AS label__name,
+           json_extract_string(payload, '$.label.color') AS label__color,
+           TRY_CAST(json_extract(payload, '$.comment_id') AS BIGINT) AS comment_id,
+           TRY_CAST(json_extract(payload, '$.body_length') AS BIGINT) AS body_length,
+           json_extract_string(payload, '$.commit_id') AS commit_id,
+           json_extract_string(payload, '$.rename.from') AS rename__from,
+           json_extract_string(payload, '$.rename.to') AS rename__to
+    FROM raw_issue_events
+"""

@@ -43,3 +43,38 @@ def restore_and_serve(spark: SparkSession, root: str) -> DataFrame:
     restored, actions = catalog.reregister(files, cat, datetime(2025, 7, 1))
     restored.write.parquet(path)
     return actions.select("table_name", "metadata_location", "action").orderBy(F.col("table_name"))
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------
+
+_CANDIDATES = """
+    SELECT table_name, path, CAST(regexp_extract(regexp_extract(path, '[^/]*$'), '^([0-9]+)-', 1) AS DECIMAL(38, 0)) AS version
+    FROM metadata_files
+    WHERE ends_with(regexp_extract(path, '[^/]*$'), '.metadata.json')
+      AND regexp_matches(regexp_extract(path, '[^/]*$'), '^[0-9]+-')
+"""
+LATEST_METADATA_SQL = f"""
+    SELECT table_name, CAST(version AS BIGINT) AS version,
+           CASE WHEN starts_with(path, 's3://') THEN path ELSE 's3://' || path END AS location
+    FROM ({_CANDIDATES})
+    QUALIFY row_number() OVER (PARTITION BY table_name ORDER BY version DESC, path) = 1
+"""
+CATALOG_AUDIT_SQL = f"""
+    WITH names AS (SELECT table_name FROM metadata_files UNION SELECT table_name FROM catalog_entries),
+    l AS ({LATEST_METADATA_SQL})
+    SELECT n.table_name, l.location AS latest_location, l.version AS latest_version, c.metadata_location AS catalog_location,
+           CASE WHEN l.location IS NULL THEN 'no_metadata'
+                WHEN c.metadata_location IS NULL THEN 'unregistered'
+                WHEN regexp_replace(c.metadata_location, '/$', '') = l.location THEN 'current'
+                ELSE 'stale' END AS status
+    FROM names n LEFT JOIN l USING (table_name) LEFT JOIN catalog_entries c USING (table_name)
+"""
+RESTORE_SQL = f"""
+    WITH l AS ({LATEST_METADATA_SQL})
+    SELECT l.table_name, l.location AS metadata_location,
+           CASE WHEN c.metadata_location IS NULL THEN 'registered'
+                WHEN regexp_replace(c.metadata_location, '/$', '') = l.location THEN 'none'
+                ELSE 'updated' END AS action
+    FROM l LEFT JOIN catalog_entries c USING (table_name)
+    ORDER BY l.table_name
+"""
