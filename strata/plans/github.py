@@ -48,9 +48,11 @@ def current_issues(raw: DataFrame, columns=CURRENT_ISSUE_COLUMNS) -> DataFrame:
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per event id; copies are equal in their event fields."""
+    """One row per event id, from its first-arrived copy (copies are equal in
+    their event fields, so any copy would do; this one is deterministic)."""
     fields = ["issue_id", "repo_id", "actor", "event", "label", "created_at", "payload"]
-    return events.groupBy("event_id").agg(F.any_value(F.struct(*fields)).alias("e")).select("event_id", "e.*")
+    first = F.min_by(F.struct(*fields), F.struct("_loaded_at", "_extracted_at", "_row_id"))
+    return events.groupBy("event_id").agg(first.alias("e")).select("event_id", "e.*")
 
 
 def current_repo_names(raw_repos: DataFrame) -> DataFrame:
