@@ -91,6 +91,7 @@ def retrieve(
     part = F.col("qtf") * F.col("idf") * tf * (k1 + 1) / norm
     scored = q.join(postings, "term").groupBy("item_id", "doc_id", "chunk_idx").agg(F.sum(part).alias("score"))
     scored = scored.where(F.col("score") > 0)
-    w = Window.partitionBy("item_id").orderBy(F.col("score").desc(), F.col("doc_id"), F.col("chunk_idx"))
+    # Scores equal up to float summation order (copied documents) are ties.
+    w = Window.partitionBy("item_id").orderBy(F.round("score", 9).desc(), F.col("doc_id"), F.col("chunk_idx"))
     ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("item_id", F.col("rank").cast("bigint").alias("rank"), "doc_id", "chunk_idx", "score")
