@@ -39,7 +39,7 @@ def land_batch(
     """
     spark = batch.sparkSession
     run = landing_run_id(stream_name, batch_id)
-    if run in bronze.loaded_runs(spark, bronze_path):
+    if run in bronze.loaded_runs(spark, bronze_path, "landing_run_id"):
         return
     rows = batch.withColumn("landing_run_id", F.lit(run)).withColumn("_landed_at", F.current_timestamp())
     rows = rows.persist()
