@@ -63,11 +63,10 @@ def week_start(c: Column | str) -> Column:
 
 
 def words(c: Column | str) -> Column:
-    """Maximal runs of non-white-space characters, as an array."""
-    t = strip_ws(c)
-    return F.when(F.length(t) == 0, F.array().cast("array<string>")).otherwise(
-        F.split(t, f"{WHITE_SPACE}+")
-    )
+    """Maximal runs of non-white-space characters, as an array (NULL for a
+    NULL text).  Leading or trailing white space only adds empty pieces,
+    which are dropped."""
+    return F.array_remove(F.split(_c(c), f"{WHITE_SPACE}+"), "")
 
 
 def json_kind(type_name: Column) -> Column:

@@ -3,13 +3,16 @@ BM25 ranking (Robertson and Zaragoza, 2009), all as Spark jobs."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.text import words
+from strata.session import shared_root, spread
 
 # Terms are maximal runs of Unicode letters and digits, lower-cased.
 TERM = r"[\p{L}\p{N}]+"
+NON_TERM = r"[^\p{L}\p{N}]+"
 
 RESULT_SCHEMA = "item_id bigint, rank bigint, doc_id bigint, chunk_idx bigint, score double"
 
@@ -18,22 +21,27 @@ def chunk_documents(docs: DataFrame, size: int = 200, overlap: int = 50, id_col:
     """Cut documents into overlapping word windows.
 
     Chunk ``i`` holds words ``[i*(size-overlap), i*(size-overlap)+size)``; a
-    chunk wholly inside the previous one is not made.  Runs per row on the
-    executors; a document is never gathered with others.
+    chunk wholly inside the previous one is not made.  The windows are sliced
+    inside one expression per document, so a long document's word array is
+    never copied once per chunk; documents are never gathered together.
     """
     step = size - overlap
-    w = docs.select(F.col(id_col).alias("doc_id"), words(text_col).alias("_w")).where(F.col("_w").isNotNull())
+    w = spread(docs.where(F.col(text_col).isNotNull())).select(F.col(id_col).alias("doc_id"), words(text_col).alias("_w"))
     n = F.size("_w")
-    starts = F.when(n > 0, F.sequence(F.lit(0), F.floor((n - 1) / step).cast("int")))
-    chunks = w.select("doc_id", "_w", F.explode(starts).alias("chunk_idx"))
-    first = F.col("chunk_idx") * step
-    keep = (F.col("chunk_idx") == 0) | (F.size("_w") > first + overlap)
-    chunks = chunks.where(keep)
-    piece = F.slice("_w", first + 1, F.lit(size))
+    starts = F.filter(
+        F.sequence(F.lit(0), F.floor((n - 1) / step).cast("int")),
+        lambda i: (i == 0) | (n > i * step + overlap),
+    )
+    windows = F.transform(
+        F.when(n > 0, starts),
+        lambda i: F.struct(i.alias("chunk_idx"), F.slice("_w", i * step + 1, size).alias("piece")),
+    )
+    chunks = w.select("doc_id", F.explode(windows).alias("c"))
+    piece = F.col("c.piece")
     return chunks.select(
         "doc_id",
-        F.col("chunk_idx").cast("bigint").alias("chunk_idx"),
-        first.cast("bigint").alias("first_word"),
+        F.col("c.chunk_idx").cast("bigint").alias("chunk_idx"),
+        (F.col("c.chunk_idx") * step).cast("bigint").alias("first_word"),
         F.size(piece).cast("bigint").alias("n_words"),
         F.array_join(piece, " ").alias("text"),
     )
@@ -41,7 +49,7 @@ def chunk_documents(docs: DataFrame, size: int = 200, overlap: int = 50, id_col:
 
 def terms(text) -> "F.Column":
     """Lower-cased letter-and-digit runs of a text, in order."""
-    return F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)
+    return F.array_remove(F.split(F.lower(text), NON_TERM), "")
 
 
 def index_chunks(chunks: DataFrame) -> DataFrame:
@@ -56,7 +64,6 @@ def index_chunks(chunks: DataFrame) -> DataFrame:
 
 def retrieve(
     chunks: DataFrame,
-    index: DataFrame,
     requests: DataFrame,
     k: int = 5,
     k1: float = 1.2,
@@ -67,31 +74,44 @@ def retrieve(
     """Best ``k`` chunks per request by BM25, ties by smaller doc then chunk.
 
     idf = ln(1 + (N - n + 0.5) / (n + 0.5)); a request term repeated counts
-    each time.  Corpus statistics are two scalars from one aggregate; postings join request terms on the term key and
-    scores are summed per (request, chunk) before a per-request top-k.
+    each time.  Each chunk's terms are extracted once (persisted, spilling to
+    disk); the corpus statistics N and the average length are two scalars,
+    and postings are built only for terms that occur in some request, joined
+    to the request terms and summed per (request, chunk) before a
+    per-request top-k.
     """
-    stats = chunks.select(terms(F.col(text_col)).alias("_t")).agg(
-        F.count(F.lit(1)).alias("n_chunks"), F.avg(F.size("_t")).alias("avg_len")
-    )
-    df = index.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    q = requests.select(F.col(id_col).alias("item_id"), F.explode(terms(F.col(text_col))).alias("term"))
-    q = q.groupBy("item_id", "term").agg(F.count(F.lit(1)).alias("qtf"))
-    # Two corpus-wide scalars: the chunk count and the average chunk length.
-    n_chunks, avg_len = stats.first()
-    if not n_chunks:
-        return requests.sparkSession.createDataFrame([], RESULT_SCHEMA)
-    idf = df.select(
-        "term",
-        F.log(1 + (F.lit(n_chunks) - F.col("n") + 0.5) / (F.col("n") + 0.5)).alias("idf"),
-        F.lit(avg_len).alias("avg_len"),
-    )
-    postings = index.join(idf, "term")
-    tf = F.col("tf")
-    norm = tf + k1 * (1 - b + b * F.col("chunk_len") / F.col("avg_len"))
-    part = F.col("qtf") * F.col("idf") * tf * (k1 + 1) / norm
-    scored = q.join(postings, "term").groupBy("item_id", "doc_id", "chunk_idx").agg(F.sum(part).alias("score"))
-    scored = scored.where(F.col("score") > 0)
-    # Scores equal up to float summation order (copied documents) are ties.
-    w = Window.partitionBy("item_id").orderBy(F.round("score", 9).desc(), F.col("doc_id"), F.col("chunk_idx"))
-    ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select("item_id", F.col("rank").cast("bigint").alias("rank"), "doc_id", "chunk_idx", "score")
+    spark = requests.sparkSession
+    chunk_terms = chunks.select("doc_id", "chunk_idx", terms(F.col(text_col)).alias("_t")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n_chunks, avg_len = chunk_terms.agg(F.count(F.lit(1)), F.avg(F.size("_t"))).first()
+        if not n_chunks:
+            return spark.createDataFrame([], RESULT_SCHEMA)
+        q = requests.select(F.col(id_col).alias("item_id"), F.explode(terms(F.col(text_col))).alias("term"))
+        q = q.groupBy("item_id", "term").agg(F.count(F.lit(1)).alias("qtf"))
+        wanted = q.select("term").distinct()
+        postings = chunk_terms.select(
+            "doc_id", "chunk_idx", F.size("_t").alias("chunk_len"), F.explode("_t").alias("term")
+        ).join(wanted, "term", "left_semi")
+        postings = postings.groupBy("term", "doc_id", "chunk_idx").agg(
+            F.count(F.lit(1)).alias("tf"), F.first("chunk_len").alias("chunk_len")
+        )
+        df = postings.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+        idf = df.select("term", F.log(1 + (F.lit(n_chunks) - F.col("n") + 0.5) / (F.col("n") + 0.5)).alias("idf"))
+        tf = F.col("tf")
+        norm = tf + k1 * (1 - b + b * F.col("chunk_len") / F.lit(avg_len))
+        part = F.col("qtf") * F.col("idf") * tf * (k1 + 1) / norm
+        scored = (
+            q.join(idf, "term").join(postings, "term")
+            .groupBy("item_id", "doc_id", "chunk_idx").agg(F.sum(part).alias("score"))
+            .where(F.col("score") > 0)
+        )
+        # Scores equal up to float summation order (copied documents) are ties.
+        w = Window.partitionBy("item_id").orderBy(F.round("score", 9).desc(), F.col("doc_id"), F.col("chunk_idx"))
+        ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+        out = ranked.select("item_id", F.col("rank").cast("bigint").alias("rank"), "doc_id", "chunk_idx", "score")
+        # Written to the shared checkpoint folder, so the persisted terms can
+        # be released and the result survives a lost executor.
+        shared_root(spark)
+        return out.checkpoint(eager=True)
+    finally:
+        chunk_terms.unpersist()

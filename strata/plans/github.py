@@ -474,7 +474,7 @@ def append_issue_events(spark: SparkSession, incoming: DataFrame, path: str) ->
         "event_id", "issue_id", "repo_id", "actor", "event", "label", "created_at",
         utc_date("created_at").alias("event_date"), "payload", "run_id", "_loaded_at",
     )
-    out.write.mode("append").partitionBy("event_date").parquet(path)
+    out.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(path)
     stored = spark.read.parquet(path)
     return stored.select(
         "event_id", "issue_id", "repo_id", "actor", "event", "label", "created_at", "event_date", "payload", "run_id", "_loaded_at"

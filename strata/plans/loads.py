@@ -167,14 +167,20 @@ def bronze_appended_run_by_run(spark: SparkSession, root: str) -> DataFrame:
     the first run again (refused); read back the table."""
     raw = github.issues(spark, root)
     path = job_dir(spark, "bronze_issues")
-    order = bronze.runs_by_load_time(raw, newest=False)
-    for run in order:
-        bronze.append_bronze(raw.where(F.col("run_id") == run), path, [run])
+    # The loads arrive one by one; keep the source in memory so each append
+    # does not rescan it.
+    source = raw.persist()
     try:
-        bronze.append_bronze(raw.where(F.col("run_id") == order[0]), path, [order[0]])
-        raise AssertionError("a reused run id was accepted")
-    except bronze.RunAlreadyLoaded:
-        pass
+        order = bronze.runs_by_load_time(source, newest=False)
+        for run in order:
+            bronze.append_bronze(source.where(F.col("run_id") == run), path, [run])
+        try:
+            bronze.append_bronze(source.where(F.col("run_id") == order[0]), path, [order[0]])
+            raise AssertionError("a reused run id was accepted")
+        except bronze.RunAlreadyLoaded:
+            pass
+    finally:
+        source.unpersist()
     return bronze.scan_bronze(spark, path, raw.schema).select("_row_id", "run_id", "id", "updated_at")
 
 
@@ -214,7 +220,7 @@ EVOLVE_COLUMNS = ["run_id", "id", "base_experience", "base_xp", "weight", "weigh
 
 
 def evolve_append(
-    spark: SparkSession, name: str, location: str, run_lines: DataFrame, run_id: str
+    spark: SparkSession, name: str, location: str, run_lines: DataFrame, run_id: str, schema: T.StructType | None = None
 ) -> None:
     """Append one run of JSON records to a Bronze table whose schema grows.
 
@@ -225,7 +231,7 @@ def evolve_append(
     """
     if run_id in bronze.loaded_runs(spark, location):
         raise bronze.RunAlreadyLoaded(run_id)
-    schema = records.infer_schema(run_lines)
+    schema = schema or records.infer_schema(run_lines)
     as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     parsed = run_lines.select(
         "path", "line_no", F.from_json("line", schema).alias("v"), F.from_json("line", as_text).alias("t")
@@ -274,8 +280,14 @@ def pokemon_evolving_bronze(spark: SparkSession, root: str) -> DataFrame:
     order = lines.groupBy("run_id").agg(F.min(parse_iso_instant(extracted)).alias("t")).orderBy("t", "run_id").collect()
     name = table_name("bronze_pokemon")
     location = job_dir(spark, "bronze_pokemon")
-    for r in order:
-        evolve_append(spark, name, location, lines.where(F.col("run_id") == r.run_id).drop("run_id"), r.run_id)
+    schemas = records.infer_schemas(lines, ["run_id"])
+    source = lines.persist()
+    try:
+        for r in order:
+            run_lines = source.where(F.col("run_id") == r.run_id).drop("run_id")
+            evolve_append(spark, name, location, run_lines, r.run_id, schemas[(r.run_id,)])
+    finally:
+        source.unpersist()
     t = spark.table(name)
     for c in EVOLVE_COLUMNS:
         if c not in t.columns:

@@ -20,6 +20,4 @@ def chunk_index(spark: SparkSession, root: str) -> DataFrame:
 
 def best_chunks(spark: SparkSession, root: str) -> DataFrame:
     """Top chunks per benchmark request by BM25."""
-    chunks = document_chunks(spark, root)
-    index = retrieval.index_chunks(chunks)
-    return retrieval.retrieve(chunks, index, read_table(spark, root, "benchmark"), TOP_K)
+    return retrieval.retrieve(document_chunks(spark, root), read_table(spark, root, "benchmark"), TOP_K)

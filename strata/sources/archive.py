@@ -89,7 +89,7 @@ def write_archive(
         raise ArchiveExists(f"archive run folders already exist: {clash[:5]}")
     lines = to_lines(df, payload)
     (
-        lines.repartition("dt", "run_id")
+        lines.hint("rebalance", "dt", "run_id")
         .write.mode("append")
         .option("compression", "gzip")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
