@@ -220,7 +220,13 @@ EVOLVE_COLUMNS = ["run_id", "id", "base_experience", "base_xp", "weight", "weigh
 
 
 def evolve_append(
-    spark: SparkSession, name: str, location: str, run_lines: DataFrame, run_id: str, schema: T.StructType | None = None
+    spark: SparkSession,
+    name: str,
+    location: str,
+    run_lines: DataFrame,
+    run_id: str,
+    schema: T.StructType | None = None,
+    later: Sequence[T.StructType] = (),
 ) -> None:
     """Append one run of JSON records to a Bronze table whose schema grows.
 
@@ -231,13 +237,16 @@ def evolve_append(
     """
     if run_id in bronze.loaded_runs(spark, location):
         raise bronze.RunAlreadyLoaded(run_id)
-    schema = schema or records.infer_schema(run_lines)
+    exists = spark.catalog.tableExists(name)
+    table_types = {f.name: f.dataType for f in spark.table(name).schema.fields} if exists else {}
+    # A field NULL throughout this run takes the table's type, else the type
+    # it has in a later run, else string.
+    known = T.StructType([T.StructField(n, t) for n, t in table_types.items()])
+    schema = records.settle_nulls(schema or records.infer_schemas(run_lines).get((), T.StructType([])), [known, *later])
     as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     parsed = run_lines.select(
         "path", "line_no", F.from_json("line", schema).alias("v"), F.from_json("line", as_text).alias("t")
     )
-    exists = spark.catalog.tableExists(name)
-    table_types = {f.name: f.dataType for f in spark.table(name).schema.fields} if exists else {}
     cols, added = [F.col("path"), F.col("line_no")], []
     for f in schema.fields:
         if f.name == "run_id":
@@ -281,11 +290,12 @@ def pokemon_evolving_bronze(spark: SparkSession, root: str) -> DataFrame:
     name = table_name("bronze_pokemon")
     location = job_dir(spark, "bronze_pokemon")
     schemas = records.infer_schemas(lines, ["run_id"])
+    ordered = [schemas[(r.run_id,)] for r in order]
     source = lines.persist()
     try:
-        for r in order:
+        for i, r in enumerate(order):
             run_lines = source.where(F.col("run_id") == r.run_id).drop("run_id")
-            evolve_append(spark, name, location, run_lines, r.run_id, schemas[(r.run_id,)])
+            evolve_append(spark, name, location, run_lines, r.run_id, ordered[i], ordered[i + 1:])
     finally:
         source.unpersist()
     t = spark.table(name)
