@@ -780,3 +780,39 @@ FLAT_EVENT_PAYLOADS_SQL = """
            json_extract_string(payload, '$.rename.to') AS rename__to
     FROM raw_issue_events
 """
+
+
+def issue_close_times(spark: SparkSession, root: str) -> DataFrame:
+    """Lifecycle fact: per issue with events, when it was first opened and
+    first closed, how often it was reopened, and hours to first close.
+
+    Events are reduced to one per event id first; one grouped aggregate per
+    issue, computed partially before the shuffle.
+    """
+    ev = distinct_events(issue_events(spark, root))
+    per_issue = ev.groupBy("issue_id").agg(
+        F.min(F.when(F.col("event") == "opened", F.col("created_at"))).alias("opened_at"),
+        F.min(F.when(F.col("event") == "closed", F.col("created_at"))).alias("first_closed_at"),
+        F.count_if(F.col("event") == "reopened").alias("reopens"),
+        F.count(F.lit(1)).alias("events"),
+    )
+    hours = (F.unix_micros("first_closed_at") - F.unix_micros("opened_at")) / F.lit(3_600_000_000)
+    return per_issue.select(
+        "issue_id", "opened_at", "first_closed_at", "reopens", "events",
+        F.when(F.col("first_closed_at") >= F.col("opened_at"), F.round(hours, 3)).alias("hours_to_close"),
+    )
+
+
+ISSUE_CLOSE_TIMES_SQL = f"""
+    WITH ev AS ({_ONE_PER_EVENT}),
+    g AS (
+        SELECT issue_id, min(created_at) FILTER (WHERE event = 'opened') AS opened_at,
+               min(created_at) FILTER (WHERE event = 'closed') AS first_closed_at,
+               CAST(count(*) FILTER (WHERE event = 'reopened') AS BIGINT) AS reopens, CAST(count(*) AS BIGINT) AS events
+        FROM ev GROUP BY issue_id
+    )
+    SELECT issue_id, opened_at, first_closed_at, reopens, events,
+           CASE WHEN first_closed_at >= opened_at
+                THEN round((epoch_us(first_closed_at) - epoch_us(opened_at)) / 3600000000.0, 3) END AS hours_to_close
+    FROM g
+"""
