@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.keys import hash_key, row_key
-from strata.functions.text import canonical_state, normalize_code, parse_iso_instant, parse_whole_number, strip_ws, utc_date, week_start, words
+from strata.functions.text import canonical_state, normalize_code, utc_date, week_start, words
 from strata.operators import gold, history, incremental, quality, staging
 from strata.session import job_dir, read_table
 
