@@ -10,6 +10,10 @@ selection, archive and Bronze steps downstream are shared.
 The transport is injected: a picklable callable ``(request) -> response``.
 Retries back off exponentially on 429 and 5xx, honour ``Retry-After`` and
 never retry 401, 403 or 404.
+
+``rest_scan`` reads page-number and offset endpoints, whose pages can be
+fetched independently, as a Python data source with one input partition per
+range of pages.
 """
 
 from __future__ import annotations
@@ -110,6 +114,50 @@ def _header(headers: dict, name: str) -> str | None:
     return None
 
 
+def fetch_page(
+    endpoint: str,
+    param: str,
+    paging: Paging,
+    ref: str | None,
+    transport: Callable[[Request], Response | None],
+    auth: Auth = Auth(),
+    max_attempts: int = 4,
+    base_delay: float = 1.0,
+    min_interval: float = 0.0,
+    sleep: Callable[[float], None] = time.sleep,
+) -> list[tuple[Request, Response]]:
+    """Every attempt at one page: retry 429 and 5xx with exponential back-off
+    or ``Retry-After``; stop at 200, at 401/403/404, at another status, or
+    when the transport has no response."""
+    out: list[tuple[Request, Response]] = []
+    for attempt in range(1, max_attempts + 1):
+        headers, query = {}, {}
+        auth.apply(headers, query)
+        req = Request(endpoint, param, paging.style, ref, attempt, headers, query)
+        response = transport(req)
+        if min_interval:
+            sleep(min_interval)
+        if response is None:
+            break
+        out.append((req, response))
+        if response.status == 200 or response.status in NO_RETRY or not (response.status == 429 or response.status >= 500):
+            break
+        if attempt < max_attempts:
+            wait = _header(response.headers, "Retry-After")
+            sleep(float(wait) if wait and wait.isdigit() else base_delay * 2 ** (attempt - 1))
+    return out
+
+
+def page_records(exchanges: list[tuple[Request, Response]], paging: Paging) -> tuple[object, list]:
+    """Parsed body and records of a page's final exchange; no records unless
+    that exchange is a 200."""
+    if not exchanges or exchanges[-1][1].status != 200:
+        return None, []
+    response = exchanges[-1][1]
+    body = json.loads(response.body) if response.body else None
+    return body, select_records(body, paging.selector) or []
+
+
 def follow_chain(
     endpoint: str,
     param: str,
@@ -128,26 +176,9 @@ def follow_chain(
     """
     ref: str | None = {"page_number": str(paging.first_page), "offset": "0", "cursor": ""}.get(paging.style)
     while True:
-        response, attempt = None, 0
-        while attempt < max_attempts:
-            attempt += 1
-            headers, query = {}, {}
-            auth.apply(headers, query)
-            req = Request(endpoint, param, paging.style, ref, attempt, headers, query)
-            response = transport(req)
-            if min_interval:
-                sleep(min_interval)
-            if response is None:
-                return
-            yield req, response
-            if response.status == 200 or response.status in NO_RETRY or not (response.status == 429 or response.status >= 500):
-                break
-            wait = _header(response.headers, "Retry-After")
-            sleep(float(wait) if wait and wait.isdigit() else base_delay * 2 ** (attempt - 1))
-        if response is None or response.status != 200:
-            return
-        body = json.loads(response.body) if response.body else None
-        records = select_records(body, paging.selector) or []
+        exchanges = fetch_page(endpoint, param, paging, ref, transport, auth, max_attempts, base_delay, min_interval, sleep)
+        yield from exchanges
+        body, records = page_records(exchanges, paging)
         if not records:
             return
         if paging.style == "page_number":
@@ -159,13 +190,33 @@ def follow_chain(
         elif paging.style == "next_url":
             ref = body.get("next") if isinstance(body, dict) else None
         else:
-            link = _header(response.headers, "Link") or ""
+            link = _header(exchanges[-1][1].headers, "Link") or ""
             found = LINK_NEXT.findall(link)
             ref = found[0] if found else None
         if ref is None:
             return
 
 
+class _Clock:
+    """UTC times that strictly increase, so the order of requests survives
+    even when two fall in the same microsecond."""
+
+    def __init__(self):
+        self.last: datetime | None = None
+
+    def __call__(self) -> datetime:
+        now = datetime.now(timezone.utc)
+        self.last = now if self.last is None or now > self.last else self.last + timedelta(microseconds=1)
+        return self.last
+
+
+def exchange_row(req: Request, resp: Response, fetched_at: datetime) -> tuple:
+    """One HTTP exchange as a row of ``EXCHANGE_SCHEMA``."""
+    headers = "\r\n".join(f"{k}: {v}" for k, v in resp.headers.items())
+    rid = f"{req.endpoint}|{req.param}|{req.page_ref}|{req.attempt}"
+    return (rid, req.endpoint, req.paging, req.param, req.page_ref, req.attempt, resp.status, headers, resp.body, fetched_at)
+
+
 def rest_fanout(
     params: DataFrame,
     paging_by_style: dict[str, Paging] | None,
@@ -183,18 +234,12 @@ def rest_fanout(
     rows = params.select("endpoint", "param", "paging").repartition(n)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tick = timedelta(microseconds=1)
         for batch in batches:
             out = []
             for endpoint, param, style in batch.itertuples(index=False):
-                last = None
+                clock = _Clock()
                 for req, resp in follow_chain(endpoint, param, styles[style], transport, auth, max_attempts, sleep=sleep):
-                    headers = "\r\n".join(f"{k}: {v}" for k, v in resp.headers.items())
-                    rid = f"{endpoint}|{param}|{req.page_ref}|{req.attempt}"
-                    # Strictly increasing within a chain, so page order survives.
-                    now = datetime.now(timezone.utc)
-                    last = now if last is None or now > last else last + tick
-                    out.append((rid, endpoint, style, param, req.page_ref, req.attempt, resp.status, headers, resp.body, last))
+                    out.append(exchange_row(req, resp, clock()))
             yield pd.DataFrame(out, columns=[c.split()[0] for c in EXCHANGE_SCHEMA.split(", ")])
 
     return rows.mapInPandas(run, EXCHANGE_SCHEMA)
@@ -258,3 +303,113 @@ class HttpTransport:
                 return Response(resp.status, dict(resp.headers.items()), resp.read().decode("utf-8"))
         except urllib.error.HTTPError as err:
             return Response(err.code, dict(err.headers.items()), err.read().decode("utf-8", "replace"))
+
+
+# Where page-number and offset bodies state their size: a page count for
+# page-number paging, a record count for offset paging.
+TOTAL_FIELDS = {"page_number": "total_pages", "offset": "total"}
+
+
+def page_ref(paging: Paging, index: int) -> str:
+    """The page reference of the ``index``-th page (0-based)."""
+    return str(paging.first_page + index) if paging.style == "page_number" else str(index * paging.page_size)
+
+
+def page_count(paging: Paging, body, total_field: str | None = None) -> int | None:
+    """Pages a body says the chain has, or None when it does not say."""
+    field_name = total_field or TOTAL_FIELDS[paging.style]
+    total = body.get(field_name) if isinstance(body, dict) else None
+    if not isinstance(total, int) or isinstance(total, bool) or total < 0:
+        return None
+    return total if paging.style == "page_number" else -(-total // paging.page_size)
+
+
+def rest_scan(
+    spark,
+    endpoint: str,
+    params: list[str],
+    paging: Paging,
+    transport: Callable[[Request], Response | None],
+    auth: Auth = Auth(),
+    pages_per_partition: int = 8,
+    total_field: str | None = None,
+    max_attempts: int = 4,
+    min_interval: float = 0.0,
+    sleep: Callable[[float], None] = time.sleep,
+) -> DataFrame:
+    """Read a page-number or offset endpoint as a parallel scan over page
+    ranges; one output row per HTTP exchange (``EXCHANGE_SCHEMA``).
+
+    At planning time the first page of each parameter is fetched to learn the
+    total, and the remaining pages are cut into ranges of
+    ``pages_per_partition``, each read by its own task.  The last task of a
+    parameter reads on past the stated total until an empty or failed page,
+    so an understated total loses nothing.  Without a total, one task reads
+    the parameter's pages in order.  The first page is not fetched twice: its
+    exchanges travel with the first range.
+
+    Planning fetches one page per parameter, so this suits an endpoint with a
+    bounded list of parameters; ``rest_fanout`` spreads very many parameters
+    over tasks instead.
+    """
+    from uuid import uuid4
+
+    from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+    if paging.style not in TOTAL_FIELDS:
+        raise ValueError(f"rest_scan reads page_number or offset paging, not {paging.style!r}")
+    name = f"rest_pages_{uuid4().hex}"
+    fetch = dict(transport=transport, auth=auth, max_attempts=max_attempts, min_interval=min_interval, sleep=sleep)
+
+    class PageRange(InputPartition):
+        def __init__(self, param: str, start: int, stop: int | None, seed: list):
+            super().__init__((param, start, stop))
+            self.param, self.start, self.stop, self.seed = param, start, stop, seed
+
+    class Reader(DataSourceReader):
+        def partitions(self):
+            parts = []
+            for param in params:
+                clock = _Clock()
+                first = fetch_page(endpoint, param, paging, page_ref(paging, 0), **fetch)
+                seed = [exchange_row(q, r, clock()) for q, r in first]
+                body, records = page_records(first, paging)
+                if not records:
+                    parts.append(PageRange(param, 1, 1, seed))
+                    continue
+                n = page_count(paging, body, total_field)
+                if n is None:
+                    parts.append(PageRange(param, 1, None, seed))
+                    continue
+                starts = list(range(1, max(n, 1), pages_per_partition))
+                for i, start in enumerate(starts):
+                    parts.append(PageRange(param, start, min(start + pages_per_partition, n), seed if i == 0 else []))
+                # Read past the stated total until the chain really ends.
+                parts.append(PageRange(param, max(n, 1), None, [] if starts else seed))
+            return parts
+
+        def read(self, part):
+            yield from part.seed
+            clock = _Clock()
+            index = part.start
+            while part.stop is None or index < part.stop:
+                exchanges = fetch_page(endpoint, part.param, paging, page_ref(paging, index), **fetch)
+                for q, r in exchanges:
+                    yield exchange_row(q, r, clock())
+                if part.stop is None and not page_records(exchanges, paging)[1]:
+                    return
+                index += 1
+
+    class Pages(DataSource):
+        @classmethod
+        def name(cls):
+            return name
+
+        def schema(self):
+            return EXCHANGE_SCHEMA
+
+        def reader(self, schema):
+            return Reader()
+
+    spark.dataSource.register(Pages)
+    return spark.read.format(name).load()

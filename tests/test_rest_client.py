@@ -1,12 +1,23 @@
 """The live fan-out client, run over a transport that replays the recorded
 exchanges, follows the same chains as the window-based chain rules."""
 
+import json
 from collections import Counter
 
 import duckdb
 
 from strata.sources import rest
-from strata.sources.rest_client import Auth, Paging, RecordedTransport, Request, Response, follow_chain, rest_fanout
+from strata.sources.rest_client import (
+    SELECTORS,
+    Auth,
+    Paging,
+    RecordedTransport,
+    Request,
+    Response,
+    follow_chain,
+    rest_fanout,
+    rest_scan,
+)
 
 
 def _rows(small):
@@ -66,3 +77,36 @@ def test_http_urls():
     assert t.url(Request("https://api.test/s", "k", "offset", "50", 1)) == "https://api.test/s?q=k&offset=50&limit=50"
     assert t.url(Request("https://api.test/s", "k", "cursor", "", 1)) == "https://api.test/s?q=k"
     assert t.url(Request("https://api.test/s", "k", "next_url", "https://api.test/s?q=1&start=50", 1)) == "https://api.test/s?q=1&start=50"
+
+
+def test_page_range_scan_matches_page_rules(spark, data_dir):
+    # The next scale up holds chains of several pages, some with retries.
+    small = f"{data_dir}/sf0.01"
+    recorded = _rows(small)
+    transport = RecordedTransport(recorded)
+    scans = []
+    for style in ("page_number", "offset"):
+        rows = [r for r in recorded if r["paging"] == style]
+        for endpoint in sorted({r["endpoint"] for r in rows}):
+            params = sorted({r["param"] for r in rows if r["endpoint"] == endpoint})
+            # One page per range, so every chain with more than one page is split.
+            scans.append(rest_scan(spark, endpoint, params, Paging(style, SELECTORS[style]), transport, pages_per_partition=1, sleep=lambda s: None))
+    live = scans[0]
+    for other in scans[1:]:
+        live = live.unionByName(other)
+    assert sum(s.rdd.getNumPartitions() for s in scans) > len({(r["endpoint"], r["param"]) for r in recorded if r["paging"] in ("page_number", "offset")})
+    got = Counter(tuple(r) for r in rest.page_scan(live).collect())
+    want = Counter(tuple(r) for r in rest.page_scan(spark.read.parquet(f"{small}/api_pages.parquet")).collect())
+    assert got == want and got
+
+
+def test_page_range_scan_reads_past_an_understated_total(spark):
+    # Made-up endpoint: five pages of one record, while the body claims two.
+    def transport(req: Request):
+        page = int(req.page_ref)
+        items = [{"keyword": f"k{page}"}] if page <= 5 else []
+        return Response(200, {}, json.dumps({"items": items, "total_pages": 2}))
+
+    df = rest_scan(spark, "e", ["p"], Paging("page_number", "items"), transport, pages_per_partition=1, sleep=lambda s: None)
+    refs = sorted(int(r.page_ref) for r in df.select("page_ref").collect())
+    assert refs == [1, 2, 3, 4, 5, 6]
