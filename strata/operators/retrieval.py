@@ -62,6 +62,10 @@ def index_chunks(chunks: DataFrame) -> DataFrame:
     ).select("term", "doc_id", "chunk_idx", "tf", "chunk_len")
 
 
+# Bytes a request-term row is taken to need when it is broadcast.
+REQUEST_TERM_BYTES = 64
+
+
 def retrieve(
     chunks: DataFrame,
     requests: DataFrame,
@@ -74,44 +78,73 @@ def retrieve(
     """Best ``k`` chunks per request by BM25, ties by smaller doc then chunk.
 
     idf = ln(1 + (N - n + 0.5) / (n + 0.5)); a request term repeated counts
-    each time.  Each chunk's terms are extracted once (persisted, spilling to
-    disk); the corpus statistics N and the average length are two scalars,
-    and postings are built only for terms that occur in some request, joined
-    to the request terms and summed per (request, chunk) before a
-    per-request top-k.
+    each time.  Each chunk's terms are extracted once, partitioned by chunk
+    and persisted (spilling to disk); the corpus statistics N and the average
+    length are two scalars, and postings are built only for terms that occur
+    in some request.
+
+    The (request, chunk) pairs can far outnumber the corpus, so the plan
+    avoids shuffling them.  When the request terms fit the broadcast budget
+    (``spark.sql.autoBroadcastJoinThreshold``, counted in rows before
+    anything is broadcast), they are broadcast to the chunk partitions:
+    postings, pairs and per-pair sums then stay where the chunk is, and only
+    per-request top-k candidates move.  Otherwise request terms and postings
+    are joined on the term with a shuffle, which adaptive execution splits
+    when one term is hot.
     """
     spark = requests.sparkSession
-    chunk_terms = chunks.select("doc_id", "chunk_idx", terms(F.col(text_col)).alias("_t")).persist(StorageLevel.MEMORY_AND_DISK)
+    chunk_terms = (
+        chunks.select("doc_id", "chunk_idx", terms(F.col(text_col)).alias("_t"))
+        .repartition("doc_id", "chunk_idx")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     try:
         n_chunks, avg_len = chunk_terms.agg(F.count(F.lit(1)), F.avg(F.size("_t"))).first()
         if not n_chunks:
             return spark.createDataFrame([], RESULT_SCHEMA)
         q = requests.select(F.col(id_col).alias("item_id"), F.explode(terms(F.col(text_col))).alias("term"))
-        q = q.groupBy("item_id", "term").agg(F.count(F.lit(1)).alias("qtf"))
+        q = q.groupBy("item_id", "term").agg(F.count(F.lit(1)).alias("qtf")).persist(StorageLevel.MEMORY_AND_DISK)
+        budget = _broadcast_budget(spark)
+        small = budget > 0 and q.count() * REQUEST_TERM_BYTES <= budget
         wanted = q.select("term").distinct()
-        postings = chunk_terms.select(
+        exploded = chunk_terms.select(
             "doc_id", "chunk_idx", F.size("_t").alias("chunk_len"), F.explode("_t").alias("term")
-        ).join(wanted, "term", "left_semi")
-        postings = postings.groupBy("term", "doc_id", "chunk_idx").agg(
+        )
+        exploded = exploded.join(F.broadcast(wanted) if small else wanted, "term", "left_semi")
+        # Grouped by chunk first: the chunk partitioning already satisfies it.
+        postings = exploded.groupBy("doc_id", "chunk_idx", "term").agg(
             F.count(F.lit(1)).alias("tf"), F.first("chunk_len").alias("chunk_len")
         )
         df = postings.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
         idf = df.select("term", F.log(1 + (F.lit(n_chunks) - F.col("n") + 0.5) / (F.col("n") + 0.5)).alias("idf"))
+        weighted = q.join(idf, "term")
         tf = F.col("tf")
         norm = tf + k1 * (1 - b + b * F.col("chunk_len") / F.lit(avg_len))
         part = F.col("qtf") * F.col("idf") * tf * (k1 + 1) / norm
-        scored = (
-            q.join(idf, "term").join(postings, "term")
-            .groupBy("item_id", "doc_id", "chunk_idx").agg(F.sum(part).alias("score"))
-            .where(F.col("score") > 0)
-        )
+        pairs = postings.join(F.broadcast(weighted) if small else weighted, "term")
+        scored = pairs.groupBy("doc_id", "chunk_idx", "item_id").agg(F.sum(part).alias("score")).where(F.col("score") > 0)
         # Scores equal up to float summation order (copied documents) are ties.
+        # The rank filter lets Spark keep only k candidates per request in
+        # each partition before the shuffle, so a request matching every
+        # chunk never lands whole in one task.
         w = Window.partitionBy("item_id").orderBy(F.round("score", 9).desc(), F.col("doc_id"), F.col("chunk_idx"))
         ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
         out = ranked.select("item_id", F.col("rank").cast("bigint").alias("rank"), "doc_id", "chunk_idx", "score")
         # Written to the shared checkpoint folder, so the persisted terms can
         # be released and the result survives a lost executor.
         shared_root(spark)
-        return out.checkpoint(eager=True)
+        result = out.checkpoint(eager=True)
+        q.unpersist()
+        return result
     finally:
         chunk_terms.unpersist()
+
+
+def _broadcast_budget(spark) -> int:
+    """The session's broadcast limit in bytes; 0 when broadcasting is off."""
+    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").strip().lower()
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+    for suffix in sorted(units, key=len, reverse=True):
+        if raw.endswith(suffix):
+            return max(int(float(raw[: -len(suffix)]) * units[suffix]), 0)
+    return max(int(raw), 0)

@@ -75,7 +75,8 @@ def test_index_matches_python(spark, small, expected_chunks):
     assert got == want
 
 
-def test_bm25_matches_python(spark, small, expected_chunks):
+@pytest.fixture(scope="module")
+def expected_top(small, expected_chunks):
     reqs = duckdb.sql(f"SELECT item_id, text FROM read_parquet('{small}/benchmark.parquet')").fetchall()
     chunk_terms = {(d, i): Counter(py_terms(t)) for d, i, _, _, t in expected_chunks}
     lengths = {k: sum(v.values()) for k, v in chunk_terms.items()}
@@ -97,7 +98,21 @@ def test_bm25_matches_python(spark, small, expected_chunks):
                 scores.append((-round(s, 9), key[0], key[1], s))
         for rank, (_, d, i, s) in enumerate(sorted(scores)[:5], start=1):
             want[(item_id, rank)] = (d, i, s)
-    got = {(r.item_id, r.rank): (r.doc_id, r.chunk_idx, r.score) for r in plan.best_chunks(spark, small).collect()}
+    return want
+
+
+# The request terms are broadcast to the chunks under the default budget;
+# with broadcasting off, they are joined to the postings on the term.
+@pytest.mark.parametrize("broadcast_limit", [None, "-1"])
+def test_bm25_matches_python(spark, small, expected_top, broadcast_limit):
+    want = expected_top
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    if broadcast_limit:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    try:
+        got = {(r.item_id, r.rank): (r.doc_id, r.chunk_idx, r.score) for r in plan.best_chunks(spark, small).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert got.keys() == want.keys()
     for k, (d, i, s) in want.items():
         assert got[k][:2] == (d, i) and math.isclose(got[k][2], s, rel_tol=1e-9)
