@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions.keys import RECENCY, hash_key, recency
 
@@ -93,34 +94,74 @@ def scd2(
     tracked: Sequence[str],
     effective_at: str = "_extracted_at",
     order: Sequence[str] = RECENCY,
+    bucket: str | None = "hour",
 ) -> DataFrame:
     """Insert-only type-2 versions with half-open ``[valid_from, valid_to)``.
 
     A row opens a version when its tracked values differ (NULL-safely) from
     the previous row of its key; A, B, A gives three versions and unchanged
-    rows add none.  Both windows share one partitioning by key, so the plan
-    shuffles once.
+    rows add none.  ``valid_to`` is the next version's ``valid_from``; the
+    last version of each key, and only it, is current.
+
+    A key may hold a large share of all rows, so no step sorts a whole key in
+    one task.  Rows are split by key and by ``bucket`` (a ``date_trunc`` unit
+    of the first ordering column, which orders buckets the same way as rows).
+    The previous row and the next version start are found inside each
+    (key, bucket); a per-(key, bucket) summary, one row per bucket, carries
+    the last row and the first version start across bucket edges.  With
+    ``bucket=None``, or an ordering column that is not a time, each key is
+    one bucket.
     """
     keys = list(keys)
     tracked = list(tracked)
-    by_key = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in order])
-    values = F.struct(*tracked)
-    previous = F.lag(values).over(by_key)
+    order_cols = [F.col(c) for c in order]
     rows = history.select(*keys, *tracked, *dict.fromkeys([effective_at, *order]))
-    flagged = rows.withColumn("_starts", previous.isNull() | ~previous.eqNullSafe(values))
-    starts = flagged.where("_starts").drop("_starts")
-    versions = starts.withColumn("valid_from", F.col(effective_at))
-    following = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in order])
-    versions = versions.withColumn("valid_to", F.lead("valid_from").over(following))
+    first_type = rows.schema[order[0]].dataType
+    if bucket and isinstance(first_type, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+        rows = rows.withColumn("_b", F.date_trunc(bucket, F.col(order[0])))
+    else:
+        rows = rows.withColumn("_b", F.lit(0))
+    parts = [*keys, "_b"]
+    in_bucket = Window.partitionBy(*parts).orderBy(*order_cols)
+    by_bucket = Window.partitionBy(*keys).orderBy(F.col("_b").asc_nulls_first())
+    values = F.struct(*tracked)
+    rank = F.struct(*order_cols)
+
+    # The last row of the previous bucket, for each (key, bucket).
+    last = rows.groupBy(*parts).agg(F.max_by(values, rank).alias("_last"))
+    edge = last.select(*parts, F.lag("_last").over(by_bucket).alias("_edge"))
+    prev_in = F.lag(values).over(in_bucket)
+    flagged = _join_null_safe(rows.withColumn("_prev", prev_in), edge, parts)
+    previous = F.when(F.col("_prev").isNull(), F.col("_edge")).otherwise(F.col("_prev"))
+    starts = flagged.where(previous.isNull() | ~previous.eqNullSafe(values)).select(
+        *keys, *tracked, *order, "_b", F.col(effective_at).alias("valid_from")
+    )
+
+    # The first version start of the next bucket that has one.
+    first = starts.groupBy(*parts).agg(F.min_by("valid_from", rank).alias("_first"))
+    # Wrapped in a struct, so a next version whose time is NULL is told apart
+    # from no next version: only the last version of a key is current.
+    nxt = first.select(*parts, F.lead(F.struct(F.col("_first").alias("v"))).over(by_bucket).alias("_next"))
+    in_next = F.lead(F.struct(F.col("valid_from").alias("v"))).over(in_bucket)
+    versions = _join_null_safe(starts.withColumn("_in_next", in_next), nxt, parts)
     return versions.select(
         *keys,
         *tracked,
         "valid_from",
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
+        F.when(F.col("_in_next").isNotNull(), F.col("_in_next.v")).otherwise(F.col("_next.v")).alias("valid_to"),
+        (F.col("_in_next").isNull() & F.col("_next").isNull()).alias("is_current"),
     )
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    """Left join on columns whose NULLs match each other, as window
+    partitions group them; the right side's join columns are dropped."""
+    l, r = left.alias("_l"), right.alias("_r")
+    cond = [F.col(f"_l.`{c}`").eqNullSafe(F.col(f"_r.`{c}`")) for c in on]
+    extra = [F.col(f"_r.`{c}`") for c in right.columns if c not in on]
+    return l.join(r, cond, "left").select("_l.*", *extra)
+
+
 def refresh_incremental(
     current: DataFrame,
     incoming: DataFrame,
