@@ -74,6 +74,11 @@ def stream_ingest(
     return writer.start()
 
 
+# Hash buckets of a streamed current-state table.  A batch rewrites only the
+# buckets its keys fall in; pick the count so that a bucket is about a file.
+BUCKETS = 64
+
+
 def _versions(spark: SparkSession, target: str) -> list[int]:
     return sorted(
         int(d[len("v="):]) for d in fs.list_dirs(spark, target)
@@ -81,30 +86,85 @@ def _versions(spark: SparkSession, target: str) -> list[int]:
     )
 
 
+def _bucket_of(keys: Sequence[str], buckets: int):
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
+def _manifest(spark: SparkSession, target: str, version: int) -> dict[int, int]:
+    """Bucket -> version folder holding it, as of ``version`` (one row per
+    bucket, so bounded by the bucket count)."""
+    rows = spark.read.parquet(f"{target}/v={version:08d}").collect()
+    return {r.bucket: r.version for r in rows}
+
+
+def _bucket_paths(target: str, manifest: dict[int, int], only=None) -> list[str]:
+    return [
+        f"{target}/data/v={v:08d}/_bucket={b}" for b, v in sorted(manifest.items()) if only is None or b in only
+    ]
+
+
 def current_version(spark: SparkSession, target: str) -> DataFrame | None:
     """The newest complete version of a current-state table, if any."""
     done = _versions(spark, target)
-    return spark.read.parquet(f"{target}/v={done[-1]:08d}") if done else None
+    if not done:
+        return None
+    return spark.read.parquet(*_bucket_paths(target, _manifest(spark, target, done[-1])))
 
 
 def merge_batch(
-    batch: DataFrame, batch_id: int, target: str, keys: Sequence[str], columns: Sequence[str], order: Sequence[str]
+    batch: DataFrame,
+    batch_id: int,
+    target: str,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    order: Sequence[str],
+    buckets: int = BUCKETS,
 ) -> None:
     """Write version ``batch_id`` of the current table from the previous
-    version and this batch; a version already complete is left alone."""
+    version and this batch; a version already complete is left alone.
+
+    Rows sit in hash buckets of their key.  Only the buckets that this
+    batch's keys fall in are merged and written, under ``data/v=<batch>``;
+    the others stay where an earlier version wrote them.  ``v=<batch>`` is a
+    manifest naming each bucket's folder, written last, so a version is
+    complete only once all its buckets are.  A batch handed over again
+    rewrites the same folders from the same inputs.
+    """
     spark = batch.sparkSession
     folder = f"{target}/v={batch_id:08d}"
     if fs.is_complete(spark, folder):
         return
-    done = [v for v in _versions(spark, target) if v < batch_id]
+    bucket = _bucket_of(keys, buckets)
     cols = list(dict.fromkeys([c for c in columns if c not in keys] + list(order)))
-    if done:
-        previous = spark.read.parquet(f"{target}/v={done[-1]:08d}")
+    batch = batch.persist()
+    try:
+        touched = {r[0] for r in batch.select(bucket).distinct().collect()}
+        if touched:
+            _write_version(spark, batch, batch_id, target, keys, cols, order, bucket, touched)
+    finally:
+        batch.unpersist()
+
+
+def _write_version(spark, batch, batch_id, target, keys, cols, order, bucket, touched) -> None:
+    folder = f"{target}/v={batch_id:08d}"
+    done = [v for v in _versions(spark, target) if v < batch_id]
+    manifest = _manifest(spark, target, done[-1]) if done else {}
+    earlier = _bucket_paths(target, manifest, touched)
+    if earlier:
+        previous = spark.read.parquet(*earlier)
         merged = history.refresh_incremental(previous, batch, keys, cols, order)
     else:
         merged = history.current_rows(batch, keys, cols, order)
-    merged.write.mode("overwrite").parquet(folder)
-    fs.mark_complete(spark, folder)
+    data = f"{target}/data/v={batch_id:08d}"
+    # Rebalanced on the bucket: adaptive execution splits a large bucket over
+    # several tasks and packs small ones together, so files stay near the
+    # advisory size.
+    out = merged.withColumn("_bucket", bucket).hint("rebalance", "_bucket")
+    out.write.mode("overwrite").partitionBy("_bucket").parquet(data)
+    manifest.update({b: batch_id for b in touched})
+    spark.createDataFrame(sorted(manifest.items()), "bucket int, version int").coalesce(1).write.mode(
+        "overwrite"
+    ).parquet(folder)
 
 
 def stream_current(
@@ -115,15 +175,18 @@ def stream_current(
     checkpoint: str,
     order: Sequence[str] = RECENCY,
     available_now: bool = True,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Keep a current-state table fresh from a Bronze stream.
 
-    Each micro-batch writes a new version (no MERGE on Parquet); late rows
+    Each micro-batch writes a new version of the buckets it touches (no
+    MERGE on Parquet), so the work of a batch follows its size, not the
+    table's; late rows
     compete on recency like any other, so an older extraction never replaces
     a newer one.  Readers take the newest complete version.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch, batch_id, target, keys, columns, order)
+        merge_batch(batch, batch_id, target, keys, columns, order, buckets)
 
     writer = stream_df.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -44,3 +44,32 @@ def test_stream_ingest_lands_each_row_once(spark, small, scratch):
     per_run = landed.groupBy("landing_run_id").agg(F.count("*").alias("n")).collect()
     assert all(r.landing_run_id.startswith("ev-") for r in per_run)
     assert landing_run_id("ev", 3) == "ev-00000003"
+
+
+def test_merge_batch_rewrites_only_touched_buckets(spark, scratch):
+    import os
+    from datetime import datetime, timedelta
+
+    from strata.operators import history
+    from strata.streaming.jobs import merge_batch
+
+    t0 = datetime(2024, 1, 1)
+    schema = "id bigint, state string, _extracted_at timestamp, _loaded_at timestamp, _row_id string"
+    first = [(i, "open", t0, t0, f"a{i}") for i in range(40)]
+    # A newer row for key 7, and a late row for key 8 that must lose.
+    second = [(7, "closed", t0 + timedelta(days=1), t0, "b7"), (8, "closed", t0 - timedelta(days=1), t0, "b8")]
+    target = f"{scratch}/current"
+    cols = ["id", "state"]
+    order = ["_extracted_at", "_loaded_at", "_row_id"]
+    merge_batch(spark.createDataFrame(first, schema), 0, target, ["id"], cols, order, buckets=16)
+    batch = spark.createDataFrame(second, schema)
+    merge_batch(batch, 1, target, ["id"], cols, order, buckets=16)
+    # Handed over again after a restart: nothing changes.
+    merge_batch(batch, 1, target, ["id"], cols, order, buckets=16)
+    touched = [d for d in os.listdir(f"{target}/data/v=00000001") if d.startswith("_bucket=")]
+    assert 1 <= len(touched) <= 2
+    got = sorted(tuple(r) for r in current_version(spark, target).select(*cols).collect())
+    every = spark.createDataFrame(first + second, schema)
+    want = sorted(tuple(r) for r in history.current_rows(every, ["id"], ["state", *order], order).select(*cols).collect())
+    assert got == want
+    assert (7, "closed") in got and (8, "open") in got
