@@ -7,6 +7,7 @@ skip work that is already complete, which makes the replay harmless.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,8 +76,9 @@ def stream_ingest(
 
 
 # Hash buckets of a streamed current-state table.  A batch rewrites only the
-# buckets its keys fall in; pick the count so that a bucket is about a file.
-BUCKETS = 64
+# buckets its keys fall in; raise the count for larger tables, so that a bucket
+# stays a few files.
+BUCKETS = 32
 
 
 def _versions(spark: SparkSession, target: str) -> list[int]:
@@ -90,11 +92,14 @@ def _bucket_of(keys: Sequence[str], buckets: int):
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
+MANIFEST = "buckets.json"
+
+
 def _manifest(spark: SparkSession, target: str, version: int) -> dict[int, int]:
-    """Bucket -> version folder holding it, as of ``version`` (one row per
+    """Bucket -> version folder holding it, as of ``version`` (one entry per
     bucket, so bounded by the bucket count)."""
-    rows = spark.read.parquet(f"{target}/v={version:08d}").collect()
-    return {r.bucket: r.version for r in rows}
+    text = fs.read_small_text(spark, f"{target}/v={version:08d}/{MANIFEST}")
+    return {int(b): int(v) for b, v in json.loads(text).items()}
 
 
 def _bucket_paths(target: str, manifest: dict[int, int], only=None) -> list[str]:
@@ -150,11 +155,14 @@ def _write_version(spark, batch, batch_id, target, keys, cols, order, bucket, to
     done = [v for v in _versions(spark, target) if v < batch_id]
     manifest = _manifest(spark, target, done[-1]) if done else {}
     earlier = _bucket_paths(target, manifest, touched)
+    fresh = history.current_rows(batch, keys, cols, order)
     if earlier:
-        previous = spark.read.parquet(*earlier)
+        # The stored schema is the batch's current-row schema; giving it
+        # skips reading footers to infer it.
+        previous = spark.read.schema(fresh.schema).parquet(*earlier)
         merged = history.refresh_incremental(previous, batch, keys, cols, order)
     else:
-        merged = history.current_rows(batch, keys, cols, order)
+        merged = fresh
     data = f"{target}/data/v={batch_id:08d}"
     # Rebalanced on the bucket: adaptive execution splits a large bucket over
     # several tasks and packs small ones together, so files stay near the
@@ -162,9 +170,8 @@ def _write_version(spark, batch, batch_id, target, keys, cols, order, bucket, to
     out = merged.withColumn("_bucket", bucket).hint("rebalance", "_bucket")
     out.write.mode("overwrite").partitionBy("_bucket").parquet(data)
     manifest.update({b: batch_id for b in touched})
-    spark.createDataFrame(sorted(manifest.items()), "bucket int, version int").coalesce(1).write.mode(
-        "overwrite"
-    ).parquet(folder)
+    fs.write_small_text(spark, f"{folder}/{MANIFEST}", json.dumps({str(b): v for b, v in sorted(manifest.items())}))
+    fs.mark_complete(spark, folder)
 
 
 def stream_current(
