@@ -122,28 +122,33 @@ def scd2(
     else:
         rows = rows.withColumn("_b", F.lit(0))
     parts = [*keys, "_b"]
-    in_bucket = Window.partitionBy(*parts).orderBy(*order_cols)
-    by_bucket = Window.partitionBy(*keys).orderBy(F.col("_b").asc_nulls_first())
+    # One struct column names a (key, bucket).  Struct equality treats NULL
+    # fields as equal, as window partitions do, and the windows, aggregates
+    # and joins below all use this one column, so the rows are shuffled once
+    # and only the one-row-per-bucket summaries move again.
+    rows = rows.withColumn("_p", F.struct(*[F.col(c) for c in parts]))
+    in_bucket = Window.partitionBy("_p").orderBy(*order_cols)
+    by_bucket = Window.partitionBy(*[F.col("_p")[c] for c in keys]).orderBy(F.col("_p")["_b"].asc_nulls_first())
     values = F.struct(*tracked)
     rank = F.struct(*order_cols)
 
     # The last row of the previous bucket, for each (key, bucket).
-    last = rows.groupBy(*parts).agg(F.max_by(values, rank).alias("_last"))
-    edge = last.select(*parts, F.lag("_last").over(by_bucket).alias("_edge"))
-    prev_in = F.lag(values).over(in_bucket)
-    flagged = _join_null_safe(rows.withColumn("_prev", prev_in), edge, parts)
+    flagged = rows.withColumn("_prev", F.lag(values).over(in_bucket))
+    last = flagged.groupBy("_p").agg(F.max_by(values, rank).alias("_last"))
+    edge = last.select("_p", F.lag("_last").over(by_bucket).alias("_edge"))
+    flagged = flagged.join(edge, "_p", "left")
     previous = F.when(F.col("_prev").isNull(), F.col("_edge")).otherwise(F.col("_prev"))
     starts = flagged.where(previous.isNull() | ~previous.eqNullSafe(values)).select(
-        *keys, *tracked, *order, "_b", F.col(effective_at).alias("valid_from")
+        "_p", *keys, *tracked, *order, F.col(effective_at).alias("valid_from")
     )
 
     # The first version start of the next bucket that has one.
-    first = starts.groupBy(*parts).agg(F.min_by("valid_from", rank).alias("_first"))
+    starts = starts.withColumn("_in_next", F.lead(F.struct(F.col("valid_from").alias("v"))).over(in_bucket))
+    first = starts.groupBy("_p").agg(F.min_by("valid_from", rank).alias("_first"))
     # Wrapped in a struct, so a next version whose time is NULL is told apart
     # from no next version: only the last version of a key is current.
-    nxt = first.select(*parts, F.lead(F.struct(F.col("_first").alias("v"))).over(by_bucket).alias("_next"))
-    in_next = F.lead(F.struct(F.col("valid_from").alias("v"))).over(in_bucket)
-    versions = _join_null_safe(starts.withColumn("_in_next", in_next), nxt, parts)
+    nxt = first.select("_p", F.lead(F.struct(F.col("_first").alias("v"))).over(by_bucket).alias("_next"))
+    versions = starts.join(nxt, "_p", "left")
     return versions.select(
         *keys,
         *tracked,
@@ -153,15 +158,6 @@ def scd2(
     )
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
-    """Left join on columns whose NULLs match each other, as window
-    partitions group them; the right side's join columns are dropped."""
-    l, r = left.alias("_l"), right.alias("_r")
-    cond = [F.col(f"_l.`{c}`").eqNullSafe(F.col(f"_r.`{c}`")) for c in on]
-    extra = [F.col(f"_r.`{c}`") for c in right.columns if c not in on]
-    return l.join(r, cond, "left").select("_l.*", *extra)
-
-
 def refresh_incremental(
     current: DataFrame,
     incoming: DataFrame,
