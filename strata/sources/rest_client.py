@@ -30,6 +30,8 @@ from datetime import datetime, timedelta, timezone
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from strata.session import shared_root
+
 EXCHANGE_SCHEMA = (
     "request_id string, endpoint string, paging string, param string, page_ref string, attempt bigint, "
     "status bigint, headers string, body string, fetched_at timestamp"
@@ -228,7 +230,13 @@ def rest_fanout(
 ) -> DataFrame:
     """Run every ``(endpoint, param, paging)`` row's chain; one output row
     per HTTP exchange.  ``partitions`` sets how many tasks call the API at
-    once (divide any rate limit by it)."""
+    once (divide any rate limit by it).
+
+    The exchanges are checkpointed to the shared checkpoint folder before
+    they are returned.  Every read of an unsaved result would call the API
+    again and stamp new times, so readers that use it twice, as chain
+    following does, would see two different extractions.  Saving it once
+    also keeps it when an executor is lost."""
     styles = paging_by_style or {s: Paging(s, sel) for s, sel in SELECTORS.items()}
     n = partitions or params.sparkSession.sparkContext.defaultParallelism
     rows = params.select("endpoint", "param", "paging").repartition(n)
@@ -242,7 +250,8 @@ def rest_fanout(
                     out.append(exchange_row(req, resp, clock()))
             yield pd.DataFrame(out, columns=[c.split()[0] for c in EXCHANGE_SCHEMA.split(", ")])
 
-    return rows.mapInPandas(run, EXCHANGE_SCHEMA)
+    shared_root(params.sparkSession)
+    return rows.mapInPandas(run, EXCHANGE_SCHEMA).checkpoint(eager=True)
 
 
 class RecordedTransport:
