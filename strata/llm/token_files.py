@@ -32,6 +32,21 @@ SEGMENT_IDS = 1 << 18
 STEP = 1 << 10
 
 
+def _packed(values: np.ndarray, width: int) -> np.ndarray:
+    """The low ``width`` bits of every value, one row of bytes per block."""
+    size = 2 if width <= 16 else 4
+    bits = np.unpackbits(values.astype(f">u{size}").view(np.uint8).ravel()).reshape(-1, 8 * size)
+    return np.packbits(bits[:, 8 * size - width:].ravel()).reshape(len(values), -1)
+
+
+def _unpacked(raw: np.ndarray, width: int) -> np.ndarray:
+    """Inverse of ``_packed``."""
+    size = 2 if width <= 16 else 4
+    bits = np.zeros((len(raw) * BLOCK, 8 * size), np.uint8)
+    bits[:, 8 * size - width:] = np.unpackbits(raw.ravel()).reshape(-1, width)
+    return np.packbits(bits.ravel()).view(f">u{size}").reshape(-1, BLOCK)
+
+
 def pack_ids(ids: np.ndarray) -> bytes:
     """Encode unsigned 32-bit ids.
 
@@ -58,9 +73,7 @@ def pack_ids(ids: np.ndarray) -> bytes:
     for width in np.unique(widths[widths > 0]).tolist():
         same = np.flatnonzero(widths == width)
         for part in np.split(same, range(STEP, len(same), STEP)):
-            bits = (values[part][:, :, None] >> np.arange(width, dtype=np.uint32)) & 1
-            size = width * BLOCK // 8
-            packed[starts[part][:, None] + np.arange(size)] = np.packbits(bits.astype(np.uint8).reshape(len(part), -1), axis=1)
+            packed[starts[part][:, None] + np.arange(width * BLOCK // 8)] = _packed(values[part], width)
     head = np.array([len(ids), len(rows)], "<u4")
     return b"".join(x.tobytes() for x in (head, least, widths, first, starts[:-1].astype("<u8"), places.astype(np.uint8),
                                           values[rows, places].astype("<u4"), packed))
@@ -87,10 +100,7 @@ def unpack_ids(data: bytes, start: int = 0, stop: int | None = None) -> np.ndarr
         same = np.flatnonzero(widths[low:high] == width)
         for part in np.split(same, range(STEP, len(same), STEP)) if width else ():
             raw = packed[starts[part + low][:, None].astype(np.int64) + np.arange(width * BLOCK // 8)]
-            bits = np.unpackbits(raw, axis=1).reshape(len(part), BLOCK, width)
-            whole = np.zeros((len(part), BLOCK, 32), np.uint8)
-            whole[:, :, :width] = bits
-            values[part] = np.packbits(whole, axis=2, bitorder="little").view("<u4")[:, :, 0]
+            values[part] = _unpacked(raw, width)
     one, last = int(first[low]), int(first[high]) if high < blocks else exceptions
     rows = np.repeat(np.arange(blocks), np.diff(np.append(first, exceptions)))[one:last] - low
     values[rows, places[one:last]] = patches[one:last]

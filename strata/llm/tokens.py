@@ -41,6 +41,8 @@ class WordIds(dict):
         self.tokenizer, self.model, self.lead = tokenizer, tokenizer.model, lead
         self.letters = Letters(tokenizer)
         self.stops = {mark: self.encode(mark) for mark in ",."}
+        self.lowers = self.letters["A"] == "a"
+        self.raw = [number.to_bytes(4, "little") for number in range(tokenizer.get_vocab_size())]
         # A space joins the word behind it, a line break stays a piece of its own.
         self.mark = self.letters[" a"][:-1] if lead == " " else ""
         self.before = b"" if lead == " " else self.encode(lead)
@@ -50,16 +52,22 @@ class WordIds(dict):
         ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
         return np.array(ids, "<u4").tobytes()
 
+    def plain(self, word: str) -> bytes:
+        """Ids of a word as the tokenizer writes it."""
+        return self.before + b"".join([self.raw[part.id] for part in self.model.tokenize(self.mark + word)])
+
     def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace() or word[-1].isspace():
+        if word.isascii() and word.isalpha():
+            ids = self.plain(word.lower() if self.lowers else word)
+        elif word[-1:] in self.stops and word[-2:-1].lower().isalpha():
+            return self[word[:-1]] + self.stops[word[-1]]
+        elif not word or word[0].isspace() or word[-1].isspace():
             raise RunOfSpace
-        head, line_break, tail = word.partition("\n")
-        if line_break:
+        elif "\n" in word:
+            head, _, tail = word.partition("\n")
             return self[head] + self.lines[tail]
-        if word[-1] in self.stops and word[-2:-1].lower().isalpha():
-            ids = self[word[:-1]] + self.stops[word[-1]]
         elif word.isalpha() and max(word) < "\u0250" and all(parts := [self.letters[c] for c in word]):
-            ids = self.before + b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(self.mark + "".join(parts))])
+            ids = self.plain("".join(parts))
         else:
             ids = self.encode(self.lead + word)
         if len(self) < WORDS_KEPT:
