@@ -14,6 +14,8 @@ import numpy as np
 
 #: Words remembered per Python worker, about 100 MB.
 WORDS_KEPT = 500_000
+#: Only words up to this length are also remembered with a comma or full stop.
+SHORT = 6
 
 
 class RunOfSpace(ValueError):
@@ -60,7 +62,9 @@ class WordIds(dict):
         if word.isascii() and word.isalpha():
             ids = self.plain(word.lower() if self.lowers else word)
         elif word[-1:] in self.stops and word[-2:-1].lower().isalpha():
-            return self[word[:-1]] + self.stops[word[-1]]
+            ids = self[word[:-1]] + self.stops[word[-1]]
+            if len(word) > SHORT:
+                return ids
         elif not word or word[0].isspace() or word[-1].isspace():
             raise RunOfSpace
         elif "\n" in word:
