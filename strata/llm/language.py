@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LETTER = re.compile(r"[^\W\d_]")
@@ -24,8 +24,8 @@ FOLDED = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else
 BUCKETS = 1 << 14
 #: Bytes looked at together, so that very long texts need little memory.
 STEP = 1 << 18
-#: Labelled documents that each language is learned from, at most, and languages.
-ROWS_PER_LANGUAGE = 1500
+#: About so many labelled documents are learned from, shared among the languages.
+TRAINING_ROWS = 6000
 MOST_LANGUAGES = 256
 #: Below this lead over the second language (score difference) a text is ambiguous.
 CLEAR_LEAD = 0.2
@@ -83,14 +83,20 @@ class LanguageModel:
         return self.languages[best], float(odds[best]), bool(odds[best] - odds[second] < CLEAR_LEAD)
 
 
-def _fit(rows: np.ndarray, bits: np.ndarray, epochs: int = 40, rate: float = 30.0, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
-    """Logistic regressions, one per bit, by AdaGrad on small batches."""
+def _fit(rows: list[bytes], bits: np.ndarray, epochs: int = 40, rate: float = 30.0, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
+    """Logistic regressions, one per bit, by AdaGrad on small batches.
+
+    Each row holds the buckets of a text's n-grams, then their counts.
+    """
     random = np.random.default_rng(seed)
-    weights, bias = np.zeros((rows.shape[1], bits.shape[1]), np.float32), np.zeros(bits.shape[1], np.float32)
+    weights, bias = np.zeros((BUCKETS, bits.shape[1]), np.float32), np.zeros(bits.shape[1], np.float32)
     seen_w, seen_b = np.full_like(weights, 1e-8), np.full_like(bias, 1e-8)
     for _ in range(epochs):
         for part in np.array_split(random.permutation(len(rows)), -(-len(rows) // 256)):
-            x = rows[part]
+            x = np.zeros((len(part), BUCKETS), np.float32)
+            for at, row in enumerate(part):
+                places, counts = np.frombuffer(rows[row], "<i4").reshape(2, -1)
+                x[at, places] = counts / counts.sum()
             error = -bits[part] / (1 + np.exp(bits[part] * (x @ weights + bias))) / len(part)
             grad_w, grad_b = x.T @ error, error.sum(axis=0)
             seen_w, seen_b = seen_w + grad_w**2, seen_b + grad_b**2
@@ -99,11 +105,12 @@ def _fit(rows: np.ndarray, bits: np.ndarray, epochs: int = 40, rate: float = 30.
     return weights, bias
 
 
-def train(docs: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> LanguageModel:
-    """Learn from the text and lang of at most ``rows_per_language`` documents each.
+def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
+    """Learn from the text and lang of about ``rows`` documents.
 
-    Documents without a letter or with a NULL lang teach nothing.  The documents
-    are chosen by a hash of their text, and only the MOST_LANGUAGES most frequent
+    Every language gets an equal share of them, or all it has.  Documents are
+    chosen by a hash of their text, so copies count once.  Those without a letter or
+    with a NULL lang teach nothing.  Only the MOST_LANGUAGES most frequent
     languages are learned.
     """
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -111,11 +118,10 @@ def train(docs: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> Langua
     languages = sorted(r.lang for r in counts)
     if len(languages) < 2:
         return LanguageModel(languages, codewords(2), np.zeros((BUCKETS, 1), np.float32), np.zeros(1, np.float32))
-    order = Window.partitionBy("lang").orderBy("h", "doc_id")
-    chosen = (usable.select("doc_id", "lang", F.xxhash64("text").alias("h"))
-              .withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows_per_language).select("h").distinct())
-    sample = usable.where(F.col("lang").isin(languages)).withColumn("h", F.xxhash64("text")).join(F.broadcast(chosen), "h")
-    sample = sample.groupBy("h", "lang").agg(F.min("text").alias("text"))
+    shares = docs.sparkSession.createDataFrame([(r.lang, rows / len(languages) / r["count"]) for r in counts], "lang string, share double")
+    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
+    sample = usable.join(F.broadcast(shares), "lang").where(drawn < F.col("share"))
+    sample = sample.groupBy(F.xxhash64("text").alias("h"), "lang").agg(F.min("text").alias("text"))
 
     def count(batches):
         for batch in batches:
@@ -127,12 +133,8 @@ def train(docs: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> Langua
             yield pa.RecordBatch.from_arrays([batch["h"], batch["lang"], pa.array(found, pa.binary())], ["h", "lang", "grams"])
 
     learned = sample.select("h", "lang", "text").mapInArrow(count, "h long, lang string, grams binary").toPandas().sort_values(["h", "lang"])
-    rows = np.zeros((len(learned), BUCKETS), np.float32)
-    for at, grams in enumerate(learned["grams"]):
-        places, counts = np.frombuffer(grams, "<i4").reshape(2, -1)
-        rows[at, places] = counts / counts.sum()
     codes = codewords(len(languages))
-    weights, bias = _fit(rows, codes[[languages.index(lang) for lang in learned["lang"]]])
+    weights, bias = _fit(list(learned["grams"]), codes[[languages.index(lang) for lang in learned["lang"]]])
     return LanguageModel(languages, codes, weights, bias)
 
 
