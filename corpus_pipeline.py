@@ -24,13 +24,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a model learned from all labels calls toxic."""
     shared_root(spark)
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score(docs, model).where(F.col("toxicity") < TOXIC_FROM).select(*docs.columns)
+    return toxicity.score(docs, model, "__score").where(F.col("__score") < TOXIC_FROM).select(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without a letter and texts in which no language stands out."""
-    found = language.identify(docs, language.train(docs))
-    known = (F.col("lang_pred") != "und") & (F.col("lang_score") >= LEAST_LANGUAGE_SCORE)
+    found = language.identify(docs, language.train(docs), "__lang_")
+    known = (F.col("__lang_pred") != "und") & (F.col("__lang_score") >= LEAST_LANGUAGE_SCORE)
     return found.where(known).select(*docs.columns)
 
 

@@ -113,7 +113,7 @@ def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
     with a NULL lang teach nothing.  Only the MOST_LANGUAGES most frequent
     languages are learned.
     """
-    usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    usable = docs.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
     languages = sorted(r.lang for r in counts)
     if len(languages) < 2:
@@ -138,10 +138,10 @@ def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
     return LanguageModel(languages, codes, weights, bias)
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel, prefix: str = "lang_") -> DataFrame:
     """Add lang_pred, lang_score and lang_ambiguous to every document.
 
-    A text that is NULL or has no letter is ``und`` with score 0.
+    Columns of these names are replaced; ``prefix`` gives them others.  A text that is NULL or has no letter is ``und`` with score 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # BUCKETS x bits numbers
 
@@ -149,5 +149,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["language", "score", "ambiguous"])
 
-    return docs.withColumn("__p", predict("text")).withColumns({
-        "lang_pred": F.col("__p.language"), "lang_score": F.col("__p.score"), "lang_ambiguous": F.col("__p.ambiguous")}).drop("__p")
+    found = docs.withColumn("__predicted", predict("text"))
+    return found.withColumns({
+        f"{prefix}pred": F.col("__predicted.language"), f"{prefix}score": F.col("__predicted.score"),
+        f"{prefix}ambiguous": F.col("__predicted.ambiguous")}).drop("__predicted")

@@ -119,11 +119,11 @@ def _packed(pieces: DataFrame, groups: int, seed: int, capacity: int) -> DataFra
 def assign_sequences(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Give every piece a sequence_id and its gapless offset there.
 
-    ``pieces`` needs a ``length`` from 1 to ``capacity``; other columns are
-    kept.  Equal rows are packed as separate pieces.
+    ``pieces`` needs a ``length`` from 1 to ``capacity``; other columns are kept,
+    but for one named key.  Equal rows are packed as separate pieces.
     """
-    pieces = saved(pieces, "pieces").withColumn("key", F.monotonically_increasing_id())
-    keyed = saved(pieces, "keyed-pieces")
+    pieces = pieces.drop("key", "sequence_id", "offset")
+    keyed = saved(pieces.withColumn("key", F.monotonically_increasing_id()), "pieces")  # written once, so keys stay
     done, rest, step = [], keyed.select("key", "length"), 0
     for step in range(EXCHANGES + 1):
         waiting = rest.count()

@@ -114,7 +114,8 @@ def reshard(docs: DataFrame, shards: int = 24, row_bytes: int = 8) -> DataFrame:
     """Spread a table of documents over shards of near equal size and write them.
 
     ``docs`` is read straight from Parquet files.  A document weighs its text's
-    UTF-8 bytes plus ``row_bytes``; NULL text has none.  Returns the columns of
+    UTF-8 bytes plus ``row_bytes``; NULL text has none.  Shards differ by a few
+    documents at most; one larger than a shard's share leaves others short.  Returns the columns of
     ``docs`` as read back from the new files, with shard (from 0), slot (its
     gapless place in the shard) and moved (whether it left its old shard).  A
     column of such a name in ``docs`` is replaced.

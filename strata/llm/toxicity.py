@@ -62,7 +62,7 @@ class FactorizationMachine:
         learns to tell a text by any one of its telling terms.
         """
         random = np.random.default_rng(seed)
-        share = (labels.sum() + 0.5) / (len(labels) + 1.0)
+        share = (labels.sum() + 0.1) / (len(labels) + 1.0)
         model = cls(terms, float(np.log(share / (1 - share))), np.zeros(len(terms)), random.normal(0, 0.01, (len(terms), factors)))
         seen_w, seen_v, seen_b = np.full(len(terms), 1e-6), np.full((len(terms), factors), 1e-6), 1e-6
         for _ in range(epochs if len(terms) else 0):
@@ -144,8 +144,9 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Fact
     return FactorizationMachine.fit(chosen_terms, _rows(list(sample_rows["places"]), len(chosen_terms)), sample_rows["toxic"].to_numpy(np.float64))
 
 
-def score(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
-    """Add ``toxicity``, from 0 to 1, to every document; NULL text counts as empty."""
+def score(docs: DataFrame, model: FactorizationMachine, name: str = "toxicity") -> DataFrame:
+    """Add a score from 0 to 1 to every document as column ``name``, replacing one
+    of that name.  NULL text counts as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(model)  # at most MODEL_TERMS short vectors
 
     @F.pandas_udf("double")
@@ -156,4 +157,4 @@ def score(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
             logits = model.logits(_rows([lookup.of(t) for t in part], len(model.terms)))
             yield pd.Series(1 / (1 + np.exp(-logits)))
 
-    return docs.withColumn("toxicity", toxicity("text"))
+    return docs.withColumn(name, toxicity("text"))
