@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,23 +36,28 @@ def land_batch(
 ) -> None:
     """Land one micro-batch: archive first, then a Bronze partition.
 
-    A batch whose Bronze partition exists is skipped; a complete archive
-    folder is reused rather than written again.
+    Both folders count only with their completion marker: one that a stopped
+    attempt left half-written is written again whole, a complete one is kept.
+    The archive folder lies below the date of landing, like any other run's.
     """
     spark = batch.sparkSession
     run = landing_run_id(stream_name, batch_id)
-    if run in bronze.loaded_runs(spark, bronze_path, "landing_run_id"):
+    partition = bronze.stored_dir(spark, bronze_path, run, "landing_run_id")
+    if fs.is_complete(spark, partition):
         return
     rows = batch.withColumn("landing_run_id", F.lit(run)).withColumn("_landed_at", F.current_timestamp())
     rows = rows.persist()
     try:
-        folder = f"{archive.endpoint_dir(archive_root, source, endpoint)}/run_id={run}"
+        base = archive.endpoint_dir(archive_root, source, endpoint)
+        today = datetime.now(timezone.utc).date()
+        folder = archive.run_dirs(spark, base).get(run) or bronze.partition_dir(f"{base}/dt={today}", run)
         if not fs.is_complete(spark, folder):
             rows.select(F.to_json(F.struct(*rows.columns), archive.JSON_OPTIONS).alias("value")).write.mode(
                 "overwrite"
             ).option("compression", "gzip").text(folder)
             fs.mark_complete(spark, folder)
-        rows.write.mode("append").partitionBy("landing_run_id").parquet(bronze_path)
+        rows.drop("landing_run_id").write.mode("overwrite").parquet(partition)
+        fs.mark_complete(spark, partition)
     finally:
         rows.unpersist()
 
@@ -95,11 +101,11 @@ def _bucket_of(keys: Sequence[str], buckets: int):
 MANIFEST = "buckets.json"
 
 
-def _manifest(spark: SparkSession, target: str, version: int) -> dict[int, int]:
-    """Bucket -> version folder holding it, as of ``version`` (one entry per
-    bucket, so bounded by the bucket count)."""
-    text = fs.read_small_text(spark, f"{target}/v={version:08d}/{MANIFEST}")
-    return {int(b): int(v) for b, v in json.loads(text).items()}
+def _manifest(spark: SparkSession, target: str, version: int) -> tuple[int, dict[int, int]]:
+    """The bucket count, and bucket -> version folder holding it, as of
+    ``version`` (one entry per bucket, so bounded by the bucket count)."""
+    stored = json.loads(fs.read_small_text(spark, f"{target}/v={version:08d}/{MANIFEST}"))
+    return stored["count"], {int(b): int(v) for b, v in stored["versions"].items()}
 
 
 def _bucket_paths(target: str, manifest: dict[int, int], only=None) -> list[str]:
@@ -113,7 +119,7 @@ def current_version(spark: SparkSession, target: str) -> DataFrame | None:
     done = _versions(spark, target)
     if not done:
         return None
-    return spark.read.parquet(*_bucket_paths(target, _manifest(spark, target, done[-1])))
+    return spark.read.parquet(*_bucket_paths(target, _manifest(spark, target, done[-1])[1]))
 
 
 def merge_batch(
@@ -133,7 +139,8 @@ def merge_batch(
     the others stay where an earlier version wrote them.  ``v=<batch>`` is a
     manifest naming each bucket's folder, written last, so a version is
     complete only once all its buckets are.  A batch handed over again
-    rewrites the same folders from the same inputs.
+    rewrites the same folders from the same inputs.  The manifest also keeps the
+    bucket count: the first batch with another count rewrites every bucket.
     """
     spark = batch.sparkSession
     folder = f"{target}/v={batch_id:08d}"
@@ -145,16 +152,16 @@ def merge_batch(
     try:
         touched = {r[0] for r in batch.select(bucket).distinct().collect()}
         if touched:
-            _write_version(spark, batch, batch_id, target, keys, cols, order, bucket, touched)
+            _write_version(spark, batch, batch_id, target, keys, cols, order, buckets, touched)
     finally:
         batch.unpersist()
 
 
-def _write_version(spark, batch, batch_id, target, keys, cols, order, bucket, touched) -> None:
+def _write_version(spark, batch, batch_id, target, keys, cols, order, buckets, touched) -> None:
     folder = f"{target}/v={batch_id:08d}"
     done = [v for v in _versions(spark, target) if v < batch_id]
-    manifest = _manifest(spark, target, done[-1]) if done else {}
-    earlier = _bucket_paths(target, manifest, touched)
+    count, manifest = _manifest(spark, target, done[-1]) if done else (buckets, {})
+    earlier = _bucket_paths(target, manifest, touched if count == buckets else None)
     fresh = history.current_rows(batch, keys, cols, order)
     if earlier:
         # The stored schema is the batch's current-row schema; giving it
@@ -167,10 +174,13 @@ def _write_version(spark, batch, batch_id, target, keys, cols, order, bucket, to
     # Rebalanced on the bucket: adaptive execution splits a large bucket over
     # several tasks and packs small ones together, so files stay near the
     # advisory size.
-    out = merged.withColumn("_bucket", bucket).hint("rebalance", "_bucket")
+    out = merged.withColumn("_bucket", _bucket_of(keys, buckets)).hint("rebalance", "_bucket")
     out.write.mode("overwrite").partitionBy("_bucket").parquet(data)
-    manifest.update({b: batch_id for b in touched})
-    fs.write_small_text(spark, f"{folder}/{MANIFEST}", json.dumps({str(b): v for b, v in sorted(manifest.items())}))
+    if count != buckets:
+        manifest = {}
+    written = [d for d in fs.list_dirs(spark, data) if d.startswith("_bucket=")]
+    manifest.update({int(d.removeprefix("_bucket=")): batch_id for d in written})
+    fs.write_small_text(spark, f"{folder}/{MANIFEST}", json.dumps({"count": buckets, "versions": dict(sorted(manifest.items()))}))
     fs.mark_complete(spark, folder)
 
 

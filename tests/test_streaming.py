@@ -73,3 +73,30 @@ def test_merge_batch_rewrites_only_touched_buckets(spark, scratch):
     want = sorted(tuple(r) for r in history.current_rows(every, ["id"], ["state", *order], order).select(*cols).collect())
     assert got == want
     assert (7, "closed") in got and (8, "open") in got
+
+
+def test_another_bucket_count_keeps_every_row(spark, scratch):
+    from datetime import datetime
+
+    from strata.streaming.jobs import merge_batch
+
+    t0, order = datetime(2024, 1, 1), ["_extracted_at", "_loaded_at", "_row_id"]
+    rows = lambda ids: spark.createDataFrame([(i, t0, t0, f"r{i}") for i in ids], "id bigint, _extracted_at timestamp, _loaded_at timestamp, _row_id string")
+    for batch, (ids, buckets) in enumerate([(range(100), 4), ([3, 100, 101], 8), ([102], 8), ([103], 2)]):
+        merge_batch(rows(ids), batch, f"{scratch}/current", ["id"], ["id"], order, buckets)
+    assert sorted(r.id for r in current_version(spark, f"{scratch}/current").collect()) == list(range(104))
+
+
+def test_half_landed_batch_is_landed_whole_and_can_be_replayed(spark, scratch):
+    from strata.sources import archive
+
+    rows = spark.range(10).withColumnRenamed("id", "n")
+    half = bronze.partition_dir(f"{scratch}/bronze", landing_run_id("s", 0), "landing_run_id")
+    rows.limit(3).write.parquet(half)
+    (path,) = [f"{half}/_SUCCESS"]
+    import os
+    os.rename(path, f"{scratch}/marker")  # as if the write had been stopped before its end
+    for _ in range(2):
+        land_batch(rows, 0, "s", f"{scratch}/archive", f"{scratch}/bronze", "src", "end")
+    assert sorted(r.n for r in spark.read.parquet(f"{scratch}/bronze").collect()) == list(range(10))
+    assert archive.read_archive_files(spark, f"{scratch}/archive", "src", "end", [landing_run_id("s", 0)]).count() == 10
