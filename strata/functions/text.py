@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO-8601 instant with seconds, an optional fraction and a zone of Z or +HH:MM.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
 ISO_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 # White space as Python's str.split() sees it: Unicode White_Space plus the
@@ -37,9 +37,12 @@ def canonical_state(c: Column | str) -> Column:
 
 
 def parse_iso_instant(c: Column | str) -> Column:
-    """ISO-8601 text with a Z or numeric offset as a UTC instant, else NULL."""
+    """ISO-8601 text with a Z or numeric offset as a UTC instant, else NULL.
+
+    Digits of the fraction beyond microseconds are cut off."""
     c = _c(c)
-    return F.when(c.rlike(ISO_INSTANT), F.try_to_timestamp(c, F.lit(ISO_INSTANT_FORMAT)))
+    micros = F.regexp_replace(c, r"(\.\d{6})\d+", "$1")
+    return F.when(c.rlike(ISO_INSTANT), F.try_to_timestamp(micros, F.lit(ISO_INSTANT_FORMAT)))
 
 
 def parse_whole_number(c: Column | str, signed: bool = True) -> Column:

@@ -174,8 +174,6 @@ def refresh_incremental(
     """
     keys = list(keys)
     cols = list(dict.fromkeys([*keys, *columns, *order]))
-    touched = incoming.select(*keys).distinct()
-    kept = current.select(*cols).join(touched, keys, "left_anti")
-    candidates = current.select(*cols).join(touched, keys, "left_semi").unionByName(incoming.select(*cols))
-    merged = current_rows(candidates, keys, [c for c in cols if c not in keys], order)
-    return kept.unionByName(merged.select(*cols)).select(*keys, *[c for c in columns if c not in keys])
+    rows = current.select(*cols).unionByName(incoming.select(*cols))
+    merged = current_rows(rows, keys, [c for c in cols if c not in keys], order)
+    return merged.select(*keys, *[c for c in columns if c not in keys])

@@ -48,6 +48,8 @@ def incremental_filter(
     candidates = incoming.where(F.col(cursor).isNotNull())
     if state is not None:
         candidates = candidates.where(F.col(cursor) >= F.timestamp_micros(F.lit(state)))
+        # Of the loaded rows only those at the stored cursor can match.
+        loaded = loaded.where(F.col(cursor) == F.timestamp_micros(F.lit(state)))
     seen = loaded.select(*keys, cursor).where(F.col(cursor).isNotNull()).distinct()
     kept = candidates.join(seen, [*keys, cursor], "left_anti")
     return kept, errors

@@ -84,7 +84,9 @@ def stamp_lineage(
     )
     blocks = F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / OCCURRENCE_BLOCK).cast("bigint"))
     groups = groups.select(*run_cols, "_digest", "_n", *cols, F.explode(blocks).alias("_blk"))
-    groups = groups.repartition("run_id", "_digest", "_blk")
+    # Only digests with more than one block of repeats are spread over tasks.
+    many = F.col("_n") > OCCURRENCE_BLOCK
+    groups = groups.where(~many).unionByName(groups.where(many).repartition("run_id", "_digest", "_blk"))
     lo = F.col("_blk") * OCCURRENCE_BLOCK + 1
     hi = F.least(F.col("_n"), (F.col("_blk") + 1) * OCCURRENCE_BLOCK)
     rows = groups.select(*run_cols, "_digest", *cols, F.explode(F.sequence(lo, hi)).alias("_occ"))

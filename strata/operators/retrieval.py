@@ -48,8 +48,10 @@ def chunk_documents(docs: DataFrame, size: int = 200, overlap: int = 50, id_col:
 
 
 def terms(text) -> "F.Column":
-    """Lower-cased letter-and-digit runs of a text, in order."""
-    return F.array_remove(F.split(F.lower(text), NON_TERM), "")
+    """Lower-cased letter-and-digit runs of a text, in order.
+
+    The text is cut first: lower-casing can add marks that are no letters."""
+    return F.transform(F.array_remove(F.split(text, NON_TERM), ""), lambda term: F.lower(term))
 
 
 def index_chunks(chunks: DataFrame) -> DataFrame:

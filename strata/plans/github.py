@@ -13,6 +13,7 @@ from strata.functions.keys import hash_key, row_key
 from strata.functions.text import canonical_state, normalize_code, utc_date, week_start, words
 from strata.operators import gold, history, incremental, quality, staging
 from strata.session import job_dir, read_table
+from strata.sources import bronze
 
 CURRENT_ISSUE_COLUMNS = ["id", "_row_id", "run_id", "_extracted_at", "updated_at", "state", "title"]
 REPO_TRACKED = ["full_name", "language", "archived"]
@@ -47,10 +48,10 @@ def current_issues(raw: DataFrame, columns=CURRENT_ISSUE_COLUMNS) -> DataFrame:
     return history.current_rows(raw, ["id"], columns)
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per event id, from its first-arrived copy (copies are equal in
-    their event fields, so any copy would do; this one is deterministic)."""
-    fields = ["issue_id", "repo_id", "actor", "event", "label", "created_at", "payload"]
+def distinct_events(events: DataFrame, *fields: str) -> DataFrame:
+    """One row per event id with the given fields, from its first-arrived copy
+    (copies are equal in their event fields, so any copy would do; this one is
+    deterministic)."""
     first = F.min_by(F.struct(*fields), F.struct("_loaded_at", "_extracted_at", "_row_id"))
     return events.groupBy("event_id").agg(first.alias("e")).select("event_id", "e.*")
 
@@ -228,14 +229,14 @@ def replay_current_issues(spark: SparkSession, root: str) -> DataFrame:
 def events_with_repo_version(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct event with the repository version valid at its time."""
     dim = history.scd2(repos(spark, root), ["repo_id"], REPO_TRACKED).drop("is_current")
-    ev = distinct_events(issue_events(spark, root)).select("event_id", "repo_id", "created_at")
+    ev = distinct_events(issue_events(spark, root), "repo_id", "created_at")
     joined = gold.join_as_of(ev, dim, ["repo_id"], "created_at")
     return joined.select("event_id", "repo_id", "created_at", *REPO_TRACKED, "valid_from")
 
 
 def issue_event_fact(spark: SparkSession, root: str) -> DataFrame:
     """One row per event keyed to current issues and the current repository snapshot."""
-    ev = distinct_events(issue_events(spark, root))
+    ev = distinct_events(issue_events(spark, root), "issue_id", "repo_id", "event", "label", "created_at")
     issue_ids = issues(spark, root).select("id")
     snapshot = history.current_snapshot(repos(spark, root), ["repo_id"], [])
     return gold.build_fact(
@@ -254,7 +255,7 @@ def issue_event_fact(spark: SparkSession, root: str) -> DataFrame:
 def issue_triage(spark: SparkSession, root: str) -> DataFrame:
     """One team's triage attributes beside current issues."""
     cur = current_issues(issues(spark, root), ["state"]).select("id", normalize_code("state").alias("state_std"))
-    ev = distinct_events(issue_events(spark, root))
+    ev = distinct_events(issue_events(spark, root), "issue_id", "event", "created_at")
     sat = ev.groupBy(F.col("issue_id").alias("id")).agg(
         F.count_if(F.col("event") == "labeled").alias("label_events"),
         F.max("created_at").alias("last_event_at"),
@@ -288,7 +289,7 @@ def labels_per_repo(spark: SparkSession, root: str) -> DataFrame:
 
 def weekly_events(spark: SparkSession, root: str) -> DataFrame:
     """Distinct events rolled up per repository, UTC week and event type."""
-    ev = distinct_events(issue_events(spark, root))
+    ev = distinct_events(issue_events(spark, root), "repo_id", "issue_id", "actor", "event", "created_at")
     return gold.periodic_fact(
         ev,
         ["repo_id", "event"],
@@ -308,7 +309,7 @@ def contributor_dim(spark: SparkSession, root: str) -> DataFrame:
 
 def repo_daily_activity(spark: SparkSession, root: str) -> DataFrame:
     """Daily activity per repository with its current name, stored as a table."""
-    ev = distinct_events(issue_events(spark, root))
+    ev = distinct_events(issue_events(spark, root), "repo_id", "actor", "event", "created_at")
     daily = ev.groupBy("repo_id", utc_date("created_at").alias("activity_date")).agg(
         F.count(F.lit(1)).alias("events_total"),
         F.count_if(F.col("event") == "opened").alias("opened"),
@@ -459,15 +460,24 @@ def issue_events_table(spark: SparkSession, root: str) -> DataFrame:
     anti-joins the stored table, so re-running over replayed or overlapping
     loads adds nothing.
     """
-    path = job_dir(spark, "issue_events")
-    return append_issue_events(spark, issue_events(spark, root), path)
+    path, events = job_dir(spark, "issue_events"), issue_events(spark, root)
+    runs = bronze.runs_by_load_time(events, newest=False)
+    # The earlier half of the loads, then all of them: what is stored stays as it is.
+    append_issue_events(spark, events.where(F.col("run_id").isin(runs[: len(runs) // 2])), path)
+    return append_issue_events(spark, events, path)
 
 
 def append_issue_events(spark: SparkSession, incoming: DataFrame, path: str) -> DataFrame:
     """Append unseen events of ``incoming`` to the event table at ``path``."""
     from strata.sources import fs
 
-    existing = spark.read.parquet(path) if fs.exists(spark, path) else None
+    existing = None
+    if fs.exists(spark, path):
+        # Copies of an event share its time, so only the incoming days can hold it.
+        days = [r[0] for r in incoming.select(utc_date("created_at")).distinct().collect()]
+        day = F.col("event_date")
+        existing = spark.read.schema("event_id bigint, event_date date").parquet(path)
+        existing = existing.where(day.isin([d for d in days if d is not None]) | day.isNull())
     cols = ["event_id", "issue_id", "repo_id", "actor", "event", "label", "created_at", "payload", "run_id", "_loaded_at", "_extracted_at", "_row_id"]
     fresh = gold.append_events(existing, incoming.select(*cols), "event_id")
     out = fresh.select(
@@ -496,7 +506,7 @@ _ONE_PER_EVENT = """
     QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY _loaded_at, _extracted_at, _row_id) = 1
 """
 _TRIM = "lower(regexp_replace({0}, '^\\s+|\\s+$', '', 'g'))"
-_ISO = "^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?(Z|[+-]\\d{2}:\\d{2})$"
+_ISO = "^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?(Z|[+-]\\d{2}:\\d{2})$"
 
 CURRENT_ISSUES_SQL = f"""
     SELECT id, _row_id, run_id, _extracted_at, updated_at, state, title FROM ({_NEWEST_ISSUE})
@@ -789,7 +799,7 @@ def issue_close_times(spark: SparkSession, root: str) -> DataFrame:
     Events are reduced to one per event id first; one grouped aggregate per
     issue, computed partially before the shuffle.
     """
-    ev = distinct_events(issue_events(spark, root))
+    ev = distinct_events(issue_events(spark, root), "issue_id", "event", "created_at")
     per_issue = ev.groupBy("issue_id").agg(
         F.min(F.when(F.col("event") == "opened", F.col("created_at"))).alias("opened_at"),
         F.min(F.when(F.col("event") == "closed", F.col("created_at"))).alias("first_closed_at"),

@@ -94,7 +94,8 @@ def dual_load(
         stamped = lineage.stamp_lineage(recs, None, source, endpoint, payload)
     else:
         stamped = recs
-    archived_counts = lines.groupBy(F.regexp_extract("path", r"/run_id=([^/]+)/", 1).alias("run_id")).agg(
+    # The record's own run id: a path spells some characters differently.
+    archived_counts = lines.groupBy(F.get_json_object("line", "$.run_id").alias("run_id")).agg(
         F.count(F.lit(1)).alias("archive_rows")
     )
     loaded = bronze.loaded_runs(spark, bronze_path)
@@ -158,7 +159,7 @@ def issue_archive_runs(spark: SparkSession, root: str) -> DataFrame:
     lines = archive.read_archive_files(spark, base, ISSUE_SOURCE, ISSUE_ENDPOINT)
     return lines.groupBy(
         F.regexp_extract("path", r"/dt=([^/]+)/", 1).cast("date").alias("dt"),
-        F.regexp_extract("path", r"/run_id=([^/]+)/", 1).alias("run_id"),
+        F.get_json_object("line", "$.run_id").alias("run_id"),
     ).agg(F.count(F.lit(1)).alias("lines"))
 
 
@@ -167,20 +168,20 @@ def bronze_appended_run_by_run(spark: SparkSession, root: str) -> DataFrame:
     the first run again (refused); read back the table."""
     raw = github.issues(spark, root)
     path = job_dir(spark, "bronze_issues")
-    # The loads arrive one by one; keep the source in memory so each append
-    # does not rescan it.
-    source = raw.persist()
+    # The loads arrive one by one; dealt into a folder per run once, each append
+    # reads only its own.
+    arrived = job_dir(spark, "arrived_issues")
+    raw.hint("rebalance", "run_id").write.partitionBy("run_id").parquet(arrived)
+    source = bronze.scan_bronze(spark, arrived, raw.schema)
+    order = bronze.runs_by_load_time(raw, newest=False)
+    for run in order:
+        bronze.append_bronze(source.where(F.col("run_id") == run), path, [run])
     try:
-        order = bronze.runs_by_load_time(source, newest=False)
-        for run in order:
-            bronze.append_bronze(source.where(F.col("run_id") == run), path, [run])
-        try:
-            bronze.append_bronze(source.where(F.col("run_id") == order[0]), path, [order[0]])
-            raise AssertionError("a reused run id was accepted")
-        except bronze.RunAlreadyLoaded:
-            pass
-    finally:
-        source.unpersist()
+        bronze.append_bronze(source.where(F.col("run_id") == order[0]), path, [order[0]])
+    except bronze.RunAlreadyLoaded:
+        pass
+    else:
+        raise AssertionError("a reused run id was accepted")
     return bronze.scan_bronze(spark, path, raw.schema).select("_row_id", "run_id", "id", "updated_at")
 
 
@@ -306,10 +307,14 @@ def pokemon_evolving_bronze(spark: SparkSession, root: str) -> DataFrame:
 
 
 def replay_run(history_df: DataFrame, source_run: str, new_run: str, loaded_at: str) -> DataFrame:
-    """A run's rows reloaded under a new run id: same payload and extraction
-    time, a new load time and new row ids.  Nothing is deleted."""
-    rows = history_df.where(F.col("run_id") == source_run)
-    payload = [c for c in rows.columns if c not in LINEAGE_COLUMNS]
+    """A run archived, read back and reloaded under a new run id: same payload
+    and extraction time, a new load time and new row ids.  Nothing is deleted."""
+    spark, source = history_df.sparkSession, history_df.where(F.col("run_id") == source_run)
+    payload = [c for c in source.columns if c not in LINEAGE_COLUMNS]
+    base = job_dir(spark, "replayed_archive")
+    archive.write_archive(source, base, ISSUE_SOURCE, ISSUE_ENDPOINT, payload)
+    lines = archive.read_archive_files(spark, base, ISSUE_SOURCE, ISSUE_ENDPOINT, [source_run])
+    rows = archived_records(lines, payload_schema(source, payload))
     rows = rows.select(*payload, F.lit(new_run).alias("run_id"), "_extracted_at", F.lit(loaded_at).cast("timestamp").alias("_loaded_at"))
     stamped = lineage.stamp_lineage(rows, None, F.lit(ISSUE_SOURCE), F.lit(ISSUE_ENDPOINT), payload)
     return stamped.select(*history_df.columns)
@@ -340,6 +345,12 @@ def archive_replay(spark: SparkSession, root: str) -> DataFrame:
     stamped = lineage.stamp_lineage(rows, None, ISSUE_SOURCE, ISSUE_ENDPOINT, github.ISSUE_PAYLOAD)
     new_runs = [r.new_run_id for r in parsed.select("new_run_id").distinct().collect()]
     bronze.append_bronze(stamped, f"{work}/bronze", new_runs)
+    try:
+        bronze.append_bronze(stamped, f"{work}/bronze", new_runs)
+    except bronze.RunAlreadyLoaded:
+        pass
+    else:
+        raise AssertionError("a second replay of the same runs was accepted")
     return parsed.select(
         "path", "line_no", "source_run_id", "new_run_id",
         F.col("r.id").alias("id"),
@@ -363,7 +374,7 @@ def recovered_bronze(spark: SparkSession, root: str) -> DataFrame:
     recovered twice to show it is repeatable."""
     raw = github.issues(spark, root)
     location = job_dir(spark, "bronze_recover")
-    raw.write.partitionBy("run_id").parquet(location)
+    raw.hint("rebalance", "run_id").write.partitionBy("run_id").parquet(location)
     name = table_name("raw_issues_recovered")
     schema = T.StructType([f for f in raw.schema.fields if f.name != "run_id"] + [T.StructField("run_id", T.StringType())])
     bronze.register_table(spark, name, location, schema)
@@ -376,7 +387,7 @@ def recovered_bronze(spark: SparkSession, root: str) -> DataFrame:
 def _bronze_table(spark: SparkSession, root: str, label: str) -> str:
     raw = github.issues(spark, root)
     name = table_name(label)
-    raw.write.partitionBy("run_id").option("path", job_dir(spark, label)).saveAsTable(name)
+    raw.hint("rebalance", "run_id").write.partitionBy("run_id").option("path", job_dir(spark, label)).saveAsTable(name)
     return name
 
 

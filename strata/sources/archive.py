@@ -15,7 +15,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.text import ISO_INSTANT, utc_date
+from strata.functions.text import parse_iso_instant, utc_date
 from strata.sources import fs
 
 JSON_OPTIONS = {
@@ -166,4 +166,4 @@ def envelopes(
 
 def archived_instant(text: Column) -> Column:
     """ISO-8601 UTC text of the archive (microseconds, Z) as an instant."""
-    return F.when(text.rlike(ISO_INSTANT), F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")))
+    return parse_iso_instant(text)

@@ -117,9 +117,47 @@ def test_stamp_lineage_query_unique(spark, small):
 
 
 def test_replay_refused_twice(spark, small, scratch):
-    first = loads.archive_replay(spark, small)
+    first = loads.archive_replay(spark, small)  # tries the same replay again and wants it refused
     assert first.where("new_run_id NOT LIKE 'replay-%'").count() == 0
     assert first.where("_extracted_at IS NULL").count() == 0
+    rows = spark.createDataFrame([(1, "replay-a")], "id bigint, run_id string")
+    bronze.append_bronze(rows, scratch)
+    with pytest.raises(bronze.RunAlreadyLoaded):
+        bronze.append_bronze(rows, scratch)
+
+
+def test_dual_load_takes_any_run_id(spark, scratch):
+    runs = ["run 1+a", "10:30", "50%", "%2B", "größe", "007"]  # made up for the test
+    rows = [(n, r, datetime(2025, 1, 2)) for r in runs for n in range(5)]
+    df = spark.createDataFrame(rows, "id bigint, run_id string, _extracted_at timestamp")
+    load = lambda **more: loads.dual_load(df, f"{scratch}/a", f"{scratch}/b", "s", "e", ["id"], datetime(2025, 1, 3), **more)
+    with pytest.raises(loads.StopRequested):
+        load(stop_after_archive=True)
+    for _ in range(2):
+        assert sorted(tuple(r) for r in load().collect()) == sorted((r, 5, 5) for r in runs)
+    partial = spark.createDataFrame([(1, "10:30")], "id bigint, run_id string")
+    bronze.overwrite_run(partial, f"{scratch}/b", "10:30")
+    assert bronze.scan_bronze(spark, f"{scratch}/b", "id bigint, run_id string").count() == 26
+    assert sorted(tuple(r) for r in load().collect()) == sorted((r, 5, 5) for r in runs)
+
+
+def test_replayed_run_comes_from_the_archive(spark, small):
+    raw = github.issues(spark, small)
+    run = raw.first().run_id
+    again = loads.replay_run(raw, run, "again", "2025-12-31T00:00:00Z")
+    kept = [c for c in raw.columns if c not in loads.LINEAGE_COLUMNS] + ["_extracted_at"]
+    want = raw.where(F.col("run_id") == run)
+    assert Counter(map(str, again.select(*kept).collect())) == Counter(map(str, want.select(*kept).collect()))
+    assert not {r._row_id for r in again.collect()} & {r._row_id for r in want.collect()}
+
+
+def test_a_run_without_a_readable_line_is_reconciled(spark, small, scratch):
+    path = "github/issues/dt=2025-01-01/run_id=broken/part-0.jsonl.gz"  # deliberately corrupted line, made up
+    lines = spark.read.parquet(f"{small}/archive_lines.parquet")
+    lines.unionByName(spark.createDataFrame([(path, 1, "{")], lines.schema)).write.parquet(f"{scratch}/archive_lines.parquet")
+    github.issues(spark, small).write.parquet(f"{scratch}/raw_issues.parquet")
+    found = checks.archive_bronze_reconciliation(spark, scratch).where("run_id = 'broken'").collect()
+    assert [tuple(r) for r in found] == [("broken", 0, 0, 0, 0, "match")]
 
 
 def test_pokemon_weight_is_text_as_written(spark, small):

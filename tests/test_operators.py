@@ -127,3 +127,12 @@ def test_conform_dimension_first_input_wins(spark):
 
     got = {r.key: (r.first_source, r.first_seen_at, r.sources) for r in gold.conform_dimension([("issues", a), ("events", b)], normalize_code("login")).collect()}
     assert got == {"bob": ("issues", datetime(2025, 1, 1), 2), "eve": ("events", datetime(2025, 1, 3), 1)}
+
+
+def test_times_with_long_fractions_and_terms_with_marks(spark):
+    from strata.functions.text import parse_iso_instant
+    from strata.operators.retrieval import terms
+
+    row = spark.createDataFrame([("2025-01-01T00:00:00.1234567Z", "İstanbul, Café 42")], "t string, w string").select(
+        F.unix_micros(parse_iso_instant("t")).alias("t"), terms(F.col("w")).alias("w")).first()
+    assert row.t % 1_000_000 == 123456 and row.w == ["İstanbul".lower(), "café", "42"]
