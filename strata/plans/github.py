@@ -6,7 +6,7 @@ and ``raw_repos`` under ``root``.  Every job takes ``(spark, root)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.keys import hash_key, row_key
@@ -826,3 +826,37 @@ ISSUE_CLOSE_TIMES_SQL = f"""
                 THEN round((epoch_us(first_closed_at) - epoch_us(opened_at)) / 3600000000.0, 3) END AS hours_to_close
     FROM g
 """
+
+
+def issue_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Issues opened, closed and still open per repository and week, as a table.
+
+    Only changes count: closing an issue that isn't open, or opening an open one,
+    changes nothing.
+    """
+    ev = distinct_events(issue_events(spark, root), "repo_id", "issue_id", "event", "created_at")
+    ev = ev.where(F.col("event").isin("opened", "reopened", "closed")).withColumn("open", F.col("event") != "closed")
+    per_issue = Window.partitionBy("repo_id", "issue_id").orderBy("created_at", "event_id")
+    changes = ev.withColumn("before", F.coalesce(F.lag("open").over(per_issue), F.lit(False))).where("open <> before")
+    weeks = changes.groupBy("repo_id", week_start("created_at").alias("week_start")).agg(
+        F.count_if("open").alias("opened"), F.count_if(~F.col("open")).alias("closed")
+    )
+    so_far = Window.partitionBy("repo_id").orderBy("week_start").rowsBetween(Window.unboundedPreceding, 0)
+    path = job_dir(spark, "issue_backlog")
+    weeks.withColumn("open_issues", F.sum(F.col("opened") - F.col("closed")).over(so_far)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+ISSUE_BACKLOG_SQL = f"""
+    WITH e AS (
+        SELECT *, event <> 'closed' AS o FROM ({_ONE_PER_EVENT}) WHERE event IN ('opened', 'reopened', 'closed')
+    ), c AS (
+        SELECT * FROM (SELECT *, coalesce(lag(o) OVER (PARTITION BY repo_id, issue_id ORDER BY created_at, event_id), false) AS was FROM e)
+        WHERE o <> was
+    ), w AS (
+        SELECT repo_id, CAST(date_trunc('week', created_at) AS DATE) AS week_start,
+               count(*) FILTER (WHERE o) AS opened, count(*) FILTER (WHERE NOT o) AS closed
+        FROM c GROUP BY ALL
+    )
+    SELECT *, CAST(sum(opened - closed) OVER (PARTITION BY repo_id ORDER BY week_start) AS BIGINT) AS open_issues FROM w
+"""

@@ -139,17 +139,30 @@ def issues_dual_load(spark: SparkSession, root: str) -> DataFrame:
     return dual_load(src, f"{work}/archive", f"{work}/bronze", ISSUE_SOURCE, ISSUE_ENDPOINT, github.ISSUE_PAYLOAD, loaded_at)
 
 
-def land_issue_runs(spark: SparkSession, root: str) -> DataFrame:
-    """Land every issues run, lineage included, through the archive into a new
-    Bronze table and return that Bronze table."""
-    src = github.issues(spark, root)
-    work = job_dir(spark, "issues_landing")
-    kept = github.ISSUE_PAYLOAD + ["_row_id", "_load_id", "_source", "_resource", "_loaded_at"]
-    dual_load(src, f"{work}/archive", f"{work}/bronze", ISSUE_SOURCE, ISSUE_ENDPOINT, kept, None, stamp=False)
+def _land_with_lineage(spark: SparkSession, src: DataFrame, endpoint: str) -> DataFrame:
+    """Land every run, its source lineage included, through the archive into a
+    new Bronze table and return that table."""
+    work = job_dir(spark, f"{endpoint}_landing")
+    kept = [c for c in src.columns if c not in ("run_id", "_extracted_at")]
+    dual_load(src, f"{work}/archive", f"{work}/bronze", ISSUE_SOURCE, endpoint, kept, None, stamp=False)
     schema = T.StructType([src.schema[c] for c in kept] + [T.StructField("_extracted_at", T.TimestampType()), T.StructField("run_id", T.StringType())])
     return bronze.scan_bronze(spark, f"{work}/bronze", schema)
 
 
+def land_issue_runs(spark: SparkSession, root: str) -> DataFrame:
+    """A new Bronze table of all issues runs, landed through the archive."""
+    kept = github.ISSUE_PAYLOAD + ["_row_id", "_load_id", "_source", "_resource", "_loaded_at", "run_id", "_extracted_at"]
+    return _land_with_lineage(spark, github.issues(spark, root).select(*kept), ISSUE_ENDPOINT)
+
+
+def repo_issue_mart_from_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Issue counts per repository from landed issues and landed repositories
+    alone, which shows that landing keeps the source's lineage."""
+    landed = land_issue_runs(spark, root)
+    repositories = _land_with_lineage(spark, github.repos(spark, root), "repos")
+    return github.issue_counts_mart(github.current_issues(landed, ["repo_id", "state"]), repositories)
+
+
 def issue_archive_runs(spark: SparkSession, root: str) -> DataFrame:
     """Write every issues run once as gzip JSON lines and count the lines
     readable back from each run folder."""

@@ -9,7 +9,7 @@ from datetime import date, datetime, timezone
 import duckdb
 
 TABLES = [
-    "raw_issues", "raw_issue_events", "raw_repos", "archive_lines", "api_pages",
+    "raw_issues", "raw_issue_events", "raw_repos", "archive_lines", "archive_objects", "api_pages",
     "metadata_files", "catalog_entries", "documents", "benchmark",
 ]
 
