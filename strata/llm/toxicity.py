@@ -154,7 +154,9 @@ def score(docs: DataFrame, model: FactorizationMachine, name: str = "toxicity")
         model = shared.value
         lookup = Terms(model.terms)
         for part in texts:
-            logits = model.logits(_rows([lookup.of(t) for t in part], len(model.terms)))
-            yield pd.Series(1 / (1 + np.exp(-logits)))
+            # A few rows at a time: each is a full row of model terms.
+            slices = [part[at:at + 256] for at in range(0, len(part), 256)]
+            logits = [model.logits(_rows([lookup.of(t) for t in some], len(model.terms))) for some in slices]
+            yield pd.Series(1 / (1 + np.exp(-np.concatenate([np.zeros(0), *logits]))))
 
     return docs.withColumn(name, toxicity("text"))
