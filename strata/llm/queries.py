@@ -86,7 +86,7 @@ def fingerprints_after_edit(spark: SparkSession, root: str) -> DataFrame:
 def token_file_contents(spark: SparkSession, root: str) -> DataFrame:
     """Write all token ids to compressed files and say what they hold per document."""
     path = token_files.write_token_files(read_table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=2)
-    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return token_files.read_token_files(spark, path, checksums=True)
 
 
 def predicted_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ reads.  Each segment holds whole documents: their ids (``doc_ids``), their lengt
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -146,25 +147,29 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int = 2, path: st
     return path
 
 
-def read_token_files(spark, path: str) -> DataFrame:
+def read_token_files(spark, path: str, checksums: bool = False) -> DataFrame:
     """Return (doc_id, start, n_tokens, ids) per document from written files.
 
     ``start`` counts the ids of all documents before it, and ``ids`` holds
-    little-endian unsigned 32-bit integers.
+    little-endian unsigned 32-bit integers.  With ``checksums`` their CRC-32 comes
+    instead, as ``ids_crc32``, so that the ids stay where they are decoded.
     """
     stored = spark.read.schema("part int, segment int, before long, doc_ids array<long>, lengths array<long>, blocks binary").parquet(path)
     sums = stored.select("part", F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n).alias("n")).groupBy("part").agg(F.sum("n").alias("n"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per written part
     offsets = sums.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
 
+    name, kind = ("ids_crc32", "long") if checksums else ("ids", "binary")
+
     def documents(batches):
         for batch in batches:
             for start, doc_ids, lengths, blocks in zip(*(batch[c] for c in ("start", "doc_ids", "lengths", "blocks"))):
-                raw, ends = unpack_ids(blocks.as_py()).tobytes(), np.cumsum(lengths.values.to_numpy())
+                raw, ends = memoryview(unpack_ids(blocks.as_py()).tobytes()), np.cumsum(lengths.values.to_numpy())
                 starts = ends - lengths.values.to_numpy()
+                texts = [raw[4 * s:4 * e] for s, e in zip(starts.tolist(), ends.tolist())]
+                last = pa.array(map(zlib.crc32, texts), pa.int64()) if checksums else pa.array(map(bytes, texts), pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [doc_ids.values, pa.array(starts + start.as_py()), lengths.values, pa.array([raw[4 * s:4 * e] for s, e in zip(starts, ends)], pa.binary())],
-                    ["doc_id", "start", "n_tokens", "ids"])
+                    [doc_ids.values, pa.array(starts + start.as_py()), lengths.values, last], ["doc_id", "start", "n_tokens", name])
 
     placed = stored.join(F.broadcast(offsets), "part").select((F.col("offset") + F.col("before")).alias("start"), "doc_ids", "lengths", "blocks")
-    return placed.mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary")
+    return placed.mapInArrow(documents, f"doc_id long, start long, n_tokens long, {name} {kind}")

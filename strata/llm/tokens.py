@@ -12,8 +12,8 @@ from functools import lru_cache
 
 import numpy as np
 
-#: Words remembered per Python worker, about 100 MB.
-WORDS_KEPT = 500_000
+#: Words remembered per Python worker, about 150 MB.
+WORDS_KEPT = 800_000
 #: Only words up to this length are also remembered with a comma or full stop.
 SHORT = 6
 

@@ -276,6 +276,8 @@ def test_token_files_hold_all_documents_in_order(spark, table, empty):
     assert [r.start for r in got] == list(np.cumsum([0] + [r.n_tokens for r in got[:-1]]))
     want = sorted(zlib.crc32(tokens.encode(t, path(TOKENIZERS[1])) + (2).to_bytes(4, "little")) for _, t in texts())
     assert sorted(zlib.crc32(r.ids) for r in got) == want
+    summed = token_files.read_token_files(spark, token_files.write_token_files(table, path(TOKENIZERS[1])), checksums=True)
+    assert sorted(r.ids_crc32 for r in summed.collect()) == want
     assert token_files.read_token_files(spark, token_files.write_token_files(empty, path(TOKENIZERS[1]))).count() == 0
 
 
