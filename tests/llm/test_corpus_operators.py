@@ -225,10 +225,9 @@ def test_vector_search_equals_brute_force(spark, monkeypatch):
     assert not got and vector_search.top_k(vectors.where("false"), vectors.where("false")).count() == 0
 
 
-def winnow_by_hand(text):
-    """Kept (position) places: the smallest three-word hash of four, rightmost on ties."""
-    parts = re.findall(r"\S{1,16}", text or "")
-    return len(parts)
+def count_words(text):
+    """Words as the fingerprints take them: long runs are cut every 16 characters."""
+    return len(re.findall(r"\S{1,16}", text or ""))
 
 
 def test_fingerprints_share_hashes_of_shared_runs(table, empty):
@@ -236,7 +235,7 @@ def test_fingerprints_share_hashes_of_shared_runs(table, empty):
     rows = fingered.select("doc_id", "text", "entries", "kept").collect()
     for r in rows:
         places = sorted(winnowing.LAST_POSITION - (e & winnowing.LAST_POSITION) for e in r.entries)
-        count = winnow_by_hand(r.text)
+        count = count_words(r.text)
         assert len(places) == len(set(places)) and (not count) == (not places)
         if count:  # every window of four keeps a hash
             assert places[0] <= 3 and places[-1] >= count - 4 and all(b - a <= 4 for a, b in zip(places, places[1:]))
