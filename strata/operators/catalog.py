@@ -81,12 +81,12 @@ def reregister(listing: DataFrame, catalog: DataFrame, now) -> tuple[DataFrame,
     changed = F.col("action").isin("registered", "updated")
     new_catalog = staged.select(
         "table_name",
-        F.when(changed, F.col("location")).otherwise(F.col("metadata_location")).alias("metadata_location"),
+        F.coalesce("location", "metadata_location").alias("metadata_location"),
         F.when(changed, F.lit(now).cast("timestamp")).otherwise(F.col("registered_at")).alias("registered_at"),
     )
     actions = staged.where(F.col("location").isNotNull()).select(
         "table_name",
-        F.when(changed, F.col("location")).otherwise(F.col("metadata_location")).alias("metadata_location"),
+        F.coalesce("location", "metadata_location").alias("metadata_location"),
         "action",
     )
     return new_catalog, actions

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.text import parse_iso_instant
-from strata.operators import lineage
+from strata.operators import lineage, staging
 from strata.operators.models import materialize_table, materialize_view, publish
 from strata.plans import github
 from strata.session import job_dir, read_table, table_name
-from strata.sources import archive, bronze, fs, records
+from strata.sources import archive, bronze, fs, records, warehouse
 
 ISSUE_SOURCE, ISSUE_ENDPOINT = "github", "issues"
 POKEMON_SOURCE, POKEMON_ENDPOINT = "pokeapi", "pokemon"
@@ -404,6 +404,31 @@ def _bronze_table(spark: SparkSession, root: str, label: str) -> str:
     return name
 
 
+def issue_export(spark: SparkSession, root: str) -> DataFrame:
+    """Export every issues run as flat files with labels as a child table, export
+    the newest run once more, and read the parent table back.
+
+    ``labels_count`` counts the label rows found in the exported child table; it is
+    NULL where the issue has no label list.
+    """
+    raw = github.issues(spark, root)
+    reactions = [F.col(f"reactions.{f.name}").alias(f"reactions__{f.name}") for f in raw.schema["reactions"].dataType.fields]
+    before, after = raw.columns[:raw.columns.index("labels")], raw.columns[raw.columns.index("reactions") + 1:]
+    parent = raw.select(*before, F.array_size("labels").cast("bigint").alias("labels_count"), *reactions, *after)
+    child = staging.normalize_nested(raw.select("labels", F.struct("_row_id", "run_id").alias("_parent")), "labels", "_parent")
+    child = child.select("_parent_id.run_id", F.col("_parent_id._row_id").alias("_parent_id"), "_list_idx", "name", "color")
+    work = job_dir(spark, "issue_export")
+    newest = F.col("run_id").isin(bronze.runs_by_load_time(raw, 1))
+    for table, path in (parent, f"{work}/issues"), (child, f"{work}/issue_labels"):
+        warehouse.export_files(table, path)
+        warehouse.export_files(table.where(newest), path)
+    issues = warehouse.read_exported(spark, f"{work}/issues", parent.schema)
+    labels = warehouse.read_exported(spark, f"{work}/issue_labels", child.schema)
+    counts = labels.groupBy(F.col("_parent_id").alias("_row_id")).agg(F.count(F.lit(1)).alias("_found"))
+    found = F.when(F.col("labels_count").isNotNull(), F.coalesce("_found", F.lit(0)))
+    return issues.join(counts, "_row_id", "left").withColumn("labels_count", found).select(*parent.columns)
+
+
 def staging_view(spark: SparkSession, root: str) -> DataFrame:
     """The issues staging model stored as a view over the Bronze table."""
     name = _bronze_table(spark, root, "raw_issues_tbl")
@@ -437,3 +462,14 @@ def published_issues(spark: SparkSession, root: str) -> DataFrame:
     cur.write.option("path", job_dir(spark, "gold_issues_current")).saveAsTable(name)
     return publish(spark, "pub_issues", name, ISSUE_CONTRACT)
 
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------
+
+ISSUE_EXPORT_SQL = """
+    SELECT _row_id, run_id, _load_id, _source, _resource, _extracted_at, _loaded_at, id, repo_id, repo, number, title, state,
+           author, user_login, len(labels) AS labels_count, reactions.total_count AS reactions__total_count,
+           reactions.plus_one AS reactions__plus_one, reactions.heart AS reactions__heart, comments, created_at, updated_at,
+           closed_at, body, milestone
+    FROM raw_issues
+"""

@@ -242,41 +242,18 @@ def rest_fanout(
     rows = params.select("endpoint", "param", "paging").repartition(n)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = [c.split()[0] for c in EXCHANGE_SCHEMA.split(", ")]
         for batch in batches:
-            out = []
             for endpoint, param, style in batch.itertuples(index=False):
                 clock = _Clock()
+                # Handed on one by one, so a worker holds the exchanges of one page.
                 for req, resp in follow_chain(endpoint, param, styles[style], transport, auth, max_attempts, sleep=sleep):
-                    out.append(exchange_row(req, resp, clock()))
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in EXCHANGE_SCHEMA.split(", ")])
+                    yield pd.DataFrame([exchange_row(req, resp, clock())], columns=columns)
 
     shared_root(params.sparkSession)
     return rows.mapInPandas(run, EXCHANGE_SCHEMA).checkpoint(eager=True)
 
 
-class RecordedTransport:
-    """Replays recorded exchanges: ``(endpoint, param, page_ref, attempt)``
-    to a response.  The first page of a URL-paged chain (``page_ref`` None)
-    is the chain's earliest recorded page."""
-
-    def __init__(self, exchanges: list[dict]):
-        self.responses: dict[tuple, Response] = {}
-        first: dict[tuple, tuple] = {}
-        for e in exchanges:
-            headers = dict(
-                line.split(": ", 1) for line in (e["headers"] or "").split("\r\n") if ": " in line
-            )
-            self.responses[(e["endpoint"], e["param"], e["page_ref"], e["attempt"])] = Response(e["status"], headers, e["body"])
-            key = (e["endpoint"], e["param"])
-            if key not in first or e["fetched_at"] < first[key][0]:
-                first[key] = (e["fetched_at"], e["page_ref"])
-        self.first = {k: v[1] for k, v in first.items()}
-
-    def __call__(self, req: Request) -> Response | None:
-        ref = req.page_ref if req.page_ref is not None else self.first.get((req.endpoint, req.param))
-        return self.responses.get((req.endpoint, req.param, ref, req.attempt))
-
-
 class HttpTransport:
     """Plain HTTP GET with ``urllib``: the parameter goes in ``param_name``,
     the page as ``page``, ``offset``/``limit`` or ``cursor``; URL-paged

@@ -6,12 +6,12 @@ from collections import Counter
 
 import duckdb
 
+from recorded import RecordedTransport
 from strata.sources import rest
 from strata.sources.rest_client import (
     SELECTORS,
     Auth,
     Paging,
-    RecordedTransport,
     Request,
     Response,
     follow_chain,
