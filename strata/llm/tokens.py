@@ -9,15 +9,29 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 
 #: Words remembered per Python worker, about 150 MB.
 WORDS_KEPT = 800_000
-#: Only words up to this length are also remembered with a comma or full stop.
+#: Only words up to this length are also remembered with the marks behind them.
 SHORT = 6
 
 
+class Marks(dict):
+    """Ids of the punctuation behind a word, encoded on first use."""
+
+    def __init__(self, encode):
+        self.encode = encode
+
+    def __missing__(self, marks: str) -> bytes:
+        ids = self.encode(marks)
+        if len(marks) <= SHORT:
+            self[marks] = ids
+        return ids
+
+
 class RunOfSpace(ValueError):
     """White space beside a space: the text can't be cut there."""
 
@@ -42,7 +56,7 @@ class WordIds(dict):
     def __init__(self, tokenizer, lead: str = " "):
         self.tokenizer, self.model, self.lead = tokenizer, tokenizer.model, lead
         self.letters = Letters(tokenizer)
-        self.stops = {mark: self.encode(mark) for mark in ",."}
+        self.marks = Marks(self.encode)
         self.lowers = self.letters["A"] == "a"
         self.raw = [number.to_bytes(4, "little") for number in range(tokenizer.get_vocab_size())]
         # A space joins the word behind it, a line break stays a piece of its own.
@@ -61,8 +75,9 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if word.isascii() and word.isalpha():
             ids = self.plain(word.lower() if self.lowers else word)
-        elif word[-1:] in self.stops and word[-2:-1].lower().isalpha():
-            ids = self[word[:-1]] + self.stops[word[-1]]
+        elif (stem := word.rstrip(punctuation)) != word and stem[-1:].lower().isalpha():
+            # Letters and the marks behind them are always pieces of their own.
+            ids = self[stem] + self.marks[word[len(stem):]]
             if len(word) > SHORT:
                 return ids
         elif not word or word[0].isspace() or word[-1].isspace():
