@@ -176,16 +176,20 @@ def issue_archive_runs(spark: SparkSession, root: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("lines"))
 
 
+def _dealt_by_run(df: DataFrame, label: str) -> DataFrame:
+    """The same rows in one folder per run, so that each of many appends reads
+    only its own run."""
+    arrived = job_dir(df.sparkSession, label)
+    df.hint("rebalance", "run_id").write.partitionBy("run_id").parquet(arrived)
+    return bronze.scan_bronze(df.sparkSession, arrived, df.schema)
+
+
 def bronze_appended_run_by_run(spark: SparkSession, root: str) -> DataFrame:
     """Append every issues run as its own load in load-time order, then try
     the first run again (refused); read back the table."""
     raw = github.issues(spark, root)
     path = job_dir(spark, "bronze_issues")
-    # The loads arrive one by one; dealt into a folder per run once, each append
-    # reads only its own.
-    arrived = job_dir(spark, "arrived_issues")
-    raw.hint("rebalance", "run_id").write.partitionBy("run_id").parquet(arrived)
-    source = bronze.scan_bronze(spark, arrived, raw.schema)
+    source = _dealt_by_run(raw, "arrived_issues")
     order = bronze.runs_by_load_time(raw, newest=False)
     for run in order:
         bronze.append_bronze(source.where(F.col("run_id") == run), path, [run])
@@ -305,13 +309,10 @@ def pokemon_evolving_bronze(spark: SparkSession, root: str) -> DataFrame:
     location = job_dir(spark, "bronze_pokemon")
     schemas = records.infer_schemas(lines, ["run_id"])
     ordered = [schemas[(r.run_id,)] for r in order]
-    source = lines.persist()
-    try:
-        for i, r in enumerate(order):
-            run_lines = source.where(F.col("run_id") == r.run_id).drop("run_id")
-            evolve_append(spark, name, location, run_lines, r.run_id, ordered[i], ordered[i + 1:])
-    finally:
-        source.unpersist()
+    source = _dealt_by_run(lines, "arrived_pokemon")
+    for i, r in enumerate(order):
+        run_lines = source.where(F.col("run_id") == r.run_id).drop("run_id")
+        evolve_append(spark, name, location, run_lines, r.run_id, ordered[i], ordered[i + 1:])
     t = spark.table(name)
     for c in EVOLVE_COLUMNS:
         if c not in t.columns:
