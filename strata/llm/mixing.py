@@ -17,24 +17,27 @@ from pyspark.sql import functions as F
 
 from strata.llm.common import row_hash, saved
 
-#: Up to this many sources, each with a short table of odds, are broadcast.
-BROADCAST_SOURCES = 10_000
+#: The sources' tables of odds are broadcast up to this many numbers in all, 8 MB.
+BROADCAST_ODDS = 1_000_000
 SALTS = 64
 
 
-def poisson_steps(mean: float) -> list[float]:
-    """P(count <= k) for k = 0, 1, ... until what is left is below 2^-53.
+def poisson_steps(mean: float) -> tuple[int, list[float]]:
+    """A count that is practically never undercut, and P(count <= k) from there on,
+    until what is left is below 2^-53.
 
-    The number of repeats at a uniform draw u is the number of steps below u.
+    The number of repeats at a uniform draw u is the first number plus the number
+    of steps below u.  The table grows with the square root of the mean.
     """
     if not mean > 0:
-        return []
-    steps, total, k = [], 0.0, 0
+        return 0, []
+    first = k = max(0, int(mean - 12 * math.sqrt(mean) - 40))
+    steps, total = [], 0.0
     while total < 1 - 2**-53 and k <= mean + 12 * math.sqrt(mean) + 40:
         total += math.exp(k * math.log(mean) - mean - math.lgamma(k + 1))
         steps.append(total)
         k += 1
-    return steps
+    return first, steps
 
 
 def source_rates(docs: DataFrame, weights: dict[str, float] | None = None, power: float = 0.5) -> DataFrame:
@@ -68,22 +71,23 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, power:
     NULL keeps each document at rate 1, unless its weight is 0.
     """
 
-    @F.pandas_udf("array<double>")
-    def steps(rates: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("first int, steps array<double>")
+    def poisson(rates: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for part in rates:
-            yield part.map(poisson_steps)
+            yield pd.DataFrame([poisson_steps(rate) for rate in part], columns=["first", "steps"])
 
     odds = saved(source_rates(docs, weights, power).select(
-        F.col("source").alias("__source"), steps("rate").alias("__steps")), "source-odds")
+        F.col("source").alias("__source"), poisson("rate").alias("__odds")), "source-odds")
     rows = docs.withColumn("__hash", F.xxhash64(F.lit(seed), row_hash(docs)))
     same = F.col("source").eqNullSafe(F.col("__source"))
-    if odds.count() <= BROADCAST_SOURCES:
+    numbers = odds.agg(F.sum(F.size("__odds.steps") + 1)).first()[0] or 0
+    if numbers <= BROADCAST_ODDS:
         joined = rows.join(F.broadcast(odds), same)
     else:  # a source with very many documents is spread over salted copies of its odds
         salted = odds.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         joined = rows.join(salted, same & (F.pmod("__hash", F.lit(SALTS)) == F.col("__salt")))
     draw = (F.shiftrightunsigned("__hash", 11) + 0.5) / F.lit(2.0**53)
-    repeats = F.size(F.filter("__steps", lambda step: step < draw))
+    repeats = F.col("__odds.first") + F.size(F.filter("__odds.steps", lambda step: step < draw))
     mixed = joined.where(repeats > 0).withColumn("copy", F.explode(F.sequence(F.lit(0), repeats - 1)))
     place = F.xxhash64("__hash", "copy")
     return (mixed.withColumn("__place", place).repartition("__place").sortWithinPartitions("__place")

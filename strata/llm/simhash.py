@@ -148,6 +148,17 @@ def _meet(prints: np.ndarray, bucket: int, radius: int, bits: int) -> np.ndarray
     return np.concatenate(found) if found else np.zeros((0, 2), np.uint64)
 
 
+def bucket_bits(count: int, variants: int) -> int:
+    """How many bits number the buckets, so that none gets too many fingerprints.
+
+    A bucket gets every fingerprint while there are fewer buckets than variants
+    of one, and ``count * variants / buckets`` of them beyond.
+    """
+    if count <= FINGERPRINTS_PER_BUCKET:
+        return LEAST_BUCKET_BITS
+    return min(31, max(LEAST_BUCKET_BITS, (count * variants // FINGERPRINTS_PER_BUCKET).bit_length()))
+
+
 def links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     """Link distinct fingerprints (column ``fingerprint``) at most ``max_bits`` apart.
 
@@ -157,7 +168,7 @@ def links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     if max_bits % 2:
         raise ValueError("max_bits must be even")
     radius = max_bits // 2
-    bits = min(31, max(LEAST_BUCKET_BITS, (prints.count() // FINGERPRINTS_PER_BUCKET).bit_length() + LEAST_BUCKET_BITS))
+    bits = bucket_bits(prints.count(), len(_masks(radius)))
 
     def send(batches):
         for batch in batches:

@@ -78,7 +78,9 @@ def test_one_row_of_each_group_stays(table, empty):
     assert simhash.without_near_duplicates(empty).count() == 0
 
 
-def test_ball_hashing_links_what_all_pairs_link(spark):
+@pytest.mark.parametrize("most", [simhash.FINGERPRINTS_PER_BUCKET, 200])  # in few buckets, in thousands
+def test_ball_hashing_links_what_all_pairs_link(spark, monkeypatch, most):
+    monkeypatch.setattr(simhash, "FINGERPRINTS_PER_BUCKET", most)
     pick = np.random.default_rng(3)
     prints = list(pick.integers(0, 2**63, 60))
     for _ in range(200):  # a few flipped bits away from an earlier one
@@ -115,15 +117,27 @@ def test_mixing_reaches_the_weights(spark, empty):
 
 def test_mixing_takes_odd_rows_and_many_sources(table, monkeypatch):
     one = mixing.mix_sources(table)
-    monkeypatch.setattr(mixing, "BROADCAST_SOURCES", 0)
+    monkeypatch.setattr(mixing, "BROADCAST_ODDS", 0)
     assert sorted(map(str, one.collect())) == sorted(map(str, mixing.mix_sources(table).collect()))
 
 
 def test_poisson_steps():
-    steps = mixing.poisson_steps(2.0)
-    assert steps[0] == pytest.approx(np.exp(-2)) and steps[-1] == pytest.approx(1) and mixing.poisson_steps(0) == []
+    first, steps = mixing.poisson_steps(2.0)
+    assert first == 0 and steps[0] == pytest.approx(np.exp(-2)) and steps[-1] == pytest.approx(1)
+    assert mixing.poisson_steps(0) == (0, [])
     draws = np.random.default_rng(1).random(20000)
-    assert np.mean(np.searchsorted(mixing.poisson_steps(900.0), draws)) == pytest.approx(900, rel=0.01)
+    for mean in (900.0, 1e6):
+        first, steps = mixing.poisson_steps(mean)
+        repeats = first + np.searchsorted(steps, draws)
+        assert np.mean(repeats) == pytest.approx(mean, rel=0.01) and np.var(repeats) == pytest.approx(mean, rel=0.05)
+        assert len(steps) < 30 * mean**0.5 + 100
+
+
+def test_buckets_stay_within_their_size():
+    full = simhash.FINGERPRINTS_PER_BUCKET
+    for count in (1, full, full + 1, 40 * full, 1000 * full):
+        for variants in (65, 2081):
+            assert count * min(1, variants / 2**simhash.bucket_bits(count, variants)) <= full
 
 
 @pytest.mark.parametrize("name", TOKENIZERS)
