@@ -13,8 +13,8 @@ from string import punctuation
 
 import numpy as np
 
-#: Words remembered per Python worker, about 150 MB.
-WORDS_KEPT = 800_000
+#: Words remembered per Python worker, about 80 MB.
+WORDS_KEPT = 400_000
 #: Only words up to this length are also remembered with the marks behind them.
 SHORT = 6
 
@@ -27,7 +27,7 @@ class Marks(dict):
 
     def __missing__(self, marks: str) -> bytes:
         ids = self.encode(marks)
-        if len(marks) <= SHORT:
+        if len(marks) <= SHORT and len(self) < WORDS_KEPT // 100:
             self[marks] = ids
         return ids
 
