@@ -108,13 +108,14 @@ def _fit(rows: list[bytes], bits: np.ndarray, epochs: int = 40, rate: float = 30
 def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
     """Learn from the text and lang of about ``rows`` documents.
 
-    Every language gets an equal share of them, or all it has.  Documents are
-    chosen by a hash of their text, so copies count once.  Those without a letter or
+    Every language gets an equal share of them, or all it has.  Texts are counted
+    and chosen by their hash, so copies count once.  Those without a letter or
     with a NULL lang teach nothing.  Only the MOST_LANGUAGES most frequent
     languages are learned.
     """
     usable = docs.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
+    distinct = usable.select("lang", F.xxhash64("text")).distinct()
+    counts = distinct.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
     languages = sorted(r.lang for r in counts)
     if len(languages) < 2:
         return LanguageModel(languages, codewords(2), np.zeros((BUCKETS, 1), np.float32), np.zeros(1, np.float32))

@@ -215,6 +215,13 @@ def test_language_of_new_and_odd_texts(spark, table, empty):
     assert language.train(empty).predict("some text")[0] == "und"
 
 
+def test_a_language_of_mostly_copies_is_learned_from_its_other_texts(spark):
+    sets = {"aa": "stone river cloud".split(), "bb": "ørken fjære bølge".split(), "cc": "czas żaba źródło".split()}
+    rows = [(words(n, 12, of), lang) for lang, of in sets.items() for n in range(40)] + [("oh", "aa")] * 8000
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"), rows=120)
+    assert [model.predict(words(n + 900, 12, of))[0] for of in sets.values() for n in range(20)] == [lang for lang in sets for _ in range(20)]
+
+
 def test_codewords_are_far_apart():
     for n in (2, 4, 5, 6, 40):
         codes = language.codewords(n)
