@@ -5,7 +5,8 @@ joined by hash with the word pairs of the templates.  A hit at text position i
 and template position j votes for the diagonal i - j, the place where the template
 would start.  A run that follows the template piles its votes on one diagonal;
 skipped or added words move the rest to a neighbouring one, so diagonals close to
-each other are merged.  A place is accepted when enough of the template voted.
+each other are merged.  A place is accepted when enough of the template stands
+there in its order, in a stretch that a changed notice can take.
 """
 
 from __future__ import annotations
@@ -60,6 +61,27 @@ def _templates(spark) -> DataFrame:
     return split.select("template", "label", "exact", (F.size("w") - 1).alias("pairs"), F.posexplode(_pairs(F.col("w"))).alias("at", "pair")).where("pair is not null")
 
 
+def _best_span(hits, pairs):
+    """The longest run of hits in template order, as (found, -start).
+
+    ``hits`` are (place, at) by place, one a place at most, as no template has a word
+    pair twice.  Words added in one spot cost a pair, so a notice that keeps
+    enough pairs is longer than its template by NEAR words for each one lost.
+    """
+    width = (pairs + NEAR * (pairs - F.ceil(LEAST_SHARE * pairs))).cast("int")
+
+    def longest(best, hit):  # best holds the longest run that ends at each template position
+        longer = 1 + F.coalesce(F.array_max(F.slice(best, 1, hit["at"])), F.lit(0))
+        return F.transform(best, lambda length, at: F.when(at == hit["at"], F.greatest(length, longer)).otherwise(length))
+
+    def from_hit(first, n):
+        later = F.filter(F.slice(hits, n + 2, width), lambda h: (h["place"] < first["place"] + width) & (h["at"] > first["at"]))
+        found = 1 + F.aggregate(later, F.array_repeat(F.lit(0), pairs), longest, F.array_max)
+        return F.struct(found.alias("found"), (first["at"] - first["place"]).alias("before"))
+
+    return F.array_max(F.transform(hits, from_hit))
+
+
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """Find licence phrases and notices in every document.
 
@@ -81,9 +103,15 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     order = Window.partitionBy(*document, "template").orderBy("diagonal")
     gap = F.col("diagonal") - F.lag("diagonal").over(order)
     begins = F.when(gap.isNull() | (gap > F.when(F.col("exact"), 0).otherwise(NEAR)), 1).otherwise(0)
-    merged = votes.withColumn("begins", begins).withColumn("span", F.sum("begins").over(order)).groupBy(
+    hits = F.transform("voted", lambda at: F.struct((F.col("diagonal") + at).alias("place"), at.alias("at")))
+    merged = votes.withColumn("hits", hits).withColumn("begins", begins).withColumn("span", F.sum("begins").over(order)).groupBy(
         *document, "template", "label", "exact", "pairs", "span").agg(
-        F.min("diagonal").alias("start"), F.size(F.array_distinct(F.flatten(F.collect_list("voted")))).alias("found"), F.sum("rows").alias("rows"))
+        F.min("diagonal").alias("start"), F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits"), F.sum("rows").alias("rows"))
+    # Most places have too few votes in any order; only the others are looked at closely.
+    voted = F.size(F.array_distinct(F.transform("hits", lambda h: h["at"])))
+    in_order = ~F.col("exact") & (voted / F.col("pairs") >= LEAST_SHARE)
+    merged = merged.withColumn("best", F.when(in_order, _best_span(F.col("hits"), F.col("pairs")))).withColumns({
+        "found": F.coalesce("best.found", voted), "start": F.coalesce(-F.col("best.before"), "start")})
     share = F.col("found") / F.col("pairs")
     match = F.when(share >= F.when(F.col("exact"), 1.0).otherwise(LEAST_SHARE), F.struct(
         F.greatest("start", F.lit(0)).cast("long").alias("start"), "label", "exact", share.alias("share")))

@@ -349,6 +349,20 @@ def test_licence_phrases_and_changed_notices(spark, table, empty):
     assert licenses.scan_licenses(table).count() == len(texts()) and licenses.scan_licenses(empty).count() == 0
 
 
+def test_a_notice_counts_only_in_its_order(spark):
+    bsd = dict(licenses.NOTICES)["bsd"].split()
+    added = " ".join(w + " so to say" * (n in (5, 12, 17)) for n, w in enumerate(bsd))
+    cases = ["Some rights reserved. All rights are ours", "x All rights reserved. All rights reserved", "reserved all rights reserved rights", "one two " + added,
+             " ".join(" ".join(bsd[n:n + 3]) for n in range(len(bsd) - 3, -1, -2)), "all rights reserved " * 3000]
+    rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")).collect()
+    found = {r.doc_id: [(m.start, m.label, round(m.share, 2)) for m in r.matches] for r in rows}
+    assert found == {0: [], 1: [(1, "all-rights-reserved", 1.0)], 2: [(1, "all-rights-reserved", 1.0)],
+                     3: [(2, "bsd", round(1 - 3 / (len(bsd) - 1), 2))], 4: [], 5: [(0, "all-rights-reserved", 1.0)]}
+    for _, text in licenses.NOTICES:  # a place in a text has one hit of a template at most
+        pairs = list(zip(text.split(), text.split()[1:]))
+        assert len(pairs) == len(set(pairs))
+
+
 def test_edited_text_is_recognised(spark, scratch):
     from strata.llm.queries import fingerprints_after_edit
 
