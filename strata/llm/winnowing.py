@@ -10,8 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: A word, or each stretch of this many characters where there is no white space.
-WORD = r"\S{1,16}"
+#: Scripts written without spaces between words; each of their characters is a word.
+UNSPACED = "".join(rf"\p{{Is{script}}}" for script in (
+    "Han Hiragana Katakana Bopomofo Yi Thai Lao Khmer Myanmar Tibetan Tai_Le New_Tai_Lue Tai_Tham Tai_Viet Javanese Balinese").split())
+#: Elsewhere a word ends at white space, or after this many characters.  These scripts
+#: begin at U+0E00, so a character below that needs no slow look at its script.
+WORD = rf"[\S&&[\x00-\u0DFF[^{UNSPACED}]]]{{1,16}}|[\u0E00-\x{{10FFFF}}&&[{UNSPACED}]]"
 #: A kept entry is one integer: hash in the upper 40 bits, then the position
 #: counted down, so that of equal hashes the rightmost is smallest.
 POSITION_BITS = 24

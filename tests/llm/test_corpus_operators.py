@@ -247,8 +247,8 @@ def test_vector_search_equals_brute_force(spark, monkeypatch):
 
 
 def count_words(text):
-    """Words as the fingerprints take them: long runs are cut every 16 characters."""
-    return len(re.findall(r"\S{1,16}", text or ""))
+    """Words as the fingerprints take them: Chinese characters one by one, other long runs cut every 16 characters."""
+    return len(re.findall(r"[\u4e00-\u9fff]|[^\s\u4e00-\u9fff]{1,16}", text or ""))
 
 
 def test_fingerprints_share_hashes_of_shared_runs(table, empty):
@@ -266,6 +266,17 @@ def test_fingerprints_share_hashes_of_shared_runs(table, empty):
     assert not set(by_id[5].kept) & set(by_id[4].kept)
 
 
+def test_shifted_passages_without_spaces_share_their_hashes(spark):
+    pick = random.Random(8)
+    rows = []
+    for first, last in ((0x4E00, 0x9FA5), (0x3041, 0x3096), (0x0E01, 0x0E2E)):  # Chinese, Japanese, Thai
+        passage = "".join(chr(pick.randint(first, last)) for _ in range(200))
+        rows.append((passage, "abc" + chr(first) + passage))
+    docs = winnowing.with_fingerprint(spark.createDataFrame(rows, "text string, shifted string"), "text", "a")
+    found = winnowing.with_fingerprint(docs, "shifted", "b").select(winnowing.likeness(winnowing.hashes("a"), winnowing.hashes("b")).alias("like")).collect()
+    assert all(r.like > 0.9 for r in found)
+
+
 def test_next_document_by_descending_id(table, empty):
     beside = winnowing.with_next(table, lambda d: d.withColumn("size", F.length("text"))).collect()
     order = sorted((t for t in texts()), key=lambda t: (t[0] is None, -(t[0] or 0)))
