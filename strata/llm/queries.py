@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import language, licenses, mixing, packing, resharding, simhash, token_files, toxicity, vector_search, winnowing
+from strata.llm import language, licenses, mixing, packing, quality, resharding, simhash, token_files, toxicity, vector_search, winnowing
 from strata.llm.common import held_out
 from strata.session import read_table, shared_root
 
@@ -115,3 +115,9 @@ def license_mentions(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", F.size(exact).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
         labels(exact).alias("base_labels"), labels(F.col("matches")).alias("labels"),
         F.coalesce(F.array_max(F.transform("matches", lambda m: m["share"])), F.lit(0.0)).alias("score"))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents are worth keeping once their bad lines are gone."""
+    return quality.judged(read_table(spark, root, "documents").select("doc_id", "text")).select(
+        "doc_id", "measures.*", "base_failed", "kept", F.col("cleaned.lost").alias("lost"))

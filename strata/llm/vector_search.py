@@ -26,15 +26,16 @@ ROWS_PER_TREE = 16384
 QUERIES_PER_BLOCK = 1024
 
 
-def quantized(vectors: DataFrame, scale: float = 64.0) -> DataFrame:
+def quantized(vectors: DataFrame, scale: float = 64.0, *keep: str) -> DataFrame:
     """Return (vec_id, x) with each component x as floor(scale * x), an integer.
 
+    Columns named in ``keep`` stand between the two.
     Vectors that are NULL, empty or hold a NULL or non-finite component are left out.
     """
     value = F.col("embedding").cast("array<double>")
     bad = F.exists(value, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     return (vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & (F.size("embedding") > 0))
-            .where(~bad).select("vec_id", F.transform(value, lambda x: F.floor(x * scale)).alias("x")))
+            .where(~bad).select("vec_id", *keep, F.transform(value, lambda x: F.floor(x * scale)).alias("x")))
 
 
 def _distances(rows: np.ndarray, to: np.ndarray) -> np.ndarray:
