@@ -23,7 +23,10 @@ from pyspark.sql import functions as F
 
 ROWS_PER_PAGE = 512
 ROWS_PER_TREE = 16384
-QUERIES_PER_BLOCK = 1024
+#: Trees may be this small while there are fewer of them than cores.
+LEAST_PER_TREE = 2048
+#: All queries of a block meet a tree together.  The table is copied once per block.
+QUERIES_PER_BLOCK = 32768
 
 
 def quantized(vectors: DataFrame, scale: float = 64.0, *keep: str) -> DataFrame:
@@ -126,29 +129,30 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     are exact below 2^53.
     """
     sizes = vectors.agg(F.count("*").alias("n"), F.max(F.aggregate("x", F.lit(0.0), lambda a, v: a + v * v)).alias("r")).first()
-    trees, radius = max(1, -(-sizes.n // ROWS_PER_TREE)), float(np.sqrt(sizes.r or 0.0))
+    busy = min(vectors.sparkSession.sparkContext.defaultParallelism, -(-sizes.n // LEAST_PER_TREE))
+    trees, radius = max(1, busy, -(-sizes.n // ROWS_PER_TREE)), float(np.sqrt(sizes.r or 0.0))
     queries = queries.dropDuplicates(["vec_id", "x"])
     blocks = max(1, -(-queries.count() // QUERIES_PER_BLOCK))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     dealt = lambda n: F.pmod(F.xxhash64("vec_id", "x"), F.lit(n)).cast("int")
     members = vectors.select("vec_id", "x", F.size("x").alias("width"), dealt(trees).alias("tree"), every(blocks).alias("block"))
-    asked = queries.select(F.col("vec_id").alias("query_id"), F.col("x").alias("query"), F.size("x").alias("width"), dealt(blocks).alias("block"), every(trees).alias("tree"))
+    asked = queries.select(F.col("vec_id").alias("query_id"), F.col("x").alias("query"), F.xxhash64("x").alias("asked"), F.size("x").alias("width"), dealt(blocks).alias("block"), every(trees).alias("tree"))
 
     def search(members, asked):
         found = []
         if not asked.num_rows:
-            return pa.table({"query_id": found, "query": found, "vec_id": found, "score": found}, schema=result)
+            return result.empty_table()
         if members.num_rows:
             matrix = lambda x: x.combine_chunks().flatten().to_numpy().reshape(len(x), -1).astype(np.float64)
             tree = Tree(members["vec_id"].to_numpy(), matrix(members["x"]), radius)
             for at, (own_id, query) in enumerate(zip(asked["query_id"].to_pylist(), matrix(asked["query"]))):
                 found += [(at, vec_id, score) for score, vec_id in tree.search(own_id, query, k, radius)]
         at, ids, scores = np.array(found, np.int64).reshape(-1, 3).T
-        return pa.table({"query_id": asked["query_id"].take(pa.array(at)), "query": asked["query"].take(pa.array(at)), "vec_id": ids, "score": scores})
+        return pa.table({"query_id": asked["query_id"].take(pa.array(at)), "asked": asked["asked"].take(pa.array(at)), "vec_id": ids, "score": scores})
 
-    result = pa.schema([("query_id", pa.int64()), ("query", pa.list_(pa.int64())), ("vec_id", pa.int64()), ("score", pa.int64())])
+    result = pa.schema([("query_id", pa.int64()), ("asked", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
     key = ["width", "tree", "block"]
     found = members.groupBy(*key).cogroup(asked.groupBy(*key)).applyInArrow(
-        search, "query_id long, query array<bigint>, vec_id long, score long")
-    order = Window.partitionBy("query_id", F.xxhash64("query")).orderBy(F.desc("score"), "vec_id")
+        search, "query_id long, asked long, vec_id long, score long")
+    order = Window.partitionBy("query_id", "asked").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
