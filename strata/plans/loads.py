@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,6 +49,14 @@ def archived_records(lines: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
+def _digests(lines: DataFrame, run: Column | str, line: str) -> dict[str, tuple]:
+    """Per run, the number of lines and two sums of their hashes: equal for the
+    same lines in any order."""
+    total = lambda *parts: F.sum(F.xxhash64(*parts).cast("decimal(38,0)"))
+    rows = lines.groupBy(F.col(run) if isinstance(run, str) else run).agg(F.count(F.lit(1)), total(line), total(line, F.lit(1))).collect()
+    return {r[0]: tuple(r)[1:] for r in rows}
+
+
 def dual_load(
     df: DataFrame,
     archive_root: str,
@@ -69,6 +77,8 @@ def dual_load(
     matches its archive is kept and one that does not is rewritten.  With
     ``stamp=False`` the rows already carry their lineage (listed in
     ``payload``), which the archive keeps and Bronze reuses unchanged.
+    A run id that was loaded with other records is refused before anything is
+    written.
     Returns ``run_id, archive_rows, bronze_rows`` for the runs of ``df``.
     """
     spark = df.sparkSession
@@ -76,6 +86,17 @@ def dual_load(
     runs = sorted(r.run_id for r in df.select("run_id").distinct().collect())
     present = archive.run_dirs(spark, base)
     complete = {r for r, d in present.items() if fs.is_complete(spark, d)}
+    loaded = bronze.loaded_runs(spark, bronze_path)
+    again = sorted(complete & set(runs))
+    if again:
+        archived = archive.read_archive_files(spark, archive_root, source, endpoint, again)
+        before = _digests(archived, F.get_json_object("line", "$.run_id"), "line")
+        now = _digests(archive.to_lines(df.where(F.col("run_id").isin(again)), payload), "run_id", "value")
+        again = [r for r in again if before.get(r) != now.get(r)]
+    # Bronze is written from complete archive runs only, so a run that it holds without one came from elsewhere.
+    reused = sorted({*again, *(loaded & set(runs) - complete)})
+    if reused:
+        raise bronze.RunAlreadyLoaded(f"run ids already loaded with other records: {reused[:5]}")
     for run in sorted((set(present) - complete) & set(runs)):
         lines = archive.to_lines(df.where(F.col("run_id") == run), payload).select("value")
         lines.write.mode("overwrite").option("compression", "gzip").text(present[run])
@@ -98,7 +119,6 @@ def dual_load(
     archived_counts = lines.groupBy(F.get_json_object("line", "$.run_id").alias("run_id")).agg(
         F.count(F.lit(1)).alias("archive_rows")
     )
-    loaded = bronze.loaded_runs(spark, bronze_path)
     if loaded & set(runs):
         have = bronze.scan_bronze(spark, bronze_path, stamped.schema).where(F.col("run_id").isin(sorted(loaded & set(runs))))
         counts = {r.run_id: r.n for r in have.groupBy("run_id").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -220,21 +240,35 @@ def _valid_lines(spark: SparkSession, root: str, source: str, endpoint: str) ->
     return env.where("is_valid").select("path", "line_no", "run_id", F.col("record").alias("line"))
 
 
-POKEMON_COLUMNS = ["id", "name", "base_experience", "base_xp", "height", "weight", "is_default", "types", "abilities", "run_id", "_extracted_at"]
+POKEMON_COLUMNS = {
+    "id": "bigint", "name": "string", "base_experience": "bigint", "base_xp": "bigint", "height": "bigint", "weight": "string",
+    "is_default": "boolean", "types": "string", "abilities": "string", "run_id": "string", "_extracted_at": "timestamp",
+}
+
+
+def _declared(df: DataFrame, columns: dict[str, str]) -> list[Column]:
+    """Columns in their declared types, whatever the data brought; absent ones are NULL."""
+    return [(F.col(c).try_cast(kind) if c in df.columns else F.lit(None).cast(kind)).alias(c) for c, kind in columns.items()]
 
 
 def pokemon_records(spark: SparkSession, root: str) -> DataFrame:
-    """Schemaless pokemon records as one typed table whose schema fits every run."""
+    """Schemaless pokemon records as one table whose schema fits every run.
+
+    The schema is inferred from all records, but a column declared as text keeps
+    the JSON text as written even when every value of it is a number."""
     lines = _valid_lines(spark, root, POKEMON_SOURCE, POKEMON_ENDPOINT).drop("run_id")
-    typed = records.load_records(lines, keep=["path", "line_no"])
-    typed = typed.withColumn("_extracted_at", parse_iso_instant("_extracted_at"))
-    for c in POKEMON_COLUMNS:
-        if c not in typed.columns:
-            typed = typed.withColumn(c, F.lit(None))
-    return typed.select("path", "line_no", *POKEMON_COLUMNS)
+    schema = T.StructType([
+        T.StructField(f.name, T.StringType() if POKEMON_COLUMNS.get(f.name) in ("string", "timestamp") else f.dataType)
+        for f in records.infer_schema(lines).fields])
+    typed = records.load_records(lines, schema, keep=["path", "line_no"]) if schema.fields else lines
+    if "_extracted_at" in typed.columns:
+        typed = typed.withColumn("_extracted_at", parse_iso_instant("_extracted_at"))
+    return typed.select("path", "line_no", *_declared(typed, POKEMON_COLUMNS))
 
 
-EVOLVE_COLUMNS = ["run_id", "id", "base_experience", "base_xp", "weight", "weight__raw", "is_default"]
+EVOLVE_COLUMNS = {
+    "run_id": "string", "id": "bigint", "base_experience": "bigint", "base_xp": "bigint", "weight": "bigint", "weight__raw": "string", "is_default": "boolean",
+}
 
 
 def evolve_append(
@@ -313,11 +347,8 @@ def pokemon_evolving_bronze(spark: SparkSession, root: str) -> DataFrame:
     for i, r in enumerate(order):
         run_lines = source.where(F.col("run_id") == r.run_id).drop("run_id")
         evolve_append(spark, name, location, run_lines, r.run_id, ordered[i], ordered[i + 1:])
-    t = spark.table(name)
-    for c in EVOLVE_COLUMNS:
-        if c not in t.columns:
-            t = t.withColumn(c, F.lit(None))
-    return t.select("path", "line_no", *EVOLVE_COLUMNS)
+    table = spark.table(name) if order else lines
+    return table.select("path", "line_no", *_declared(table, EVOLVE_COLUMNS))
 
 
 def replay_run(history_df: DataFrame, source_run: str, new_run: str, loaded_at: str) -> DataFrame:

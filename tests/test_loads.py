@@ -182,3 +182,40 @@ def test_schema_drift_small_case(spark, small):
     kinds = {(r.field, r.drift) for r in drift}
     assert ("is_default", "added") in kinds
     assert all(r.drift in ("added", "missing", "retyped") for r in drift)
+
+
+def test_dual_load_refuses_other_records_under_a_loaded_run(spark, scratch):
+    schema = "id long, run_id string, _extracted_at timestamp"
+    rows = lambda ids, run: spark.createDataFrame([(i, run, datetime(2025, 1, 2)) for i in ids], schema)
+    load = lambda df, **more: loads.dual_load(df, f"{scratch}/a", f"{scratch}/b", "s", "e", ["id"], datetime(2025, 1, 3), **more).collect()
+    load(rows([1, 2, 3], "r1"))
+    for other in ([4, 5, 6, 7], [1, 2, 4], [1, 2, 3, 3]):
+        with pytest.raises(bronze.RunAlreadyLoaded):
+            load(rows(other, "r1").unionByName(rows([9], "r2")))
+    assert set(archive.run_dirs(spark, f"{scratch}/a/s/e")) == {"r1"}
+    assert [tuple(r) for r in load(rows([3, 1, 2], "r1"))] == [("r1", 3, 3)]
+    with pytest.raises(loads.StopRequested):
+        load(rows([7], "r3"), stop_after_archive=True)
+    with pytest.raises(bronze.RunAlreadyLoaded):
+        load(rows([8], "r3"))
+    assert [tuple(r) for r in load(rows([7], "r3"))] == [("r3", 1, 1)]
+    bronze.append_bronze(rows([1], "elsewhere"), f"{scratch}/b")
+    with pytest.raises(bronze.RunAlreadyLoaded):
+        load(rows([1], "elsewhere"))
+
+
+def _archive_lines(spark, path, records):
+    rows = [(f"pokeapi/pokemon/dt=2025-01-01/run_id=r1/part-0.jsonl.gz", n, r) for n, r in enumerate(records)]
+    spark.createDataFrame(rows, "path string, line_no long, line string").write.parquet(f"{path}/archive_lines.parquet")
+    return path
+
+
+@pytest.mark.parametrize("records", [[], ['{"id": 1, "weight": 69, "run_id": "r1", "_extracted_at": "2025-01-01T00:00:00Z"}']])
+def test_pokemon_columns_have_declared_types_whatever_the_data(spark, scratch, records):
+    root = _archive_lines(spark, scratch, records)
+    loaded = loads.pokemon_records(spark, root)
+    assert dict(loaded.dtypes) == {"path": "string", "line_no": "bigint", **loads.POKEMON_COLUMNS}
+    assert [(r.id, r.weight, r.name) for r in loaded.collect()] == [(1, "69", None)] * len(records)
+    grown = loads.pokemon_evolving_bronze(spark, root)
+    assert dict(grown.dtypes) == {"path": "string", "line_no": "bigint", **loads.EVOLVE_COLUMNS}
+    assert [(r.run_id, r.weight, r.weight__raw) for r in grown.collect()] == [("r1", 69, None)] * len(records)
