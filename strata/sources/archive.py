@@ -130,9 +130,15 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def is_json_object(line: Column) -> Column:
-    """The line parses as exactly one JSON object."""
-    v = F.try_parse_json(line)
-    return F.coalesce(v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    """The line parses as exactly one JSON object.
+
+    The parser stops behind the first value.  Inside an array and inside an object
+    it must read on to the end, so text behind the record is found.
+    """
+    one = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    whole = F.try_parse_json(F.concat(F.lit('{"_":'), line, F.lit("}"))).isNotNull()
+    kind = F.schema_of_variant(F.try_variant_get(one, "$[0]", "variant"))
+    return F.coalesce(kind.startswith("OBJECT") & F.try_variant_get(one, "$[1]", "variant").isNull() & whole, F.lit(False))
 
 
 def envelopes(

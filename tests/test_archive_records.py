@@ -7,8 +7,10 @@ from datetime import date, datetime, timezone
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from strata.plans import checks, github, loads
+from strata.sources import archive
 
 
 def _lines(root, prefix):
@@ -180,3 +182,11 @@ def test_issue_archive_counts(spark, small, run_twice):
     raw = duckdb.sql(f"SELECT run_id, count(*) FROM read_parquet('{small}/raw_issues.parquet') GROUP BY 1").fetchall()
     got = {r.run_id: r.lines for r in loads.issue_archive_runs(spark, small).collect()}
     assert got == dict(raw)
+
+
+def test_only_one_whole_object_is_a_record(spark):
+    # Made-up lines, most of them broken.
+    good = ['{}', ' {"a": [1, {"b": "]}"}]} ', '{"a": null}']
+    bad = ["", "7", "[{}]", "null", "{", '{"a": 1} {"a": 2}', '{"a": 1},{"a": 2}', "{}]", "{}}", "{}} {", "{}] []", '{}, "x": {}', None]
+    rows = spark.createDataFrame([(line,) for line in good + bad], "line string")
+    assert [r.line for r in rows.where(archive.is_json_object(F.col("line"))).collect()] == good
