@@ -95,6 +95,7 @@ def scd2(
     effective_at: str = "_extracted_at",
     order: Sequence[str] = RECENCY,
     bucket: str | None = "hour",
+    keep_order: bool = False,
 ) -> DataFrame:
     """Insert-only type-2 versions with half-open ``[valid_from, valid_to)``.
 
@@ -110,7 +111,8 @@ def scd2(
     (key, bucket); a per-(key, bucket) summary, one row per bucket, carries
     the last row and the first version start across bucket edges.  With
     ``bucket=None``, or an ordering column that is not a time, each key is
-    one bucket.
+    one bucket.  ``keep_order`` adds the ordering columns of each version's
+    first row, as ``merge_scd2`` needs them.
     """
     keys = list(keys)
     tracked = list(tracked)
@@ -155,9 +157,57 @@ def scd2(
         "valid_from",
         F.when(F.col("_in_next").isNotNull(), F.col("_in_next.v")).otherwise(F.col("_next.v")).alias("valid_to"),
         (F.col("_in_next").isNull() & F.col("_next").isNull()).alias("is_current"),
+        *([F.col(c) for c in order if c != effective_at] if keep_order else []),
     )
 
 
+def merge_scd2(
+    dimension: DataFrame,
+    history: DataFrame,
+    late: DataFrame,
+    keys: Sequence[str],
+    tracked: Sequence[str],
+    order: Sequence[str] = RECENCY,
+) -> DataFrame:
+    """Splice late rows into a stored type-2 dimension.
+
+    ``dimension`` comes from ``scd2(..., keep_order=True)`` over ``history``, with the
+    first of ``order`` as effective time.  The result equals the same call over both
+    tables together.  Keys without a late row keep their versions as they are.  Of the
+    others only a stretch is built anew: from the version before the first late row to
+    the first stored row after the last one.  So rows of ``history`` from before the
+    first late row are filtered out at the scan.  Keys must not be NULL.
+    """
+    keys, tracked, order = list(keys), list(tracked), list(order)
+    effective = order[0]
+    rank = F.struct(*order)
+    columns = [*keys, *tracked, *order]
+    versions = dimension.withColumnRenamed("valid_from", effective).withColumn("_rank", rank)
+    span = late.groupBy(*keys).agg(F.min(rank).alias("_low"), F.max(rank).alias("_high"))
+    since = late.agg(F.min(effective)).first()[0]
+    known = history.select(*columns)
+    if since is not None:
+        known = known.where(F.col(effective) >= F.lit(since))
+    known = known.withColumn("_rank", rank).join(span, keys).where(F.col("_rank") > F.col("_low"))
+    after = known.where(F.col("_rank") > F.col("_high")).groupBy(*keys).agg(F.min("_rank").alias("_after"))
+    before = versions.join(span, keys).where(F.col("_rank") < F.col("_low")).groupBy(*keys).agg(F.max("_rank").alias("_before"))
+    stretch = span.join(before, keys, "left").join(after, keys, "left").select(*keys, "_before", "_after")
+
+    placed = versions.join(stretch.withColumn("_late", F.lit(True)), keys, "left")
+    first = F.col("_rank") == F.col("_before")
+    behind = F.col("_rank") > F.col("_after")
+    untouched = placed.where(F.col("_late").isNull() | F.coalesce(F.col("_rank") < F.col("_before"), F.lit(False)) | F.coalesce(behind, F.lit(False)))
+    inside = known.join(after, keys, "left").where(F.col("_after").isNull() | (F.col("_rank") <= F.col("_after"))).select(*columns)
+    rows = placed.where(first).select(*columns).unionByName(inside).unionByName(late.select(*columns))
+    anew = scd2(rows, keys, tracked, effective, order, keep_order=True)
+    following = placed.where(behind).groupBy(*keys).agg(F.min(effective).alias("_following"))
+    anew = anew.join(following, keys, "left").withColumns({
+        "valid_to": F.when(F.col("is_current"), F.col("_following")).otherwise(F.col("valid_to")),
+        "is_current": F.col("is_current") & F.col("_following").isNull(),
+    })
+    return untouched.withColumnRenamed(effective, "valid_from").select(*dimension.columns).unionByName(anew.select(*dimension.columns))
+
+
 def refresh_incremental(
     current: DataFrame,
     incoming: DataFrame,

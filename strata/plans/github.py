@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.keys import hash_key, row_key
-from strata.functions.text import canonical_state, normalize_code, utc_date, week_start, words
+from strata.functions.text import canonical_state, normalize_code, parse_iso_instant, utc_date, week_start, words
 from strata.operators import gold, history, incremental, quality, staging
 from strata.session import job_dir, read_table
 from strata.sources import bronze
@@ -860,3 +860,42 @@ ISSUE_BACKLOG_SQL = f"""
     )
     SELECT *, CAST(sum(opened - closed) OVER (PARTITION BY repo_id ORDER BY week_start) AS BIGINT) AS open_issues FROM w
 """
+
+
+def issue_dim(spark: SparkSession, root: str) -> DataFrame:
+    """One issue dimension from issues and events, also for issues known from events only.
+
+    Each attribute is the newest that the issues endpoint gave, else the newest that
+    the issue's events tell.
+    """
+    event = F.col("event")
+    iss = issues(spark, root).select(
+        F.col("id").alias("issue_id"), "title", F.coalesce("user_login", "author").alias("author"), canonical_state("state").alias("state"),
+        parse_iso_instant("created_at").alias("created_at"), "_extracted_at", "_loaded_at", "_row_id")
+    told = issue_events(spark, root).select(
+        "issue_id", F.when(event == "renamed", F.get_json_object("payload", "$.rename.to")).alias("title"), F.when(event == "opened", F.col("actor")).alias("author"),
+        F.when(event.isin("opened", "reopened"), "open").when(event == "closed", "closed").alias("state"),
+        F.when(event == "opened", F.col("created_at")).alias("created_at"), F.col("created_at").alias("_at"), "event_id", "_row_id")
+    return gold.conform_attributes(
+        [("issues", iss, ["_extracted_at", "_loaded_at", "_row_id"]), ("events", told, ["_at", "event_id", "_row_id"])],
+        "issue_id", ["title", "author", "state", "created_at"])
+
+
+_NEWEST_OF = "arg_max({0}, ({1})) FILTER (WHERE {0} IS NOT NULL)"
+ISSUE_DIM_SQL = f"""
+    WITH i AS (
+        SELECT id AS issue_id, title, coalesce(user_login, author) AS author, CASE WHEN {_TRIM.format('state')} IN ('open', 'closed') THEN {_TRIM.format('state')} END AS state,
+               CASE WHEN regexp_matches(created_at, '{_ISO}') THEN TRY_CAST(created_at AS TIMESTAMPTZ) END AS created_at, (_extracted_at, _loaded_at, _row_id) AS o
+        FROM raw_issues
+    ), e AS (
+        SELECT issue_id, CASE WHEN event = 'renamed' THEN json_extract_string(payload, '$.rename.to') END AS title, CASE WHEN event = 'opened' THEN actor END AS author,
+               CASE WHEN event IN ('opened', 'reopened') THEN 'open' WHEN event = 'closed' THEN 'closed' END AS state,
+               CASE WHEN event = 'opened' THEN created_at END AS created_at, (created_at, event_id, _row_id) AS o
+        FROM raw_issue_events
+    ), bi AS (SELECT issue_id, {', '.join(f"{_NEWEST_OF.format(c, 'o')} AS {c}" for c in ('title', 'author', 'state', 'created_at'))} FROM i GROUP BY issue_id),
+    be AS (SELECT issue_id, {', '.join(f"{_NEWEST_OF.format(c, 'o')} AS {c}" for c in ('title', 'author', 'state', 'created_at'))} FROM e GROUP BY issue_id)
+    SELECT coalesce(bi.issue_id, be.issue_id) AS issue_id, coalesce(bi.title, be.title) AS title, coalesce(bi.author, be.author) AS author,
+           coalesce(bi.state, be.state) AS state, coalesce(bi.created_at, be.created_at) AS created_at,
+           CASE WHEN bi.issue_id IS NOT NULL THEN 'issues' ELSE 'events' END AS first_source
+    FROM bi FULL JOIN be ON bi.issue_id = be.issue_id WHERE coalesce(bi.issue_id, be.issue_id) IS NOT NULL
+"""

@@ -34,6 +34,13 @@ def job_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/strata/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate table below the shared root once and read it back."""
+    path = job_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_name(label: str) -> str:
     """A catalog name unique to this run of a job."""
     return f"{label}_{uuid.uuid4().hex[:10]}"
