@@ -8,7 +8,6 @@ weighted by how sure its classifier is, so a few wrong bits are corrected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,15 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LETTER = re.compile(r"[^\W\d_]")
 #: Text bytes as read by the classifiers: lower-case letters, all else a space.
 FOLDED = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 BUCKETS = 1 << 14
 #: Bytes looked at together, so that very long texts need little memory.
 STEP = 1 << 18
-#: About so many labelled documents are learned from, shared among the languages.
+#: About so many labelled documents are learned from, shared among the languages,
+#: and about so many of each language at least.
 TRAINING_ROWS = 6000
-MOST_LANGUAGES = 256
+LEAST_ROWS = 12
+#: More than language tags name in practice; the model and its sample are bounded by it.
+MOST_LANGUAGES = 1000
 #: Below this lead over the second language (score difference) a text is ambiguous.
 CLEAR_LEAD = 0.2
 
@@ -72,7 +73,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """The language, a score from 0 to 1, and whether a second one is close."""
-        if not self.languages or not LETTER.search(text or ""):
+        if not self.languages or not any(map(str.isalpha, text or "")):
             return "und", 0.0, True
         if len(self.languages) == 1:
             return self.languages[0], 1.0, False
@@ -119,7 +120,8 @@ def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> LanguageModel:
     languages = sorted(r.lang for r in counts)
     if len(languages) < 2:
         return LanguageModel(languages, codewords(2), np.zeros((BUCKETS, 1), np.float32), np.zeros(1, np.float32))
-    shares = docs.sparkSession.createDataFrame([(r.lang, rows / len(languages) / r["count"]) for r in counts], "lang string, share double")
+    quota = max(rows / len(languages), LEAST_ROWS)
+    shares = docs.sparkSession.createDataFrame([(r.lang, quota / r["count"]) for r in counts], "lang string, share double")
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
     sample = usable.join(F.broadcast(shares), "lang").where(drawn < F.col("share"))
     sample = sample.groupBy(F.xxhash64("text").alias("h"), "lang").agg(F.min("text").alias("text"))

@@ -56,6 +56,7 @@ class WordIds(dict):
     def __init__(self, tokenizer, lead: str = " "):
         self.tokenizer, self.model, self.lead = tokenizer, tokenizer.model, lead
         self.letters = Letters(tokenizer)
+        self.names = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self.marks = Marks(self.encode)
         self.lowers = self.letters["A"] == "a"
         self.raw = [number.to_bytes(4, "little") for number in range(tokenizer.get_vocab_size())]
@@ -99,19 +100,20 @@ def _words(path: str) -> WordIds:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-    return WordIds(tokenizer)
+    return WordIds(Tokenizer.from_file(path))
 
 
 def encode(text: str | None, path: str) -> bytes:
     """The ids of a text as little-endian unsigned 32-bit integers; NULL is empty.
 
-    Equal to encoding the whole text at once without special tokens.
+    Equal to encoding the whole text at once with ``add_special_tokens=False``, so
+    the name of a special token in a text gives that token's id.
     """
     if not text:
         return b""
     words = _words(path)
+    if any(name in text for name in words.names):
+        return words.encode(text)
     first, *rest = text.split(" ")
     if first[-1:].isspace():
         return words.encode(text)

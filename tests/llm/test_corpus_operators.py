@@ -143,8 +143,7 @@ def test_buckets_stay_within_their_size():
 @pytest.mark.parametrize("name", TOKENIZERS)
 def test_remembered_words_encode_as_whole_texts(name):
     whole = Tokenizer.from_file(path(name))
-    whole.encode_special_tokens = True
-    pick, letters = random.Random(1), "ab ., \n\t'sé日!\"-_ı İ ́K9  tth'll<|endoftext|>Σσ"
+    pick, letters = random.Random(1), ["<|endoftext|>", "<|startoftext|> ", *"ab ., \n\t'sé日!\"-_ı İ ́K9  tth'll<|endoftext|>Σσ"]
     cases = [t for _, t in texts()] + ["".join(pick.choice(letters) for _ in range(pick.randrange(40))) for _ in range(3000)]
     for text in cases:
         assert tokens.encode(text, path(name)) == np.array(whole.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes()
@@ -222,6 +221,19 @@ def test_a_language_of_mostly_copies_is_learned_from_its_other_texts(spark):
     assert [model.predict(words(n + 900, 12, of))[0] for of in sets.values() for n in range(20)] == [lang for lang in sets for _ in range(20)]
 
 
+def test_signs_that_are_no_letters_have_no_language(spark):
+    model = language.LanguageModel(["aa"], language.codewords(2), np.zeros((language.BUCKETS, 1)), np.zeros(1))
+    assert [model.predict(t)[0] for t in ("½", "²①", "_9", "ª", "ж", "x²")] == ["und"] * 3 + ["aa"] * 3
+
+
+def test_every_language_is_learned(spark):
+    # Three hundred made-up languages, each of one own word.
+    rows = [(f"{chr(0x4E00 + 7 * n)}{chr(0x5E00 + 11 * n)} " * (3 + k), f"l{n:03}") for n in range(300) for k in range(8)]
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"))
+    assert len(model.languages) == 300
+    assert np.mean([model.predict(text)[0] == lang for text, lang in rows[::8]]) > 0.95
+
+
 def test_codewords_are_far_apart():
     for n in (2, 4, 5, 6, 40):
         codes = language.codewords(n)
