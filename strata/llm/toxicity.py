@@ -28,6 +28,11 @@ TRAINING_ROWS = 16_000
 #: Terms that a model holds, at most, and the evidence (G-test) each needs.
 MODEL_TERMS = 2048
 LEAST_EVIDENCE = 16.0
+#: The most frequent other terms, tried in pairs, and the evidence that a term needs
+#: within the texts that have some other one.  It is higher, as there are many pairs
+#: and frequent words of one language go together anyway.
+PAIRED_TERMS = 1024
+LEAST_PAIR_EVIDENCE = 200.0
 #: Words whose terms a Python worker remembers.
 WORDS_KEPT = 500_000
 
@@ -96,19 +101,44 @@ class Terms(dict):
 
 
 def _rows(found: list[list[int]], width: int) -> np.ndarray:
-    rows = np.zeros((len(found), width), np.float32)
+    rows = np.zeros((len(found), width), np.uint8)
     for at, places in enumerate(found):
         rows[at, places] = 1
     return rows
 
 
+def _telling(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """One cell's share of a G-test; an empty cell has none."""
+    return np.where(seen > 0, seen * np.log(np.maximum(seen, 1e-9) / np.maximum(expected, 1e-9)), 0.0)
+
+
+def pair_evidence(rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """How much each term tells, at most, about texts that have some other term.
+
+    A term that is as frequent in both classes can still tell them apart together
+    with a second one.  ``rows`` marks the terms of each text.
+    """
+    both, toxic = np.zeros((2, rows.shape[1], rows.shape[1]))
+    for at in range(0, len(rows), 2048):
+        part, bad = rows[at:at + 2048].astype(np.float32), labels[at:at + 2048] > 0
+        both += part.T @ part
+        toxic += part[bad].T @ part[bad]
+    # Row a, column b: the texts that have a, split by b and by label.
+    texts, share = np.diag(both)[:, None], (np.diag(toxic) / np.maximum(np.diag(both), 1))[:, None]
+    without, toxic_without = texts - both, np.diag(toxic)[:, None] - toxic
+    found = 2 * (_telling(toxic, both * share) + _telling(both - toxic, both * (1 - share))
+                 + _telling(toxic_without, without * share) + _telling(without - toxic_without, without * (1 - share)))
+    return found.max(axis=0, initial=0.0)
+
+
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> FactorizationMachine:
     """Learn from at most ``rows`` labelled documents, chosen by a hash of their id.
 
     ``labels`` holds (doc_id, toxic); NULLs are left out and a document with
     several labels counts as toxic if one says so.  Spark counts the terms; only
-    the few that tell the classes apart, and the sample's rows of them, reach the
-    driver.  Without both classes the model scores every text alike.
+    those that tell the classes apart, the most frequent others, and the sample's rows
+    of both reach the driver.  Of the others the model keeps those that tell something
+    in a pair.  Without both classes the model scores every text alike.
     """
     chosen = (labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
@@ -132,16 +162,20 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Fact
     evidence = 2 * (part(F.col("a"), share * toxic) + part(F.col("n") - F.col("a"), share * clean)
                     + part(toxic - F.col("a"), (1 - share) * toxic) + part(clean - F.col("n") + F.col("a"), (1 - share) * clean))
     best = counts.where("n >= 3").select("term", evidence.alias("g")).where(F.col("g") >= LEAST_EVIDENCE)
-    chosen_terms = np.array(sorted(r.term for r in best.orderBy(F.desc("g"), "term").limit(MODEL_TERMS).collect()), np.int64)
+    alone = {r.term for r in best.orderBy(F.desc("g"), "term").limit(MODEL_TERMS).collect()}
+    others = counts.where("n >= 3").orderBy(F.desc("n"), "term").limit(PAIRED_TERMS).collect() if 0 < size.t < size.n else []
+    candidates = np.array(sorted(alone | {r.term for r in others}), np.int64)
 
     def places(batches):
-        lookup = Terms(chosen_terms)
+        lookup = Terms(candidates)
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
                 [batch["toxic"].cast(pa.int64()), pa.array([lookup.of(t) for t in batch["text"].to_pylist()], pa.list_(pa.int32()))], ["toxic", "places"])
 
     sample_rows = sample.orderBy("doc_id").select("toxic", "text").mapInArrow(places, "toxic long, places array<int>").toPandas()
-    return FactorizationMachine.fit(chosen_terms, _rows(list(sample_rows["places"]), len(chosen_terms)), sample_rows["toxic"].to_numpy(np.float64))
+    found, toxic = _rows(list(sample_rows["places"]), len(candidates)), sample_rows["toxic"].to_numpy(np.float64)
+    kept = np.isin(candidates, list(alone)) | (pair_evidence(found, toxic) >= LEAST_PAIR_EVIDENCE)
+    return FactorizationMachine.fit(candidates[kept], found[:, kept].astype(np.float32), toxic)
 
 
 def score(docs: DataFrame, model: FactorizationMachine, name: str = "toxicity") -> DataFrame:
@@ -156,7 +190,7 @@ def score(docs: DataFrame, model: FactorizationMachine, name: str = "toxicity")
         for part in texts:
             # A few rows at a time: each is a full row of model terms.
             slices = [part[at:at + 256] for at in range(0, len(part), 256)]
-            logits = [model.logits(_rows([lookup.of(t) for t in some], len(model.terms))) for some in slices]
+            logits = [model.logits(_rows([lookup.of(t) for t in some], len(model.terms)).astype(np.float32)) for some in slices]
             yield pd.Series(1 / (1 + np.exp(-np.concatenate([np.zeros(0), *logits]))))
 
     return docs.withColumn(name, toxicity("text"))

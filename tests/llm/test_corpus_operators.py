@@ -189,6 +189,16 @@ def test_toxicity_learns_a_pair_of_terms():
     assert ((model.logits(rows) > 0) == (labels == 1)).mean() > 0.99
 
 
+@pytest.mark.parametrize("toxic", [lambda a, b: a != b, lambda a, b: a and b])
+def test_terms_that_tell_nothing_alone_are_learned_in_pairs(spark, toxic):
+    pick = random.Random(9)
+    rows = [(n, words(n, 12) + " grumblefish" * (n & 1) + " toadstool" * (n >> 1 & 1), int(bool(toxic(n & 1, n >> 1 & 1)))) for n in (pick.randrange(4000) * 4 + k % 4 for k in range(3000))]
+    table = spark.createDataFrame(list({r[0]: r for r in rows}.values()), "doc_id long, text string, toxic int")
+    model = toxicity.train(table.select("doc_id", "text"), table.where("doc_id % 3 > 0").select("doc_id", "toxic"))
+    right = toxicity.score(table.where("doc_id % 3 = 0"), model).select(F.avg(((F.col("toxicity") >= 0.5) == (F.col("toxic") == 1)).cast("int"))).first()[0]
+    assert right > 0.95
+
+
 def test_toxicity_on_held_out_and_odd_rows(spark, table, empty):
     docs = spark.createDataFrame([(n, words(n, 40) + (" grumblefish" if n % 5 == 0 else "")) for n in range(600)], "doc_id long, text string")
     labels = docs.select("doc_id", (F.col("doc_id") % 5 == 0).cast("int").alias("toxic"), F.lit("x").alias("text"))
