@@ -28,8 +28,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter and texts in which no language stands out."""
-    found = language.identify(docs, language.train(docs), "__lang_")
+    """Drop texts without a letter and texts in which no language stands out.
+
+    If no document names its language there is nothing to learn from, and all stay.
+    """
+    model = language.train(docs)
+    if not model.languages:
+        return docs
+    found = language.identify(docs, model, "__lang_")
     known = (F.col("__lang_pred") != "und") & (F.col("__lang_score") >= LEAST_LANGUAGE_SCORE)
     return found.where(known).select(*docs.columns)
 
