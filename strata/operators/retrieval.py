@@ -4,11 +4,11 @@ BM25 ranking (Robertson and Zaragoza, 2009), all as Spark jobs."""
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.text import words
-from strata.session import shared_root, spread
+from strata.session import shared_root, spread, stored
 
 # Terms are maximal runs of Unicode letters and digits, lower-cased.
 TERM = r"[\p{L}\p{N}]+"
@@ -57,13 +57,69 @@ def terms(text) -> "F.Column":
 def index_chunks(chunks: DataFrame) -> DataFrame:
     """Term index: one row per (term, chunk) with its frequency and the
     chunk's length in terms."""
-    t = chunks.select("doc_id", "chunk_idx", terms(F.col("text")).alias("_t"))
+    return _postings(chunks.select("doc_id", "chunk_idx", terms(F.col("text")).alias("_t")))
+
+
+def _postings(t: DataFrame) -> DataFrame:
     t = t.select("doc_id", "chunk_idx", F.size("_t").cast("bigint").alias("chunk_len"), F.explode("_t").alias("term"))
     return t.groupBy("term", "doc_id", "chunk_idx").agg(
         F.count(F.lit(1)).alias("tf"), F.first("chunk_len").alias("chunk_len")
     ).select("term", "doc_id", "chunk_idx", "tf", "chunk_len")
 
 
+def _idf(n_chunks: int) -> Column:
+    return F.log(1 + (F.lit(n_chunks) - F.col("n") + 0.5) / (F.col("n") + 0.5))
+
+
+def _best(pairs: DataFrame, avg_len: float, k: int, k1: float, b: float) -> DataFrame:
+    """The k best chunks per request from its matching postings."""
+    tf = F.col("tf")
+    norm = tf + k1 * (1 - b + b * F.col("chunk_len") / F.lit(avg_len))
+    part = F.col("qtf") * F.col("idf") * tf * (k1 + 1) / norm
+    scored = pairs.groupBy("doc_id", "chunk_idx", "item_id").agg(F.sum(part).alias("score")).where(F.col("score") > 0)
+    # Scores equal up to float summation order (copied documents) are ties.
+    # The rank filter lets Spark keep only k candidates per request in
+    # each partition before the shuffle, so a request matching every
+    # chunk never lands whole in one task.
+    w = Window.partitionBy("item_id").orderBy(F.round("score", 9).desc(), F.col("doc_id"), F.col("chunk_idx"))
+    ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select("item_id", F.col("rank").cast("bigint").alias("rank"), "doc_id", "chunk_idx", "score")
+
+
+def store_index(chunks: DataFrame, name: str, location: str, buckets: int | None = None) -> None:
+    """Store the term index of chunks as catalog tables, for any number of searches.
+
+    ``{name}`` holds the postings and ``{name}_terms`` the number of chunks per term,
+    both bucketed and sorted by term; ``{name}_size`` holds the number of chunks and
+    their mean length.  Texts are read once.
+    """
+    spark = chunks.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    found = stored(chunks.select("doc_id", "chunk_idx", terms(F.col("text")).alias("_t")), "chunk_terms")
+    # Dealt out by term first, so each bucket is one file and not one per task.
+    _postings(found).repartition(buckets, "term").write.bucketBy(buckets, "term").sortBy("term").option("path", f"{location}/postings").saveAsTable(name)
+    counts = spark.table(name).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    counts.write.bucketBy(buckets, "term").sortBy("term").option("path", f"{location}/terms").saveAsTable(f"{name}_terms")
+    size = found.agg(F.count(F.lit(1)).alias("chunks"), F.avg(F.size("_t")).alias("mean_terms"))
+    size.write.option("path", f"{location}/size").saveAsTable(f"{name}_size")
+
+
+def search_index(name: str, requests: DataFrame, k: int = 5, k1: float = 1.2, b: float = 0.75, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
+    """Best ``k`` chunks per request from a stored index; the same as ``retrieve``.
+
+    No document text is read.  The requests' terms go to the buckets of the index,
+    which itself isn't shuffled; only matching postings move on.
+    """
+    spark = requests.sparkSession
+    size = spark.table(f"{name}_size").first()
+    if not size.chunks:
+        return spark.createDataFrame([], RESULT_SCHEMA)
+    q = requests.select(F.col(id_col).alias("item_id"), F.explode(terms(F.col(text_col))).alias("term"))
+    q = q.groupBy("item_id", "term").agg(F.count(F.lit(1)).alias("qtf"))
+    weighted = q.join(spark.table(f"{name}_terms"), "term").select("item_id", "term", "qtf", _idf(size.chunks).alias("idf"))
+    return _best(spark.table(name).join(weighted, "term"), size.mean_terms, k, k1, b)
+
+
 # Bytes a request-term row is taken to need when it is broadcast.
 REQUEST_TERM_BYTES = 64
 
@@ -118,20 +174,10 @@ def retrieve(
             F.count(F.lit(1)).alias("tf"), F.first("chunk_len").alias("chunk_len")
         )
         df = postings.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-        idf = df.select("term", F.log(1 + (F.lit(n_chunks) - F.col("n") + 0.5) / (F.col("n") + 0.5)).alias("idf"))
+        idf = df.select("term", _idf(n_chunks).alias("idf"))
         weighted = q.join(idf, "term")
-        tf = F.col("tf")
-        norm = tf + k1 * (1 - b + b * F.col("chunk_len") / F.lit(avg_len))
-        part = F.col("qtf") * F.col("idf") * tf * (k1 + 1) / norm
         pairs = postings.join(F.broadcast(weighted) if small else weighted, "term")
-        scored = pairs.groupBy("doc_id", "chunk_idx", "item_id").agg(F.sum(part).alias("score")).where(F.col("score") > 0)
-        # Scores equal up to float summation order (copied documents) are ties.
-        # The rank filter lets Spark keep only k candidates per request in
-        # each partition before the shuffle, so a request matching every
-        # chunk never lands whole in one task.
-        w = Window.partitionBy("item_id").orderBy(F.round("score", 9).desc(), F.col("doc_id"), F.col("chunk_idx"))
-        ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-        out = ranked.select("item_id", F.col("rank").cast("bigint").alias("rank"), "doc_id", "chunk_idx", "score")
+        out = _best(pairs, avg_len, k, k1, b)
         # Written to the shared checkpoint folder, so the persisted terms can
         # be released and the result survives a lost executor.
         shared_root(spark)

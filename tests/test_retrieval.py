@@ -116,3 +116,21 @@ def test_bm25_matches_python(spark, small, expected_top, broadcast_limit):
     assert got.keys() == want.keys()
     for k, (d, i, s) in want.items():
         assert got[k][:2] == (d, i) and math.isclose(got[k][2], s, rel_tol=1e-9)
+
+
+def test_a_stored_index_answers_any_requests_without_the_texts(spark, small, scratch, expected_top):
+    check = lambda rows, want: [(r.item_id, r.rank, r.doc_id, r.chunk_idx) for r in sorted(rows, key=lambda r: (r.item_id, r.rank))] == [(*k, d, i) for k, (d, i, _) in sorted(want.items())]
+    assert check(plan.best_indexed_chunks(spark, small).collect(), expected_top)
+    retrieval.store_index(plan.document_chunks(spark, small), "stored_chunks", scratch, buckets=8)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for part in ("item_id % 2 = 0", "item_id % 2 = 1"):
+            found = retrieval.search_index("stored_chunks", spark.read.parquet(f"{small}/benchmark.parquet").where(part))
+            assert check(found.collect(), {k: v for k, v in expected_top.items() if k[0] % 2 == ("1" in part.split("=")[1])})
+            plan_text = found._jdf.queryExecution().executedPlan().toString()
+            assert "documents.parquet" not in plan_text and found.inputFiles() and not any("documents" in f for f in found.inputFiles())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    retrieval.store_index(plan.document_chunks(spark, small).where("false"), "no_chunks", f"{scratch}/none", buckets=2)
+    assert retrieval.search_index("no_chunks", spark.read.parquet(f"{small}/benchmark.parquet")).count() == 0
