@@ -118,17 +118,19 @@ def pair_evidence(rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
     A term that is as frequent in both classes can still tell them apart together
     with a second one.  ``rows`` marks the terms of each text.
     """
-    both, toxic = np.zeros((2, rows.shape[1], rows.shape[1]))
+    both, toxic = np.zeros((2, rows.shape[1], rows.shape[1]), np.float32)
     for at in range(0, len(rows), 2048):
         part, bad = rows[at:at + 2048].astype(np.float32), labels[at:at + 2048] > 0
         both += part.T @ part
         toxic += part[bad].T @ part[bad]
-    # Row a, column b: the texts that have a, split by b and by label.
-    texts, share = np.diag(both)[:, None], (np.diag(toxic) / np.maximum(np.diag(both), 1))[:, None]
-    without, toxic_without = texts - both, np.diag(toxic)[:, None] - toxic
-    found = 2 * (_telling(toxic, both * share) + _telling(both - toxic, both * (1 - share))
-                 + _telling(toxic_without, without * share) + _telling(without - toxic_without, without * (1 - share)))
-    return found.max(axis=0, initial=0.0)
+    best = np.zeros(rows.shape[1])
+    for a in range(rows.shape[1]):  # the texts that have term a, split by each other term and by label
+        texts, share = both[a, a], toxic[a, a] / max(both[a, a], 1)
+        without, toxic_without = texts - both[a], toxic[a, a] - toxic[a]
+        best = np.maximum(best, 2 * (
+            _telling(toxic[a], both[a] * share) + _telling(both[a] - toxic[a], both[a] * (1 - share))
+            + _telling(toxic_without, without * share) + _telling(without - toxic_without, without * (1 - share))))
+    return best
 
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> FactorizationMachine:
