@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import lineage
+from strata.operators.models import materialize_view
 from strata.plans import checks, github, loads
 from strata.sources import archive, bronze
 
@@ -219,3 +220,11 @@ def test_pokemon_columns_have_declared_types_whatever_the_data(spark, scratch, r
     grown = loads.pokemon_evolving_bronze(spark, root)
     assert dict(grown.dtypes) == {"path": "string", "line_no": "bigint", **loads.EVOLVE_COLUMNS}
     assert [(r.run_id, r.weight, r.weight__raw) for r in grown.collect()] == [("r1", 69, None)] * len(records)
+
+
+def test_a_view_follows_rows_appended_to_its_table(spark, scratch):
+    spark.range(3).write.option("path", f"{scratch}/t").saveAsTable("followed_table")
+    view = materialize_view(spark, "followed_view", "SELECT id + 1 AS next FROM followed_table")
+    assert view.count() == 3
+    spark.range(3, 5).write.mode("append").saveAsTable("followed_table")
+    assert sorted(r.next for r in spark.table("followed_view").collect()) == [1, 2, 3, 4, 5]
