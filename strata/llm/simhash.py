@@ -5,11 +5,13 @@ of some common value.  So every fingerprint stands for all its variants with up
 to ``r`` flipped bits, equal variants meet in one bucket, and fingerprints that
 meet are linked.
 
-A variant is a fingerprint XOR a mask, and a variant's bucket is a linear
-function of its bits: ``bucket(f ^ m) = bucket(f) ^ bucket(m)``.  The masks that
-lead a fingerprint into a bucket are therefore known on both sides of the
-shuffle.  A fingerprint travels once to each bucket that holds some of its
-variants and is expanded there, rather than travelling once per variant.
+A variant is a fingerprint XOR a mask, and its bucket is the XOR of its pieces of
+``w`` bits each, so a flipped bit flips exactly one of the bucket's ``w`` bits.  The
+masks that lead a fingerprint into a bucket are therefore known on both sides of
+the shuffle.  A fingerprint travels once to each bucket that holds some of its
+variants (``1 + w + w(w-1)/2`` buckets for two flipped bits) and is expanded there,
+rather than travelling once per variant.  As every bit of a fingerprint counts, a
+crowd of similar ones still spreads over many buckets.
 """
 
 from __future__ import annotations
@@ -27,8 +29,8 @@ from strata.llm.common import row_hash, saved
 from strata.llm.components import components
 
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
-#: Fingerprints whose variants one bucket can expand from memory.
-FINGERPRINTS_PER_BUCKET = 1 << 24
+#: Variants that meet in one bucket, on average; there are at least 2**7 buckets.
+VARIANTS_PER_BUCKET = 1 << 26
 LEAST_BUCKET_BITS = 7
 #: Variants expanded and sorted at a time within a bucket.
 VARIANTS_AT_A_TIME = 1 << 22
@@ -79,25 +81,21 @@ def _masks(radius: int) -> np.ndarray:
     return np.array([sum(1 << b for b in bits) for n in range(radius + 1) for bits in combinations(range(64), n)], np.uint64)
 
 
-@lru_cache(maxsize=1)
-def _linear_tables() -> np.ndarray:
-    """Per byte position, the 32-bit linear code of every byte value."""
-    columns = [xxhash.xxh32_intdigest(bytes([bit])) for bit in range(64)]
-    tables = np.zeros((8, 256), np.uint32)
-    for place in range(8):
-        for bit in range(8):
-            has = (np.arange(256) >> bit) & 1 == 1
-            tables[place, has] ^= np.uint32(columns[8 * place + bit])
-    return tables
+def _bucket(values: np.ndarray, bits: int) -> np.ndarray:
+    """The XOR of each value's pieces of ``bits`` bits."""
+    out = values.copy()
+    for at in range(bits, 64, bits):
+        out ^= values >> np.uint64(at)
+    return out & np.uint64(2**bits - 1)
 
 
-def _code(values: np.ndarray, bits: int) -> np.ndarray:
-    """The first ``bits`` bits of the linear code of each value."""
-    tables, parts = _linear_tables(), values.astype("<u8").view(np.uint8).reshape(-1, 8)
-    out = np.zeros(len(values), np.uint32)
-    for place in range(8):
-        out ^= tables[place, parts[:, place]]
-    return out >> np.uint32(32 - bits)
+def _part(values: np.ndarray, bits: int) -> np.ndarray:
+    """A second number of ``bits`` bits that divides a bucket: parities of bit ranges."""
+    out, width = np.zeros(len(values), np.uint64), 64 // (bits + 1)
+    for at in range(bits):
+        piece = np.uint64((2**width - 1) << at * width)
+        out |= (np.bitwise_count(values & piece).astype(np.uint64) & np.uint64(1)) << np.uint64(at)
+    return out
 
 
 def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -108,33 +106,35 @@ def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _send(prints: np.ndarray, radius: int, bits: int):
-    """Yield (bucket, fingerprints) for every bucket that holds variants."""
-    steps = np.unique(_code(_masks(radius), bits))
-    own = _code(prints, bits)
+    """Yield lists (buckets, packed fingerprints) for the buckets that hold variants."""
+    steps = np.unique(_bucket(_masks(radius), bits))
+    own = _bucket(prints, bits)
     size = max(1, (1 << 21) // len(steps))
     for at in range(0, len(prints), size):
         part = prints[at:at + size]
-        buckets = (own[at:at + size, None] ^ steps[None, :]).ravel()
-        order, distinct, first = _grouped(buckets)
-        for bucket, rows in zip(distinct.tolist(), np.split(order // len(steps), first[1:])):
-            yield bucket, part[rows].tobytes()
+        order, distinct, first = _grouped((own[at:at + size, None] ^ steps[None, :]).ravel())
+        packed, ends = part[order // len(steps)].tobytes(), [*first[1:].tolist(), len(order)]
+        yield distinct.astype(np.int64), [packed[8 * a:8 * b] for a, b in zip(first.tolist(), ends)]
 
 
 def _meet(prints: np.ndarray, bucket: int, radius: int, bits: int) -> np.ndarray:
     """Pairs of fingerprints that share a variant in the bucket.
 
     Fingerprints that share one variant are chained, not paired each with each.
+    A bucket with many variants is expanded part by part.
     """
     masks, found = _masks(radius), []
-    more = max(0, int(len(prints) * len(masks) / 2**bits / VARIANTS_AT_A_TIME)).bit_length()
-    order, classes, first = _grouped(_code(prints, bits + more))
-    members = np.split(prints[order], first[1:])
-    mask_order, mask_classes, mask_first = _grouped(_code(masks, bits + more))
-    by_class = dict(zip(mask_classes.tolist(), np.split(masks[mask_order], mask_first[1:])))
-    for part in range(1 << more):
-        target, variants, origins = bucket << more | part, [], []
-        for kind, own in zip(classes.tolist(), members):
-            if (some := by_class.get(kind ^ target)) is not None:
+    more = int(len(prints) * len(masks) / len(np.unique(_bucket(masks, bits))) / VARIANTS_AT_A_TIME).bit_length()
+
+    def classes(values):
+        order, kinds, first = _grouped(_bucket(values, bits) << np.uint64(more) | _part(values, more))
+        return zip(kinds.tolist(), np.split(values[order], first[1:]))
+
+    own_classes, mask_classes = list(classes(prints)), dict(classes(masks))
+    for target in range(bucket << more, (bucket + 1) << more):
+        variants, origins = [], []
+        for kind, own in own_classes:
+            if (some := mask_classes.get(kind ^ target)) is not None:
                 variants.append((own[:, None] ^ some[None, :]).ravel())
                 origins.append(np.repeat(own, len(some)))
         if not variants:
@@ -149,14 +149,8 @@ def _meet(prints: np.ndarray, bucket: int, radius: int, bits: int) -> np.ndarray
 
 
 def bucket_bits(count: int, variants: int) -> int:
-    """How many bits number the buckets, so that none gets too many fingerprints.
-
-    A bucket gets every fingerprint while there are fewer buckets than variants
-    of one, and ``count * variants / buckets`` of them beyond.
-    """
-    if count <= FINGERPRINTS_PER_BUCKET:
-        return LEAST_BUCKET_BITS
-    return min(31, max(LEAST_BUCKET_BITS, (count * variants // FINGERPRINTS_PER_BUCKET).bit_length()))
+    """How many bits number the buckets, for so many fingerprints with so many variants each."""
+    return max(LEAST_BUCKET_BITS, (count * variants // VARIANTS_PER_BUCKET).bit_length())
 
 
 def links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
@@ -172,8 +166,8 @@ def links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
 
     def send(batches):
         for batch in batches:
-            for bucket, blob in _send(batch["fingerprint"].to_numpy(zero_copy_only=False).view(np.uint64), radius, bits):
-                yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int64()), pa.array([blob])], ["bucket", "prints"])
+            for buckets, packed in _send(batch["fingerprint"].to_numpy(zero_copy_only=False).view(np.uint64), radius, bits):
+                yield pa.RecordBatch.from_arrays([pa.array(buckets), pa.array(packed, pa.binary())], ["bucket", "prints"])
 
     def meet(key, table):
         prints = np.frombuffer(b"".join(table["prints"].to_pylist()), np.uint64)

@@ -78,9 +78,10 @@ def test_one_row_of_each_group_stays(table, empty):
     assert simhash.without_near_duplicates(empty).count() == 0
 
 
-@pytest.mark.parametrize("most", [simhash.FINGERPRINTS_PER_BUCKET, 200])  # in few buckets, in thousands
-def test_ball_hashing_links_what_all_pairs_link(spark, monkeypatch, most):
-    monkeypatch.setattr(simhash, "FINGERPRINTS_PER_BUCKET", most)
+@pytest.mark.parametrize("most, at_a_time", [(1 << 26, 1 << 22), (200, 1 << 22), (1 << 26, 300)])  # few buckets, thousands, divided ones
+def test_ball_hashing_links_what_all_pairs_link(spark, monkeypatch, most, at_a_time):
+    monkeypatch.setattr(simhash, "VARIANTS_PER_BUCKET", most)
+    monkeypatch.setattr(simhash, "VARIANTS_AT_A_TIME", at_a_time)
     pick = np.random.default_rng(3)
     prints = list(pick.integers(0, 2**63, 60))
     for _ in range(200):  # a few flipped bits away from an earlier one
@@ -133,11 +134,18 @@ def test_poisson_steps():
         assert len(steps) < 30 * mean**0.5 + 100
 
 
-def test_buckets_stay_within_their_size():
-    full = simhash.FINGERPRINTS_PER_BUCKET
-    for count in (1, full, full + 1, 40 * full, 1000 * full):
-        for variants in (65, 2081):
-            assert count * min(1, variants / 2**simhash.bucket_bits(count, variants)) <= full
+def test_a_crowd_of_similar_fingerprints_spreads_at_little_cost():
+    bits = simhash.bucket_bits(168_000_000, 2081)
+    pick = np.random.default_rng(5)
+    crowd = np.full(4096, 0x123456789ABCDEF, np.uint64)  # similar ones: every bit differs in a tenth of them
+    for bit in range(64):
+        crowd ^= (pick.random(4096) < 0.1).astype(np.uint64) << np.uint64(bit)
+    sizes = {}
+    for buckets, packed in simhash._send(crowd, 2, bits):
+        for bucket, blob in zip(buckets.tolist(), packed):
+            sizes[bucket] = sizes.get(bucket, 0) + len(blob)
+    assert sum(sizes.values()) <= 2048 * len(crowd)
+    assert max(sizes.values()) / 8 < len(crowd) / 5  # single bits as buckets would gather 87 % of them in one
 
 
 @pytest.mark.parametrize("name", TOKENIZERS)
