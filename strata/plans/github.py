@@ -325,15 +325,15 @@ def repo_daily_activity(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def issue_counts_mart(current: DataFrame, raw_repos: DataFrame) -> DataFrame:
-    """Open and closed counts per repository over current issues."""
+def issue_counts_mart(current: DataFrame, names: DataFrame) -> DataFrame:
+    """Open and closed counts per repository over current issues; ``names`` holds (repo_id, full_name)."""
     s = normalize_code("state")
     counts = current.groupBy("repo_id").agg(
         F.count(F.lit(1)).alias("issues"),
         F.count_if(s == "open").alias("open_issues"),
         F.count_if(s == "closed").alias("closed_issues"),
     )
-    return counts.join(current_repo_names(raw_repos), "repo_id", "left").select(
+    return counts.join(names, "repo_id", "left").select(
         "repo_id", "full_name", "issues", "open_issues", "closed_issues"
     )
 
@@ -345,7 +345,7 @@ def repo_issue_mart(spark: SparkSession, root: str) -> DataFrame:
 
     landed = land_issue_runs(spark, root)
     current = history.current_rows(landed, ["id"], ["repo_id", "state"])
-    mart = issue_counts_mart(current, repos(spark, root))
+    mart = issue_counts_mart(current, current_repo_names(repos(spark, root)))
     path = job_dir(spark, "repo_issue_mart")
     mart.write.parquet(path)
     stored = spark.read.parquet(path)
@@ -828,22 +828,27 @@ ISSUE_CLOSE_TIMES_SQL = f"""
 """
 
 
-def issue_backlog(spark: SparkSession, root: str) -> DataFrame:
-    """Issues opened, closed and still open per repository and week, as a table.
+def weekly_backlog(events: DataFrame) -> DataFrame:
+    """Issues opened, closed and still open per repository and week, from distinct events.
 
     Only changes count: closing an issue that isn't open, or opening an open one,
     changes nothing.
     """
-    ev = distinct_events(issue_events(spark, root), "repo_id", "issue_id", "event", "created_at")
-    ev = ev.where(F.col("event").isin("opened", "reopened", "closed")).withColumn("open", F.col("event") != "closed")
+    ev = events.where(F.col("event").isin("opened", "reopened", "closed")).withColumn("open", F.col("event") != "closed")
     per_issue = Window.partitionBy("repo_id", "issue_id").orderBy("created_at", "event_id")
     changes = ev.withColumn("before", F.coalesce(F.lag("open").over(per_issue), F.lit(False))).where("open <> before")
     weeks = changes.groupBy("repo_id", week_start("created_at").alias("week_start")).agg(
         F.count_if("open").alias("opened"), F.count_if(~F.col("open")).alias("closed")
     )
     so_far = Window.partitionBy("repo_id").orderBy("week_start").rowsBetween(Window.unboundedPreceding, 0)
+    return weeks.withColumn("open_issues", F.sum(F.col("opened") - F.col("closed")).over(so_far))
+
+
+def issue_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """The weekly backlog of every repository, as a table."""
+    ev = distinct_events(issue_events(spark, root), "repo_id", "issue_id", "event", "created_at")
     path = job_dir(spark, "issue_backlog")
-    weeks.withColumn("open_issues", F.sum(F.col("opened") - F.col("closed")).over(so_far)).write.parquet(path)
+    weekly_backlog(ev).write.parquet(path)
     return spark.read.parquet(path)
 
 

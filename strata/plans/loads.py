@@ -180,7 +180,7 @@ def repo_issue_mart_from_landing(spark: SparkSession, root: str) -> DataFrame:
     alone, which shows that landing keeps the source's lineage."""
     landed = land_issue_runs(spark, root)
     repositories = _land_with_lineage(spark, github.repos(spark, root), "repos")
-    return github.issue_counts_mart(github.current_issues(landed, ["repo_id", "state"]), repositories)
+    return github.issue_counts_mart(github.current_issues(landed, ["repo_id", "state"]), github.current_repo_names(repositories))
 
 
 def issue_archive_runs(spark: SparkSession, root: str) -> DataFrame:

@@ -81,10 +81,11 @@ def stream_ingest(
     return writer.start()
 
 
-# Hash buckets of a streamed current-state table.  A batch rewrites only the
-# buckets its keys fall in; raise the count for larger tables, so that a bucket
-# stays a few files.
+# Hash buckets of a new streamed current-state table.  A batch rewrites only the
+# buckets its keys fall in.  Once the buckets it wrote exceed BUCKET_BYTES on
+# average, the next batch deals the table into more.
 BUCKETS = 32
+BUCKET_BYTES = 256 << 20
 
 
 def _versions(spark: SparkSession, target: str) -> list[int]:
@@ -101,11 +102,11 @@ def _bucket_of(keys: Sequence[str], buckets: int):
 MANIFEST = "buckets.json"
 
 
-def _manifest(spark: SparkSession, target: str, version: int) -> tuple[int, dict[int, int]]:
-    """The bucket count, and bucket -> version folder holding it, as of
-    ``version`` (one entry per bucket, so bounded by the bucket count)."""
+def _manifest(spark: SparkSession, target: str, version: int) -> tuple[int, int, dict[int, int]]:
+    """The bucket count, the count that suits the next version, and bucket ->
+    version folder holding it, as of ``version`` (one entry per bucket)."""
     stored = json.loads(fs.read_small_text(spark, f"{target}/v={version:08d}/{MANIFEST}"))
-    return stored["count"], {int(b): int(v) for b, v in stored["versions"].items()}
+    return stored["count"], stored.get("next_count", stored["count"]), {int(b): int(v) for b, v in stored["versions"].items()}
 
 
 def _bucket_paths(target: str, manifest: dict[int, int], only=None) -> list[str]:
@@ -119,7 +120,7 @@ def current_version(spark: SparkSession, target: str) -> DataFrame | None:
     done = _versions(spark, target)
     if not done:
         return None
-    return spark.read.parquet(*_bucket_paths(target, _manifest(spark, target, done[-1])[1]))
+    return spark.read.parquet(*_bucket_paths(target, _manifest(spark, target, done[-1])[2]))
 
 
 def merge_batch(
@@ -129,7 +130,7 @@ def merge_batch(
     keys: Sequence[str],
     columns: Sequence[str],
     order: Sequence[str],
-    buckets: int = BUCKETS,
+    buckets: int | None = None,
 ) -> None:
     """Write version ``batch_id`` of the current table from the previous
     version and this batch; a version already complete is left alone.
@@ -141,27 +142,29 @@ def merge_batch(
     complete only once all its buckets are.  A batch handed over again
     rewrites the same folders from the same inputs.  The manifest also keeps the
     bucket count: the first batch with another count rewrites every bucket.
+    Without a given count, the table starts with ``BUCKETS`` and gets more as it grows.
     """
     spark = batch.sparkSession
     folder = f"{target}/v={batch_id:08d}"
     if fs.is_complete(spark, folder):
         return
-    bucket = _bucket_of(keys, buckets)
+    done = [v for v in _versions(spark, target) if v < batch_id]
+    count, suited, manifest = _manifest(spark, target, done[-1]) if done else (None, BUCKETS, {})
+    buckets = buckets or suited
     cols = list(dict.fromkeys([c for c in columns if c not in keys] + list(order)))
     batch = batch.persist()
     try:
-        touched = {r[0] for r in batch.select(bucket).distinct().collect()}
+        touched = {r[0] for r in batch.select(_bucket_of(keys, buckets)).distinct().collect()}
         if touched:
-            _write_version(spark, batch, batch_id, target, keys, cols, order, buckets, touched)
+            earlier = _bucket_paths(target, manifest, touched if count == buckets else None)
+            manifest = manifest if count == buckets else {}
+            _write_version(spark, batch, batch_id, target, keys, cols, order, buckets, earlier, manifest)
     finally:
         batch.unpersist()
 
 
-def _write_version(spark, batch, batch_id, target, keys, cols, order, buckets, touched) -> None:
+def _write_version(spark, batch, batch_id, target, keys, cols, order, buckets, earlier, manifest) -> None:
     folder = f"{target}/v={batch_id:08d}"
-    done = [v for v in _versions(spark, target) if v < batch_id]
-    count, manifest = _manifest(spark, target, done[-1]) if done else (buckets, {})
-    earlier = _bucket_paths(target, manifest, touched if count == buckets else None)
     fresh = history.current_rows(batch, keys, cols, order)
     if earlier:
         # The stored schema is the batch's current-row schema; giving it
@@ -176,11 +179,11 @@ def _write_version(spark, batch, batch_id, target, keys, cols, order, buckets, t
     # advisory size.
     out = merged.withColumn("_bucket", _bucket_of(keys, buckets)).hint("rebalance", "_bucket")
     out.write.mode("overwrite").partitionBy("_bucket").parquet(data)
-    if count != buckets:
-        manifest = {}
     written = [d for d in fs.list_dirs(spark, data) if d.startswith("_bucket=")]
     manifest.update({int(d.removeprefix("_bucket=")): batch_id for d in written})
-    fs.write_small_text(spark, f"{folder}/{MANIFEST}", json.dumps({"count": buckets, "versions": dict(sorted(manifest.items()))}))
+    mean = fs.size(spark, data) // max(1, len(written))
+    state = {"count": buckets, "next_count": buckets << (mean // BUCKET_BYTES).bit_length(), "versions": dict(sorted(manifest.items()))}
+    fs.write_small_text(spark, f"{folder}/{MANIFEST}", json.dumps(state))
     fs.mark_complete(spark, folder)
 
 
@@ -192,7 +195,7 @@ def stream_current(
     checkpoint: str,
     order: Sequence[str] = RECENCY,
     available_now: bool = True,
-    buckets: int = BUCKETS,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Keep a current-state table fresh from a Bronze stream.
 

@@ -87,6 +87,21 @@ def test_another_bucket_count_keeps_every_row(spark, scratch):
     assert sorted(r.id for r in current_version(spark, f"{scratch}/current").collect()) == list(range(104))
 
 
+def test_a_growing_table_gets_more_buckets(spark, scratch, monkeypatch):
+    from datetime import datetime
+
+    from strata.streaming import jobs
+
+    monkeypatch.setattr(jobs, "BUCKET_BYTES", 700)
+    t0, order = datetime(2024, 1, 1), ["_extracted_at", "_loaded_at", "_row_id"]
+    rows = lambda ids: spark.createDataFrame([(i, t0, t0, f"r{i}") for i in ids], "id bigint, _extracted_at timestamp, _loaded_at timestamp, _row_id string")
+    for batch, ids in enumerate([range(100), [3, 100], [101]]):
+        jobs.merge_batch(rows(ids), batch, f"{scratch}/current", ["id"], ["id"], order)
+    counts = [jobs._manifest(spark, f"{scratch}/current", version)[0] for version in range(3)]
+    assert counts[0] == jobs.BUCKETS < counts[1] <= counts[2]
+    assert sorted(r.id for r in current_version(spark, f"{scratch}/current").collect()) == list(range(102))
+
+
 def test_half_landed_batch_is_landed_whole_and_can_be_replayed(spark, scratch):
     from strata.sources import archive
 
