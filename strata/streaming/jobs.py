@@ -8,7 +8,7 @@ skip work that is already complete, which makes the replay harmless.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,12 +115,21 @@ def _bucket_paths(target: str, manifest: dict[int, int], only=None) -> list[str]
     ]
 
 
-def current_version(spark: SparkSession, target: str) -> DataFrame | None:
-    """The newest complete version of a current-state table, if any."""
-    done = _versions(spark, target)
+def current_version(
+    spark: SparkSession, target: str, most: int | None = None, touching: DataFrame | None = None
+) -> DataFrame | None:
+    """The newest complete version of a current-state table, if any.
+
+    ``most`` is the highest version number to take.  With ``touching``, a table of the
+    columns that buckets are dealt by, only the buckets of its rows are read.
+    """
+    done = [v for v in _versions(spark, target) if most is None or v <= most]
     if not done:
         return None
-    return spark.read.parquet(*_bucket_paths(target, _manifest(spark, target, done[-1])[2]))
+    count, _, manifest = _manifest(spark, target, done[-1])
+    only = None if touching is None else {r[0] for r in touching.select(_bucket_of(touching.columns, count)).distinct().collect()}
+    paths = _bucket_paths(target, manifest, only)
+    return spark.read.parquet(*paths) if paths else None
 
 
 def merge_batch(
@@ -131,6 +140,8 @@ def merge_batch(
     columns: Sequence[str],
     order: Sequence[str],
     buckets: int | None = None,
+    bucket_by: Sequence[str] | None = None,
+    pick: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Write version ``batch_id`` of the current table from the previous
     version and this batch; a version already complete is left alone.
@@ -143,6 +154,8 @@ def merge_batch(
     rewrites the same folders from the same inputs.  The manifest also keeps the
     bucket count: the first batch with another count rewrites every bucket.
     Without a given count, the table starts with ``BUCKETS`` and gets more as it grows.
+    ``bucket_by`` names the keys that deal rows into buckets (all by default), and
+    ``pick`` replaces the rule that the newest row of a key stays.
     """
     spark = batch.sparkSession
     folder = f"{target}/v={batch_id:08d}"
@@ -152,32 +165,30 @@ def merge_batch(
     count, suited, manifest = _manifest(spark, target, done[-1]) if done else (None, BUCKETS, {})
     buckets = buckets or suited
     cols = list(dict.fromkeys([c for c in columns if c not in keys] + list(order)))
-    batch = batch.persist()
+    bucket = _bucket_of(bucket_by or keys, buckets)
+    pick = pick or (lambda rows: history.current_rows(rows, keys, cols, order))
+    batch = batch.select(*keys, *cols).persist()
     try:
-        touched = {r[0] for r in batch.select(_bucket_of(keys, buckets)).distinct().collect()}
+        touched = {r[0] for r in batch.select(bucket).distinct().collect()}
         if touched:
             earlier = _bucket_paths(target, manifest, touched if count == buckets else None)
             manifest = manifest if count == buckets else {}
-            _write_version(spark, batch, batch_id, target, keys, cols, order, buckets, earlier, manifest)
+            _write_version(spark, batch, batch_id, target, bucket, buckets, pick, earlier, manifest)
     finally:
         batch.unpersist()
 
 
-def _write_version(spark, batch, batch_id, target, keys, cols, order, buckets, earlier, manifest) -> None:
+def _write_version(spark, batch, batch_id, target, bucket, buckets, pick, earlier, manifest) -> None:
     folder = f"{target}/v={batch_id:08d}"
-    fresh = history.current_rows(batch, keys, cols, order)
     if earlier:
-        # The stored schema is the batch's current-row schema; giving it
-        # skips reading footers to infer it.
-        previous = spark.read.schema(fresh.schema).parquet(*earlier)
-        merged = history.refresh_incremental(previous, batch, keys, cols, order)
-    else:
-        merged = fresh
+        # The stored schema is the batch's; giving it skips reading footers to infer it.
+        batch = spark.read.schema(batch.schema).parquet(*earlier).unionByName(batch)
+    merged = pick(batch)
     data = f"{target}/data/v={batch_id:08d}"
     # Rebalanced on the bucket: adaptive execution splits a large bucket over
     # several tasks and packs small ones together, so files stay near the
     # advisory size.
-    out = merged.withColumn("_bucket", _bucket_of(keys, buckets)).hint("rebalance", "_bucket")
+    out = merged.withColumn("_bucket", bucket).hint("rebalance", "_bucket")
     out.write.mode("overwrite").partitionBy("_bucket").parquet(data)
     written = [d for d in fs.list_dirs(spark, data) if d.startswith("_bucket=")]
     manifest.update({int(d.removeprefix("_bucket=")): batch_id for d in written})

@@ -115,3 +115,23 @@ def test_half_landed_batch_is_landed_whole_and_can_be_replayed(spark, scratch):
         land_batch(rows, 0, "s", f"{scratch}/archive", f"{scratch}/bronze", "src", "end")
     assert sorted(r.n for r in spark.read.parquet(f"{scratch}/bronze").collect()) == list(range(10))
     assert archive.read_archive_files(spark, f"{scratch}/archive", "src", "end", [landing_run_id("s", 0)]).count() == 10
+
+
+def test_responses_do_not_depend_on_the_order_of_events(spark, scratch):
+    import random
+    from datetime import datetime, timedelta
+
+    from strata.operators.gold import first_arrivals
+    from strata.streaming.responses import ARRIVAL, current_responses, first_responses, merge_responses
+
+    pick, t0 = random.Random(2), datetime(2024, 1, 1)
+    # Made-up events; copies of one event may name another issue, type or actor.
+    rows = [(pick.randrange(60), 1, pick.randrange(8), pick.choice(["a", "b", None]), pick.choice(["opened", "commented", "commented", "closed"]),
+             t0 + timedelta(seconds=pick.randrange(50)), t0 + timedelta(hours=pick.randrange(5)), t0, f"r{n}") for n in range(120)]
+    kind = ("event_id long, repo_id long, issue_id long, actor string, event string, created_at timestamp, "
+            "_loaded_at timestamp, _extracted_at timestamp, _row_id string")
+    for number in range(3):
+        for _ in range(1 + number % 2):  # the second batch is handed over twice
+            merge_responses(spark.createDataFrame(rows[number::3], kind), number, scratch)
+    want = first_responses(first_arrivals(spark.createDataFrame(rows, kind), "event_id", ARRIVAL))
+    assert sorted(map(str, current_responses(spark, scratch).collect())) == sorted(map(str, want.collect()))
