@@ -3,6 +3,8 @@ BM25 ranking (Robertson and Zaragoza, 2009), all as Spark jobs."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,38 +88,57 @@ def _best(pairs: DataFrame, avg_len: float, k: int, k1: float, b: float) -> Data
     return ranked.select("item_id", F.col("rank").cast("bigint").alias("rank"), "doc_id", "chunk_idx", "score")
 
 
+# Chunks per bucket of a stored index, so that a task can hold a bucket's postings in memory.
+BUCKET_CHUNKS = 8192
+
+
 def store_index(chunks: DataFrame, name: str, location: str, buckets: int | None = None) -> None:
     """Store the term index of chunks as catalog tables, for any number of searches.
 
-    ``{name}`` holds the postings and ``{name}_terms`` the number of chunks per term,
-    both bucketed and sorted by term; ``{name}_size`` holds the number of chunks and
-    their mean length.  Texts are read once.
+    ``{name}`` holds the postings, bucketed by chunk and sorted by term, so that a
+    search scores every chunk where its postings lie.  ``{name}_terms`` holds the number
+    of chunks per term, and ``{name}_size`` the number of chunks and their mean length.
+    Texts are read once.  Without a given count, buckets grow in number with the chunks.
     """
     spark = chunks.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    found = stored(chunks.select("doc_id", "chunk_idx", terms(F.col("text")).alias("_t")), "chunk_terms")
-    # Dealt out by term first, so each bucket is one file and not one per task.
-    _postings(found).repartition(buckets, "term").write.bucketBy(buckets, "term").sortBy("term").option("path", f"{location}/postings").saveAsTable(name)
-    counts = spark.table(name).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    counts.write.bucketBy(buckets, "term").sortBy("term").option("path", f"{location}/terms").saveAsTable(f"{name}_terms")
-    size = found.agg(F.count(F.lit(1)).alias("chunks"), F.avg(F.size("_t")).alias("mean_terms"))
+    # Terms hold no spaces; joined, they take a third of an array's room on their way.
+    found = chunks.select("doc_id", "chunk_idx", terms(F.col("text")).alias("_t"))
+    found = stored(found.select("doc_id", "chunk_idx", F.size("_t").alias("n_terms"), F.array_join("_t", " ").alias("_t")), "chunk_terms")
+    size = found.agg(F.count(F.lit(1)).alias("chunks"), F.avg("n_terms").alias("mean_terms"))
     size.write.option("path", f"{location}/size").saveAsTable(f"{name}_size")
+    if not buckets:
+        buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-spark.table(f"{name}_size").first().chunks // BUCKET_CHUNKS))
+    dealt = found.where("n_terms > 0").repartition(buckets, "doc_id", "chunk_idx")
+    postings = _postings(dealt.select("doc_id", "chunk_idx", F.split("_t", " ").alias("_t")))
+    postings.write.bucketBy(buckets, "doc_id", "chunk_idx").sortBy("term").option("path", f"{location}/postings").saveAsTable(name)
+    counts = spark.table(name).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    counts.write.option("path", f"{location}/terms").saveAsTable(f"{name}_terms")
+
+
+# Request terms that one pass over a stored index takes along.
+PASS_TERMS = 100_000
 
 
 def search_index(name: str, requests: DataFrame, k: int = 5, k1: float = 1.2, b: float = 0.75, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
     """Best ``k`` chunks per request from a stored index; the same as ``retrieve``.
 
-    No document text is read.  The requests' terms go to the buckets of the index,
-    which itself isn't shuffled; only matching postings move on.
+    No document text is read.  The requests' terms go to every bucket of the index;
+    postings and scores stay there, and only each bucket's best chunks per request
+    move on.  Many requests are answered in several passes over the index.
     """
     spark = requests.sparkSession
     size = spark.table(f"{name}_size").first()
     if not size.chunks:
         return spark.createDataFrame([], RESULT_SCHEMA)
     q = requests.select(F.col(id_col).alias("item_id"), F.explode(terms(F.col(text_col))).alias("term"))
-    q = q.groupBy("item_id", "term").agg(F.count(F.lit(1)).alias("qtf"))
-    weighted = q.join(spark.table(f"{name}_terms"), "term").select("item_id", "term", "qtf", _idf(size.chunks).alias("idf"))
-    return _best(spark.table(name).join(weighted, "term"), size.mean_terms, k, k1, b)
+    q = stored(q.groupBy("item_id", "term").agg(F.count(F.lit(1)).alias("qtf")), "request_terms")
+    passes = max(1, -(-q.count() // PASS_TERMS))
+    found = []
+    for i in range(passes):
+        part = q.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == i)
+        weighted = spark.table(f"{name}_terms").join(F.broadcast(part), "term").select("item_id", "term", "qtf", _idf(size.chunks).alias("idf"))
+        found.append(_best(spark.table(name).join(F.broadcast(weighted), "term"), size.mean_terms, k, k1, b))
+    return reduce(DataFrame.unionByName, found)
 
 
 # Bytes a request-term row is taken to need when it is broadcast.

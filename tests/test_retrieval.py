@@ -134,3 +134,15 @@ def test_a_stored_index_answers_any_requests_without_the_texts(spark, small, scr
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     retrieval.store_index(plan.document_chunks(spark, small).where("false"), "no_chunks", f"{scratch}/none", buckets=2)
     assert retrieval.search_index("no_chunks", spark.read.parquet(f"{small}/benchmark.parquet")).count() == 0
+
+
+def test_a_search_scores_chunks_where_their_postings_lie(spark, small, scratch, expected_top, monkeypatch):
+    monkeypatch.setattr(retrieval, "PASS_TERMS", 2000)  # several passes over the index
+    monkeypatch.setattr(retrieval, "BUCKET_CHUNKS", 50)
+    retrieval.store_index(plan.document_chunks(spark, small), "chunks_in_place", scratch)
+    found = retrieval.search_index("chunks_in_place", spark.read.parquet(f"{small}/benchmark.parquet"))
+    got = {(r.item_id, r.rank): (r.doc_id, r.chunk_idx) for r in found.collect()}
+    assert got == {key: best[:2] for key, best in expected_top.items()}
+    # Only best chunks per request are shuffled, neither postings nor scores.
+    moved = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if " Exchange " in line]
+    assert moved and all("hashpartitioning(item_id" in line for line in moved)
