@@ -1,24 +1,39 @@
 """The time to first response of every issue, kept fresh from the event stream.
 
-Three tables are brought up to date batch by batch, each only in the buckets that a
-batch touches: the first copy of every event, the events of every issue, and the
-responses.  Nothing is ever dropped as too late, so the order of rows doesn't matter.
+Three tables grow by what each batch changes: the first copies of events, the events of
+every issue, and the responses.  They are bucketed by the keys that batches look up, so a
+batch moves and writes its own rows, and stored rows are read where they lie.  Nothing is
+ever dropped as too late, so the order of rows doesn't matter.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from strata.functions.keys import recency
 from strata.operators.gold import first_arrivals
-from strata.streaming.jobs import current_version, merge_batch
+from strata.sources import fs
 
 ISSUE = ["repo_id", "issue_id"]
 FIELDS = [*ISSUE, "actor", "event", "created_at"]
 ARRIVAL = ["_loaded_at", "_extracted_at", "_row_id"]
 RESPONSE = ["opened_at", "opened_by", "responded_at", "responded_by", "response_seconds"]
 
+BUCKETS = 64
+EVENT = "repo_id bigint, issue_id bigint, actor string, event string, created_at timestamp"
+# Each table's columns and the keys that deal its rows into buckets.
+TABLES = {
+    "events": (f"event_id bigint, {EVENT}, _loaded_at timestamp, _extracted_at timestamp, _row_id string, "
+               "was struct<repo_id: bigint, issue_id: bigint, event: string>, batch bigint", ["event_id"]),
+    "issue_events": (f"event_id bigint, {EVENT}, counts boolean, batch bigint", ISSUE),
+    "responses": ("repo_id bigint, issue_id bigint, opened_at timestamp, opened_by string, responded_at timestamp, "
+                  "responded_by string, response_seconds bigint, batch bigint", ISSUE),
+}
+
 
 def first_responses(events: DataFrame) -> DataFrame:
     """Per opened issue, its first comment by anyone but the opener, from distinct events."""
@@ -32,36 +47,57 @@ def first_responses(events: DataFrame) -> DataFrame:
         F.expr("(unix_micros(_reply.created_at) - unix_micros(_opened.created_at)) div 1000000").alias("response_seconds"))
 
 
+def _table(spark: SparkSession, target: str, label: str) -> str:
+    """The catalog name of a table below ``target``; a new session registers its files again."""
+    columns, keys = TABLES[label]
+    name = f"{label}_{hashlib.sha256(target.encode()).hexdigest()[:16]}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet CLUSTERED BY ({', '.join(keys)}) INTO {BUCKETS} BUCKETS "
+              "LOCATION :place", args={"place": f"{target}/{label}"})
+    spark.catalog.refreshTable(name)
+    return name
+
+
+def _append(rows: DataFrame, target: str, label: str) -> DataFrame:
+    """Append rows to a table below ``target`` and give the whole table."""
+    spark, name = rows.sparkSession, _table(rows.sparkSession, target, label)
+    rows.select(*spark.table(name).columns).repartition(BUCKETS, *TABLES[label][1]).write.insertInto(name)
+    return spark.table(_table(spark, target, label))
+
+
+def _newest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The row of each key that the latest batch wrote."""
+    rest = [c for c in rows.columns if c not in (*keys, "batch")]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), "batch").alias("_row")).select(*keys, "_row.*")
+
+
 def merge_responses(batch: DataFrame, batch_id: int, target: str) -> None:
     """Bring the tables below ``target`` up to date with one batch of event rows.
 
-    A batch handed over again after a stop goes on where it ended.
+    A batch handed over again after a stop looks only at earlier batches, so it appends
+    the same rows again, which changes nothing.
     """
-    spark = batch.sparkSession
-    events, by_issue, responses = f"{target}/events", f"{target}/issue_events", f"{target}/responses"
-    rows = batch.select("event_id", *FIELDS, *ARRIVAL)
-    merge_batch(rows, batch_id, events, ["event_id"], FIELDS, ARRIVAL, pick=lambda copies: first_arrivals(copies, "event_id", ARRIVAL))
-    new = current_version(spark, events, batch_id, rows.select("event_id"))
-    if new is None:
+    spark, done = batch.sparkSession, f"{target}/batches/v={batch_id:08d}"
+    if fs.is_complete(spark, done):
         return
-    # Events whose first copy came with this batch; an earlier copy may have named another issue.
-    won = new.join(rows.select("event_id", "_row_id"), ["event_id", "_row_id"], "left_semi").select("event_id", *FIELDS)
-    changes = won.withColumn("counts", F.lit(True))
-    old = current_version(spark, events, batch_id - 1, rows.select("event_id"))
-    if old is not None:
-        moved = old.select("event_id", *FIELDS).join(won.select("event_id", F.struct(*ISSUE).alias("_now")), "event_id")
-        changes = changes.unionByName(moved.where(F.struct(*ISSUE) != F.col("_now")).drop("_now").withColumn("counts", F.lit(False)))
-    changes = changes.withColumn("batch", F.lit(batch_id)).persist()
-    try:
-        merge_batch(changes, batch_id, by_issue, [*ISSUE, "event_id"], [*FIELDS, "counts"], ["batch"], bucket_by=ISSUE)
-        touched = changes.select(*ISSUE).distinct()
-        known = current_version(spark, by_issue, batch_id, touched)
-        if known is not None:
-            fresh = first_responses(known.where("counts").join(touched, ISSUE, "left_semi"))
-            fresh = touched.join(fresh, ISSUE, "left").withColumn("batch", F.lit(batch_id))
-            merge_batch(fresh, batch_id, responses, ISSUE, RESPONSE, ["batch"])
-    finally:
-        changes.unpersist()
+    # Stored rows are streamed past the batch's keys, so they are neither moved nor sorted.
+    rows = first_arrivals(batch.select("event_id", *FIELDS, *ARRIVAL).repartition(BUCKETS, "event_id"), "event_id", ARRIVAL)
+    stored = spark.table(_table(spark, target, "events")).where(F.col("batch") < batch_id)
+    stored = stored.join(rows.select("event_id").hint("shuffle_hash"), "event_id", "left_semi")
+    old = _newest(stored.select("event_id", F.struct(*ISSUE, "event").alias("was"), recency(*ARRIVAL).alias("_since"), "batch"), ["event_id"])
+    won = rows.join(old, "event_id", "left").where(F.col("_since").isNull() | (recency(*ARRIVAL) < F.col("_since")))
+    events = _append(won.withColumn("batch", F.lit(batch_id)), target, "events").where(F.col("batch") == batch_id)
+    # Only openings and comments matter.  An earlier copy may have named another issue or type.
+    matters = lambda event: F.coalesce(event.isin("opened", "commented"), F.lit(False))
+    now = events.where(matters(F.col("event"))).withColumn("counts", F.lit(True)).drop("was", *ARRIVAL)
+    left = matters(F.col("was.event")) & ((F.struct(*ISSUE) != F.struct("was.repo_id", "was.issue_id")) | ~matters(F.col("event")))
+    gone = events.where(left).withColumns({c: F.col(f"was.{c}") for c in ISSUE}).withColumn("counts", F.lit(False)).drop("was", *ARRIVAL)
+    changes = now.unionByName(gone)
+    known = _append(changes, target, "issue_events").where(F.col("batch") <= batch_id)
+    touched = known.where(F.col("batch") == batch_id).select(*ISSUE).distinct()
+    known = _newest(known.join(touched.hint("shuffle_hash"), ISSUE, "left_semi"), [*ISSUE, "event_id"])
+    fresh = touched.join(first_responses(known.where("counts")), ISSUE, "left").withColumn("batch", F.lit(batch_id))
+    _append(fresh, target, "responses")
+    fs.mark_complete(spark, done)
 
 
 def stream_responses(stream_df: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -72,10 +108,11 @@ def stream_responses(stream_df: DataFrame, target: str, checkpoint: str, availab
     return writer.start()
 
 
-def current_responses(spark: SparkSession, target: str) -> DataFrame | None:
+def current_responses(spark: SparkSession, target: str) -> DataFrame:
     """The newest responses; issues whose opening is not known yet are left out."""
-    stored = current_version(spark, f"{target}/responses")
-    return stored if stored is None else stored.where("opened_at IS NOT NULL").select(*ISSUE, *RESPONSE)
+    done = [int(d.removeprefix("v=")) for d in fs.list_dirs(spark, f"{target}/batches") if fs.is_complete(spark, f"{target}/batches/{d}")]
+    rows = spark.table(_table(spark, target, "responses")).where(F.col("batch") <= max(done, default=-1))
+    return _newest(rows, ISSUE).where("opened_at IS NOT NULL").select(*ISSUE, *RESPONSE)
 
 
 # -- reference SQL (DuckDB) ---------------------------------------------------

@@ -135,3 +135,23 @@ def test_responses_do_not_depend_on_the_order_of_events(spark, scratch):
             merge_responses(spark.createDataFrame(rows[number::3], kind), number, scratch)
     want = first_responses(first_arrivals(spark.createDataFrame(rows, kind), "event_id", ARRIVAL))
     assert sorted(map(str, current_responses(spark, scratch).collect())) == sorted(map(str, want.collect()))
+
+
+def test_a_batch_writes_only_its_own_events_and_goes_on_in_a_new_catalog(spark, scratch):
+    from datetime import datetime, timedelta
+
+    from strata.streaming.responses import TABLES, _table, current_responses, merge_responses
+
+    t0 = datetime(2024, 1, 1)
+    kind = ("event_id long, repo_id long, issue_id long, actor string, event string, created_at timestamp, "
+            "_loaded_at timestamp, _extracted_at timestamp, _row_id string")
+    opened = [(n, 1, n, "a", "opened", t0, t0, t0, f"o{n}") for n in range(300)]
+    replies = [(300 + n, 1, n, "b", "commented", t0 + timedelta(seconds=n), t0, t0, f"c{n}") for n in range(100)]
+    merge_responses(spark.createDataFrame(opened, kind), 0, scratch)
+    for label in TABLES:
+        spark.sql(f"DROP TABLE {_table(spark, scratch, label)}")  # as in a new session; the files stay
+    merge_responses(spark.createDataFrame(replies, kind), 1, scratch)
+    rows = lambda label: spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/{label}").count()
+    assert (rows("events"), rows("issue_events"), rows("responses")) == (400, 400, 400)
+    got = {r.issue_id: r.response_seconds for r in current_responses(spark, scratch).collect()}
+    assert got == {n: n if n < 100 else None for n in range(300)}
