@@ -115,10 +115,27 @@ def store_index(chunks: DataFrame, name: str, location: str, buckets: int | None
     counts.write.option("path", f"{location}/terms").saveAsTable(f"{name}_terms")
 
 
-# Request terms that one pass over a stored index takes along.
+# Request terms that one pass over an index takes along.
 PASS_TERMS = 100_000
 
 
+def _request_terms(requests: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    q = requests.select(F.col(id_col).alias("item_id"), F.explode(terms(F.col(text_col))).alias("term"))
+    return q.groupBy("item_id", "term").agg(F.count(F.lit(1)).alias("qtf"))
+
+
+def _answers(q: DataFrame, passes: int, postings: DataFrame, counts: DataFrame, n_chunks: int, mean_terms: float, k: int, k1: float, b: float) -> DataFrame:
+    """The k best chunks per request from postings that are partitioned by chunk.
+
+    In each pass, a bounded share of the request terms is broadcast to the postings."""
+    found = []
+    for i in range(passes):
+        part = q.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == i)
+        weighted = counts.join(F.broadcast(part), "term").select("item_id", "term", "qtf", _idf(n_chunks).alias("idf"))
+        found.append(_best(postings.join(F.broadcast(weighted), "term"), mean_terms, k, k1, b))
+    return reduce(DataFrame.unionByName, found)
+
+
 def search_index(name: str, requests: DataFrame, k: int = 5, k1: float = 1.2, b: float = 0.75, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
     """Best ``k`` chunks per request from a stored index; the same as ``retrieve``.
 
@@ -130,19 +147,9 @@ def search_index(name: str, requests: DataFrame, k: int = 5, k1: float = 1.2, b:
     size = spark.table(f"{name}_size").first()
     if not size.chunks:
         return spark.createDataFrame([], RESULT_SCHEMA)
-    q = requests.select(F.col(id_col).alias("item_id"), F.explode(terms(F.col(text_col))).alias("term"))
-    q = stored(q.groupBy("item_id", "term").agg(F.count(F.lit(1)).alias("qtf")), "request_terms")
+    q = stored(_request_terms(requests, id_col, text_col), "request_terms")
     passes = max(1, -(-q.count() // PASS_TERMS))
-    found = []
-    for i in range(passes):
-        part = q.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == i)
-        weighted = spark.table(f"{name}_terms").join(F.broadcast(part), "term").select("item_id", "term", "qtf", _idf(size.chunks).alias("idf"))
-        found.append(_best(spark.table(name).join(F.broadcast(weighted), "term"), size.mean_terms, k, k1, b))
-    return reduce(DataFrame.unionByName, found)
-
-
-# Bytes a request-term row is taken to need when it is broadcast.
-REQUEST_TERM_BYTES = 64
+    return _answers(q, passes, spark.table(name), spark.table(f"{name}_terms"), size.chunks, size.mean_terms, k, k1, b)
 
 
 def retrieve(
@@ -157,63 +164,44 @@ def retrieve(
     """Best ``k`` chunks per request by BM25, ties by smaller doc then chunk.
 
     idf = ln(1 + (N - n + 0.5) / (n + 0.5)); a request term repeated counts
-    each time.  Each chunk's terms are extracted once, partitioned by chunk
-    and persisted (spilling to disk); the corpus statistics N and the average
-    length are two scalars, and postings are built only for terms that occur
-    in some request.
-
-    The (request, chunk) pairs can far outnumber the corpus, so the plan
-    avoids shuffling them.  When the request terms fit the broadcast budget
-    (``spark.sql.autoBroadcastJoinThreshold``, counted in rows before
-    anything is broadcast), they are broadcast to the chunk partitions:
-    postings, pairs and per-pair sums then stay where the chunk is, and only
-    per-request top-k candidates move.  Otherwise request terms and postings
-    are joined on the term with a shuffle, which adaptive execution splits
-    when one term is hot.
+    each time.  Each chunk's terms are extracted once and partitioned by chunk.
+    The postings are built from them once, and serve both the number of chunks
+    per term and the scores; both tables are persisted (spilling to disk).
+
+    The (request, chunk) pairs can far outnumber the corpus, so they are never
+    shuffled.  The request terms are broadcast to the chunk partitions, at most
+    ``PASS_TERMS`` at a time: postings, pairs and per-pair sums then stay where
+    the chunk is, and only per-request top-k candidates move.
     """
     spark = requests.sparkSession
+    # Terms hold no spaces; joined, they take a third of an array's room on their way.
     chunk_terms = (
         chunks.select("doc_id", "chunk_idx", terms(F.col(text_col)).alias("_t"))
+        .select("doc_id", "chunk_idx", F.size("_t").alias("chunk_len"), F.array_join("_t", " ").alias("_t"))
         .repartition("doc_id", "chunk_idx")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    q = _request_terms(requests, id_col, text_col).persist(StorageLevel.MEMORY_AND_DISK)
+    postings = None
     try:
-        n_chunks, avg_len = chunk_terms.agg(F.count(F.lit(1)), F.avg(F.size("_t"))).first()
+        n_chunks, avg_len = chunk_terms.agg(F.count(F.lit(1)), F.avg("chunk_len")).first()
         if not n_chunks:
             return spark.createDataFrame([], RESULT_SCHEMA)
-        q = requests.select(F.col(id_col).alias("item_id"), F.explode(terms(F.col(text_col))).alias("term"))
-        q = q.groupBy("item_id", "term").agg(F.count(F.lit(1)).alias("qtf")).persist(StorageLevel.MEMORY_AND_DISK)
-        budget = _broadcast_budget(spark)
-        small = budget > 0 and q.count() * REQUEST_TERM_BYTES <= budget
-        wanted = q.select("term").distinct()
-        exploded = chunk_terms.select(
-            "doc_id", "chunk_idx", F.size("_t").alias("chunk_len"), F.explode("_t").alias("term")
-        )
-        exploded = exploded.join(F.broadcast(wanted) if small else wanted, "term", "left_semi")
+        passes = max(1, -(-q.count() // PASS_TERMS))
+        exploded = chunk_terms.where("chunk_len > 0").select("doc_id", "chunk_idx", "chunk_len", F.explode(F.split("_t", " ")).alias("term"))
+        if passes == 1:  # more requests than that ask for most terms anyway
+            exploded = exploded.join(F.broadcast(q.select("term").distinct()), "term", "left_semi")
         # Grouped by chunk first: the chunk partitioning already satisfies it.
         postings = exploded.groupBy("doc_id", "chunk_idx", "term").agg(
             F.count(F.lit(1)).alias("tf"), F.first("chunk_len").alias("chunk_len")
-        )
-        df = postings.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-        idf = df.select("term", _idf(n_chunks).alias("idf"))
-        weighted = q.join(idf, "term")
-        pairs = postings.join(F.broadcast(weighted) if small else weighted, "term")
-        out = _best(pairs, avg_len, k, k1, b)
-        # Written to the shared checkpoint folder, so the persisted terms can
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        counts = postings.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+        out = _answers(q, passes, postings, counts, n_chunks, avg_len, k, k1, b)
+        # Written to the shared checkpoint folder, so the persisted tables can
         # be released and the result survives a lost executor.
         shared_root(spark)
-        result = out.checkpoint(eager=True)
-        q.unpersist()
-        return result
+        return out.checkpoint(eager=True)
     finally:
-        chunk_terms.unpersist()
-
-
-def _broadcast_budget(spark) -> int:
-    """The session's broadcast limit in bytes; 0 when broadcasting is off."""
-    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").strip().lower()
-    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-    for suffix in sorted(units, key=len, reverse=True):
-        if raw.endswith(suffix):
-            return max(int(float(raw[: -len(suffix)]) * units[suffix]), 0)
-    return max(int(raw), 0)
+        for table in (postings, chunk_terms, q):
+            if table is not None:
+                table.unpersist()

@@ -101,8 +101,7 @@ def expected_top(small, expected_chunks):
     return want
 
 
-# The request terms are broadcast to the chunks under the default budget;
-# with broadcasting off, they are joined to the postings on the term.
+# The session's broadcast limit doesn't change the result.
 @pytest.mark.parametrize("broadcast_limit", [None, "-1"])
 def test_bm25_matches_python(spark, small, expected_top, broadcast_limit):
     want = expected_top
@@ -146,3 +145,31 @@ def test_a_search_scores_chunks_where_their_postings_lie(spark, small, scratch,
     # Only best chunks per request are shuffled, neither postings nor scores.
     moved = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if " Exchange " in line]
     assert moved and all("hashpartitioning(item_id" in line for line in moved)
+
+
+@pytest.mark.parametrize("pass_terms", [100_000, 2000])
+def test_retrieval_builds_postings_once_and_moves_only_best_chunks(spark, small, expected_top, monkeypatch, pass_terms):
+    frame = type(spark.range(0))
+    plans, checkpoint = [], frame.checkpoint
+    monkeypatch.setattr(retrieval, "PASS_TERMS", pass_terms)
+    monkeypatch.setattr(frame, "checkpoint", lambda df, **how: plans.append(df._jdf.queryExecution().executedPlan()) or checkpoint(df, **how))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")  # less than the request terms take
+    try:
+        got = {(r.item_id, r.rank): (r.doc_id, r.chunk_idx) for r in plan.best_chunks(spark, small).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == {key: best[:2] for key, best in expected_top.items()}
+    leaves = plans[0].initialPlan().collectLeaves()
+    read = [leaves.apply(i).output().mkString(" ") for i in range(leaves.size())]
+    assert read and all("term#" in columns for columns in read)  # postings and request terms, no chunk's text or list of terms
+    assert not any("Exchange hashpartitioning(doc_id" in line and "item_id" in line for line in plans[0].executedPlan().toString().splitlines())
+
+
+def test_repeated_chunks_count_as_one_with_all_their_terms(spark):
+    # Made-up texts; the chunk of document 1 comes twice, and one chunk has no term.
+    chunks = spark.createDataFrame([(1, 0, "red fox"), (1, 0, "red fox"), (2, 0, "red"), (3, 0, "- -"), (None, 0, "blue"), (None, 0, "blue")], "doc_id long, chunk_idx long, text string")
+    requests = spark.createDataFrame([(1, "Fox"), (2, "blue blue"), (3, None), (4, "none")], "item_id long, text string")
+    got = {r.item_id: (r.rank, r.doc_id, r.score) for r in retrieval.retrieve(chunks, requests).collect()}
+    score = lambda qtf, tf, size: qtf * math.log(1 + 5.5 / 1.5) * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * size / (7 / 6)))
+    assert got == {1: (1, 1, pytest.approx(score(1, 2, 2))), 2: (1, None, pytest.approx(score(2, 2, 1)))}
