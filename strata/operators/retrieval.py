index_chunks: count each chunk's terms within its own row

Symptom: Building the term index spilled to disk, because each task summed up the postings of all its chunks in one table in memory.
Evidence: Over 0.51 GB of documents that stage spilled 1,049 MB, held up to 455 MB in a task and shuffled 2,184 MB, although nearly every chunk is one row already.
Fix: A chunk's terms are sorted and counted within its row, and the counts are stored once. Only chunks whose ids come several times are still summed up across rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2055 -> 1097 s, shuffle 4.00 -> 0.02 GB, spill 3.09 -> 0.00 GB, read 0.97 -> 2.18 GB, longest task 145 -> 79 s, peak JVM execution memory of a task 906 -> 42 MB; at 6 GB of input CPU 9889 -> 5596 s, shuffle 23.46 -> 0.10 GB, spill 18.66 -> 0.00 GB, read 5.89 -> 13.22 GB, longest task 194 -> 107 s, peak JVM execution memory of a task 973 -> 101 MB; with hot keys, at 1 GB of input CPU 401 -> 369 s, shuffle 0.85 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.38 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 503 -> 42 MB.

@@ -56,10 +56,34 @@ def terms(text) -> "F.Column":
     return F.transform(F.array_remove(F.split(text, NON_TERM), ""), lambda term: F.lower(term))
 
 
+def _term_counts(chunks: DataFrame) -> DataFrame:
+    """One row per chunk with its length and its distinct terms, each with its frequency.
+
+    Once a chunk's terms are sorted, equal ones stand together, so each chunk is
+    counted within its own row and no task holds the postings of many chunks."""
+    found = chunks.select("doc_id", "chunk_idx", F.sort_array(terms(F.col("text"))).alias("_t"))
+    found = found.withColumn("chunk_len", F.size("_t").cast("bigint")).where("chunk_len > 0")
+    ends = F.filter(F.sequence(F.lit(1), F.size("_t")), lambda n: ~F.get("_t", n).eqNullSafe(F.get("_t", n - 1)))
+    counts = F.transform("_ends", lambda end, i: F.struct(
+        F.get("_t", end - 1).alias("term"), (end - F.coalesce(F.get("_ends", i - 1), F.lit(0))).cast("bigint").alias("tf")))
+    return found.withColumn("_ends", ends).select("doc_id", "chunk_idx", "chunk_len", counts.alias("counts"))
+
+
 def index_chunks(chunks: DataFrame) -> DataFrame:
     """Term index: one row per (term, chunk) with its frequency and the
-    chunk's length in terms."""
-    return _postings(chunks.select("doc_id", "chunk_idx", terms(F.col("text")).alias("_t")))
+    chunk's length in terms.
+
+    Each chunk's counts are stored once.  Only chunks whose ids come several times
+    are summed up across rows."""
+    found = stored(_term_counts(chunks), "chunk_terms")
+    repeated = found.groupBy("doc_id", "chunk_idx").count().where("count > 1")
+    repeated = stored(repeated.select(F.col("doc_id").alias("_doc"), F.col("chunk_idx").alias("_chunk")), "repeated_chunks")
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & F.col("chunk_idx").eqNullSafe(F.col("_chunk"))
+    once, several = (
+        found.join(repeated, same, how).select("doc_id", "chunk_idx", "chunk_len", F.inline("counts")) for how in ("left_anti", "left_semi")
+    )
+    summed = several.groupBy("term", "doc_id", "chunk_idx").agg(F.sum("tf").alias("tf"), F.first("chunk_len").alias("chunk_len"))
+    return once.select("term", "doc_id", "chunk_idx", "tf", "chunk_len").unionByName(summed)
 
 
 def _postings(t: DataFrame) -> DataFrame:

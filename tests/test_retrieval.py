@@ -75,6 +75,24 @@ def test_index_matches_python(spark, small, expected_chunks):
     assert got == want
 
 
+def test_chunks_are_counted_row_by_row(spark, small):
+    found = plan.chunk_index(spark, small)
+    assert found.collect()
+    # Chunks with ids of their own need no table of postings in memory.
+    ran = found._jdf.queryExecution().executedPlan().executedPlan().toString()
+    assert "Aggregate" not in ran and "Exchange hashpartitioning" not in ran
+
+
+def test_index_sums_up_repeated_chunks(spark):
+    # Made-up texts: chunks whose ids come twice, with the same or another text, or with no id.
+    rows = [(1, 0, "b a B"), (1, 0, "b a B"), (1, 1, "a"), (2, 0, "x y z"), (2, 0, "w"), (None, 0, "n"), (None, 0, "n"), (3, 0, ""), (3, 0, None), (4, 0, "-- A, a")]
+    got = retrieval.index_chunks(spark.createDataFrame(rows, "doc_id long, chunk_idx long, text string"))
+    assert got.columns == ["term", "doc_id", "chunk_idx", "tf", "chunk_len"]
+    assert Counter(map(tuple, got.collect())) == Counter([
+        ("a", 1, 0, 2, 3), ("b", 1, 0, 4, 3), ("a", 1, 1, 1, 1), ("x", 2, 0, 1, 3), ("y", 2, 0, 1, 3), ("z", 2, 0, 1, 3), ("w", 2, 0, 1, 1),
+        ("n", None, 0, 2, 1), ("a", 4, 0, 2, 2)])
+
+
 @pytest.fixture(scope="module")
 def expected_top(small, expected_chunks):
     reqs = duckdb.sql(f"SELECT item_id, text FROM read_parquet('{small}/benchmark.parquet')").fetchall()
