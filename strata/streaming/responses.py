first_response_stream: look up the events of a batch's issues once

Symptom: Every batch read the stored events of its issues three times, for openings, for comments and for openings again, and searched them anew each time.
Evidence: Over 0.05 GB of events the stream read 15,091,651 rows, and its largest task held 221 MB.
Fix: The events of the issues that a batch touches are looked up once and kept until its responses are written; the list of issues comes from the same rows.
Effect: at 1 GB of input CPU 1222 -> 1081 s, shuffle 0.96 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 6.46 -> 6.17 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 442 -> 173 MB; at 6 GB of input CPU 6181 -> 4208 s, shuffle 5.79 -> 5.79 GB, spill 0.00 -> 0.00 GB, read 72.82 -> 59.10 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 454 -> 193 MB; with hot keys, at 1 GB of input CPU 1370 -> 1023 s, shuffle 0.95 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 6.32 -> 6.49 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 452 -> 173 MB.

@@ -94,9 +94,13 @@ def merge_responses(batch: DataFrame, batch_id: int, target: str) -> None:
     changes = now.unionByName(gone)
     known = _append(changes, target, "issue_events").where(F.col("batch") <= batch_id)
     touched = known.where(F.col("batch") == batch_id).select(*ISSUE).distinct()
-    known = _newest(known.join(touched.hint("shuffle_hash"), ISSUE, "left_semi"), [*ISSUE, "event_id"])
-    fresh = touched.join(first_responses(known.where("counts")), ISSUE, "left").withColumn("batch", F.lit(batch_id))
-    _append(fresh, target, "responses")
+    # Openings, comments and the issues themselves all come from these rows, so they are looked up once.
+    known = _newest(known.join(touched.hint("shuffle_hash"), ISSUE, "left_semi"), [*ISSUE, "event_id"]).persist()
+    try:
+        fresh = known.select(*ISSUE).distinct().join(first_responses(known.where("counts")), ISSUE, "left")
+        _append(fresh.withColumn("batch", F.lit(batch_id)), target, "responses")
+    finally:
+        known.unpersist()
     fs.mark_complete(spark, done)
 
 

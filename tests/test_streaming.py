@@ -155,3 +155,26 @@ def test_a_batch_writes_only_its_own_events_and_goes_on_in_a_new_catalog(spark,
     assert (rows("events"), rows("issue_events"), rows("responses")) == (400, 400, 400)
     got = {r.issue_id: r.response_seconds for r in current_responses(spark, scratch).collect()}
     assert got == {n: n if n < 100 else None for n in range(300)}
+
+
+def test_a_batch_looks_up_the_events_of_its_issues_once(spark, scratch, monkeypatch):
+    from datetime import datetime, timedelta
+
+    from strata.streaming import responses
+
+    read, append = {}, responses._append
+
+    def seen(rows, target, label):
+        leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+        read[label] = [leaves.apply(i).nodeName() for i in range(leaves.size())]
+        return append(rows, target, label)
+
+    monkeypatch.setattr(responses, "_append", seen)
+    t0 = datetime(2024, 1, 1)
+    kind = ("event_id long, repo_id long, issue_id long, actor string, event string, created_at timestamp, "
+            "_loaded_at timestamp, _extracted_at timestamp, _row_id string")
+    # Made-up events; one issue has no number.
+    rows = [(1, 1, 1, "a", "opened", t0, t0, t0, "r1"), (2, 1, 1, "b", "commented", t0 + timedelta(seconds=9), t0, t0, "r2"), (3, 1, None, "a", "opened", t0, t0, t0, "r3")]
+    responses.merge_responses(spark.createDataFrame(rows, kind), 0, scratch)
+    assert read["responses"] and not any("parquet" in name for name in read["responses"])
+    assert [(r.issue_id, r.response_seconds) for r in responses.current_responses(spark, scratch).collect()] == [(1, 9)]
